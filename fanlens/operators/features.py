@@ -64,3 +64,36 @@ def standardize_features(rows: DataFrame, mode: str = PRODUCTION,
         a, f = draw_keys or ("uid", "fan_uid")
         draw = uniform_draw(GENDER_SALT, F.col(a), F.col(f))
     return rows.select(*keys, *feature_columns(mode, draw, rate_days))
+
+
+def _band_sql(x: str, bounds) -> str:
+    arms = " ".join(f"WHEN {x} > {bounds[i]} AND {x} <= {bounds[i + 1]} THEN '{i}'"
+                    for i in range(len(bounds) - 1))
+    return f"CASE WHEN {x} IS NULL THEN NULL {arms} ELSE '{len(bounds) - 1}' END"
+
+
+def feature_sql(rate_days: int, gender: str = "gender") -> str:
+    """DuckDB select list of the 13 features over raw fan-row columns."""
+    from fanlens.functions.bands import COUNT_BOUNDS, RATE_BOUNDS
+    cols = [
+        f"{gender} AS gender",
+        "CASE WHEN user_type_id IN ('2', '7') THEN user_type_id ELSE '0' END AS user_type",
+        "prov_id", "marital_status AS marriage", "degree AS edu", "actv_freq AS active_lev",
+        "age AS age_group",
+        _band_sql("filtered_atten_num", COUNT_BOUNDS) + " AS flw_cnt_lev",
+        _band_sql("filtered_fans_num", COUNT_BOUNDS) + " AS fans_lev",
+        _band_sql("filtered_recip_num", COUNT_BOUNDS) + " AS mufans_lev",
+        "constellation AS conste",
+        _band_sql(f"(CAST(tran_num AS DOUBLE) / {rate_days}.0)", RATE_BOUNDS) + " AS fwd_mdf_lev",
+        _band_sql(f"(CAST(orig_num AS DOUBLE) / {rate_days}.0)", RATE_BOUNDS) + " AS ori_mdf_lev",
+    ]
+    return ", ".join(cols)
+
+
+def _fan_features_sql() -> str:
+    from fanlens.sources.text import PARSE_FAN_ROWS_SQL
+    return f"SELECT uid, fan_uid, {feature_sql(30)} FROM ({PARSE_FAN_ROWS_SQL})"
+
+
+# DuckDB statement of the production features of every exported fan row.
+FAN_FEATURES_SQL = _fan_features_sql()

@@ -25,6 +25,8 @@ from fanlens.operators.compare import (cohort_moments, complete_moments, moment_
                                        vocab_lookup)
 from fanlens.plans.audience import (ALL_FIELDS, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
                                     Audience, RunParams)
+from fanlens.operators.features import feature_sql as _feature_sql
+from fanlens.plans import reference_sql as _ref
 from fanlens.session import run_folder
 from fanlens.sources import sinks
 from fanlens.sources.snapshots import (latest_snapshot, list_snapshots, nth_latest_snapshot,
@@ -33,6 +35,7 @@ from fanlens.sources.tables import Tables
 from fanlens.sources.text import (parse_fan_rows, read_count_records_wide, rejected_fan_rows,
                                   validate_count_records)
 from fanlens.sources.vocabulary import FEATURE_NAMES_ZH, Vocabulary, read_vocabulary
+from fanlens.sources.vocabulary import READ_VOCABULARY_SQL as _VOCAB
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -515,3 +518,139 @@ def published_model_version(spark: SparkSession, table: str, field: str = "car",
     path = _out(spark, f"model-{field}-{n}", out_dir)
     sinks.write_tsv(rows, path)
     return rows
+
+
+# --- DuckDB reference statements of the jobs above, over the tables as views ---------
+
+
+_MODEL_COLS = ", ".join(MODEL_COLUMNS)
+_FEATURES_OF_LINES = (f"SELECT uid, fan_uid, uid_text, fan_text, {_feature_sql(30)} "
+                      f"FROM ({_ref.PARSED_FAN_ROWS_SQL})")
+
+FEATURE_COUNTS_SQL = (
+    "SELECT uid, feat, val, cnt FROM ("
+    + _ref.dense_counts_sql(f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE uid IS NOT NULL", "uid")
+    + ")")
+
+_SAMPLED_LINES = (f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE "
+                  f"{_ref.draw_sql('42', 'uid_text', 'fan_text')} < 0.1 AND uid IS NOT NULL")
+AUDIENCE_COUNTS_SQL = (
+    "SELECT uid, feat, val, cnt FROM ("
+    + _ref.dense_counts_sql(_SAMPLED_LINES, "uid",
+                            f"SELECT uid FROM ({_SAMPLED_LINES}) GROUP BY uid HAVING count(*) > 100")
+    + ")")
+
+IMPUTE_GENDER_SQL = f"""
+SELECT uid, fan_uid, gender AS gender_raw,
+       CASE WHEN gender = '0' THEN
+            CASE WHEN {_ref.draw_sql('42:gender', 'uid_text', 'fan_text')} < 0.5 THEN '1' ELSE '2' END
+            ELSE gender END AS gender
+FROM ({_ref.PARSED_FAN_ROWS_SQL})"""
+
+_RECORD_COUNTS = f"""
+WITH rec AS (
+  SELECT TRY_CAST(split_part(line, '<>', 1) AS BIGINT) AS uid,
+         substr(line, strpos(line, '<>') + 2) AS rest
+  FROM count_record_lines WHERE strpos(line, '<>') > 0
+), kv AS (
+  SELECT uid, split_part(p, ':', 1) AS k, CAST(substr(p, strpos(p, ':') + 1) AS BIGINT) AS cnt
+  FROM (SELECT uid, unnest(string_split(rest, ',')) AS p FROM rec)
+)
+SELECT r.uid, v.ord, v.feat, v.val, coalesce(kv.cnt, 0) AS cnt
+FROM (SELECT DISTINCT uid FROM rec) r CROSS JOIN ({_VOCAB}) v
+LEFT JOIN kv ON kv.uid = r.uid AND kv.k = CAST(v.feat_idx AS VARCHAR) || '-' || v.val"""
+
+READ_COUNT_RECORDS_SQL = f"SELECT uid, feat, val, cnt FROM ({_RECORD_COUNTS})"
+
+_RECORD_SHARES = _ref.shares_sql(_RECORD_COUNTS, "uid")
+FEATURE_SHARES_SQL = f"SELECT uid, feat, val, share FROM ({_RECORD_SHARES})"
+SHARE_VECTORS_SQL = f"SELECT uid, list(share ORDER BY ord) AS shares FROM ({_RECORD_SHARES}) GROUP BY uid"
+COHORT_MOMENTS_SQL = f"""
+SELECT v.feat, v.val, count(s.share) AS n, avg(s.share) AS mean, var_pop(s.share) AS var_pop,
+       var_samp(s.share) AS var_samp
+FROM ({_VOCAB}) v LEFT JOIN ({_RECORD_SHARES}) s ON s.ord = v.ord
+GROUP BY v.ord, v.feat, v.val"""
+
+_ENRICHED_CAR = _ref.enriched_sql(_ref.newest_members_sql(["car"]), "20250930", "20250901",
+                                  "20160113")
+ENRICH_FANS_SQL = f"SELECT * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})"
+
+COHORT_EDGES_SQL = f"""
+SELECT fe.uid, fe.fan_uid FROM follow_edges fe
+WHERE fe.dt = '20250930' AND fe.uid IN (SELECT uid FROM ({_ref.newest_members_sql(['car'])}))"""
+
+VALID_FAN_PROFILES_SQL = """
+SELECT * FROM user_profile
+WHERE dt = '20250930' AND (user_status IS NULL OR user_status NOT IN ('7', '8'))"""
+
+ACTIVE_DAYS_SQL = """
+SELECT uid, count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) AS tran_days,
+       count(DISTINCT CASE WHEN orig_cnt > 0 THEN dt END) AS orig_days
+FROM daily_posts
+WHERE dt BETWEEN '20250901' AND '20250930' AND platform_code = '10000'
+  AND app_class_code = '10000'
+GROUP BY uid
+HAVING count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) > 0
+    OR count(DISTINCT CASE WHEN orig_cnt > 0 THEN dt END) > 0"""
+
+SAMPLE_EDGES_SQL = f"""
+SELECT uid, fan_uid, dt FROM follow_edges
+WHERE dt = '20250930' AND fan_uid IS NOT NULL AND {_ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1"""
+
+SCAN_SNAPSHOT_SQL = "SELECT uid, field, dt FROM cohort_members WHERE field = 'car' AND dt = '20250929'"
+LIST_SNAPSHOTS_SQL = "SELECT DISTINCT field, dt FROM cohort_members"
+LATEST_SNAPSHOT_SQL = """
+SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
+JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
+  ON cm.field = l.field AND cm.dt = l.dt"""
+EXPORT_NTH_SNAPSHOT_SQL = """
+SELECT uid, field, dt FROM cohort_members
+WHERE field = 'car' AND dt = (SELECT max(dt) FROM cohort_members WHERE field = 'car')"""
+
+AUDIENCE_SIZE_REPORT_SQL = ("SELECT uid, count(*) AS fan_rows FROM follow_edges "
+                            "WHERE dt = '20250930' GROUP BY uid")
+DISTINCT_ACCOUNTS_SQL = ("SELECT count(DISTINCT uid) AS accounts FROM follow_edges "
+                         "WHERE dt = '20250930'")
+LARGEST_AUDIENCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY fan_rows DESC, uid) AS INTEGER) AS rank, uid, fan_rows
+FROM ({AUDIENCE_SIZE_REPORT_SQL}) QUALIFY rank <= 100"""
+FOLLOWER_HISTOGRAM_SQL = """
+SELECT CAST(b.bin AS INTEGER) AS bin,
+       CASE WHEN b.bin < 10 THEN CAST(b.bin * 500 AS VARCHAR) || '~' || CAST((b.bin + 1) * 500 AS VARCHAR)
+            ELSE '>5000' END AS label,
+       CAST(count(u.fans_num) AS BIGINT) AS users
+FROM range(11) b(bin)
+LEFT JOIN user_totals u ON u.fans_num >= 0 AND least(u.fans_num // 500, 10) = b.bin
+GROUP BY b.bin"""
+
+DIMENSION_REPEAT_CHECK_SQL = """
+WITH snaps AS (
+  SELECT 'user_profile' AS table_name, uid, md5(CAST(t AS VARCHAR)) AS h FROM (
+    SELECT * FROM user_profile WHERE dt = '20250930') t
+  UNION ALL SELECT 'activity_level', uid, md5(CAST(t AS VARCHAR)) FROM (
+    SELECT * FROM activity_level WHERE dt = '20250930' AND stat_type = '2') t
+  UNION ALL SELECT 'birth_decade', uid, md5(CAST(t AS VARCHAR)) FROM birth_decade t
+  UNION ALL SELECT 'relation_counts', uid, md5(CAST(t AS VARCHAR)) FROM (
+    SELECT * FROM relation_counts WHERE dt = '20250930') t
+  UNION ALL SELECT 'zodiac', uid, md5(CAST(t AS VARCHAR)) FROM (
+    SELECT * FROM zodiac WHERE dt = '20160113') t
+)
+SELECT table_name, uid, count(*) AS rows, count(DISTINCT h) AS distinct_rows
+FROM snaps GROUP BY table_name, uid HAVING count(*) > 1"""
+
+_CAR_MODEL = _ref.field_model_sql("car", "common")
+COHORT_MODEL_SQL = f"SELECT {_MODEL_COLS} FROM ({_CAR_MODEL})"
+SIGNIFICANCE_REPORT_SQL = f"""
+SELECT CAST(m.ord AS INTEGER) AS ord, CAST(v.feat_idx AS VARCHAR) || '-' || v.val AS id,
+       v.feat_label || '-' || v.val_label AS label, m.t_val, m.p_val,
+       CASE WHEN m.p_val IS NOT NULL THEN m.p_val <= 0.05 END AS significant
+FROM ({_CAR_MODEL}) m JOIN ({_VOCAB}) v ON v.ord = m.ord"""
+ALL_FIELD_MODELS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, {_MODEL_COLS} FROM ({_ref.field_model_sql(f, 'common')})"
+    for f in ALL_FIELDS)
+SIGNIFICANT_FEATURES_TOP_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{f}' AS field,
+        CAST(row_number() OVER (ORDER BY abs(t_val) DESC, ord) AS INTEGER) AS rank,
+        feat, val, t_val, p_val, diff
+        FROM ({_ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
+        WHERE rank <= 10""" for f in ALL_FIELDS)

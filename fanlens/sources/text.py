@@ -46,7 +46,7 @@ def _field(parts: Column, i: int, typ: str) -> Column:
     if typ == "string":
         return F.when(raw != F.lit(NULL_TEXT), raw)
     # Numeric fields: NULL unless the text is a decimal integer.
-    return F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast(typ))
+    return F.when(raw.rlike("^-?[0-9]+\\z"), raw.try_cast(typ))
 
 
 def parse_fan_rows(lines: DataFrame, sep: str = FAN_ROW_SEP, line_col: str = "line",
@@ -132,7 +132,7 @@ def validate_count_records(lines: DataFrame, vocab: Vocabulary,
     vkeys = F.expr(string_array(v.key for v in vocab.values))
     counts = F.transform(pairs, lambda p: F.regexp_extract(p, "^[^:]*:(.*)$", 1))
     has_colon = F.transform(pairs, lambda p: F.instr(p, ":") > 0)
-    bad = F.zip_with(counts, has_colon, lambda c, ok: ~ok | ~c.rlike("^[0-9]+$"))
+    bad = F.zip_with(counts, has_colon, lambda c, ok: ~ok | ~c.rlike("^[0-9]+\\z"))
     return parts.select(
         F.col("uid_text").try_cast("bigint").alias("uid"),
         F.size(pairs).cast("int").alias("pairs"),
@@ -191,3 +191,24 @@ def share_reports_to_table(lines: DataFrame, line_col: str = "value",
             .select("uid",
                     F.element_at(F.split(F.col("_p").getItem(0), "##", -1), 2).alias("label"),
                     F.trim(F.col("_p").getItem(1)).try_cast("double").alias("share")))
+
+
+def _parsed_fan_rows_sql() -> str:
+    cols = []
+    for i, (name, typ) in enumerate(FAN_ROW_COLUMNS, start=1):
+        if typ == "string":
+            cols.append(f"CASE WHEN f[{i}] <> '\\N' THEN f[{i}] END AS {name}")
+        else:
+            cols.append(f"CASE WHEN regexp_full_match(f[{i}], '-?[0-9]+') "
+                        f"THEN TRY_CAST(f[{i}] AS BIGINT) END AS {name}")
+    return ("SELECT " + ",\n       ".join(cols) + ",\n       f[1] AS uid_text, f[2] AS fan_text\n"
+            "FROM (SELECT string_split(line, chr(1)) AS f FROM fan_row_lines)\n"
+            "WHERE len(f) = 15")
+
+
+# DuckDB statement of :func:`parse_fan_rows` (plus the id texts) over ``fan_row_lines``.
+PARSED_FAN_ROWS_SQL = _parsed_fan_rows_sql()
+
+# DuckDB statement of the typed fan rows, as :func:`parse_fan_rows` returns them.
+PARSE_FAN_ROWS_SQL = ("SELECT " + ", ".join(FAN_ROW_NAMES) +
+                      f" FROM ({PARSED_FAN_ROWS_SQL})")

@@ -139,3 +139,30 @@ class Vocabulary:
     def keys_array(self) -> Column:
         """Array literal of all ``<feat_idx>-<val>`` keys in vocabulary order."""
         return F.array(*[F.lit(v.key) for v in self.values])
+
+
+# DuckDB statement of :func:`read_vocabulary` over a ``vocab_lines`` view.
+READ_VOCABULARY_SQL = """
+WITH l AS (
+  SELECT trim(line) AS line FROM vocab_lines
+), h AS (
+  SELECT split_part(line, '--', 1) AS head, substr(line, strpos(line, '--') + 2) AS body FROM l
+), f AS (
+  SELECT CAST(split_part(head, ':', 1) AS INTEGER) AS feat_idx,
+         substr(head, strpos(head, ':') + 1) AS feat_label,
+         string_split(body, ',') AS items
+  FROM h
+), v AS (
+  SELECT feat_idx, feat_label, unnest(items) AS item, unnest(range(1, len(items) + 1)) AS pos
+  FROM f
+)
+SELECT CAST(row_number() OVER (ORDER BY feat_idx, pos) - 1 AS INTEGER) AS ord,
+       feat_idx,
+       ['gender', 'user_type', 'prov_id', 'marriage', 'edu', 'active_lev', 'age_group',
+        'flw_cnt_lev', 'fans_lev', 'mufans_lev', 'conste', 'fwd_mdf_lev',
+        'ori_mdf_lev'][feat_idx + 1] AS feat,
+       split_part(item, ':', 1) AS val,
+       feat_label,
+       substr(item, strpos(item, ':') + 1) AS val_label
+FROM v
+"""
