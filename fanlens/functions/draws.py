@@ -30,3 +30,13 @@ def uniform_draw(salt: str, *keys: Column) -> Column:
         parts += [F.lit("|"), k.cast("string")]
     hex8 = F.substring(F.md5(F.concat(*parts)), 1, 8)
     return F.conv(hex8, 16, 10).cast("bigint") / F.lit(_TWO_POW_32)
+
+
+def uniform_draw_sql(salt: str, *keys: str) -> str:
+    """:func:`uniform_draw` as Spark SQL text over key expressions ``keys``."""
+    from fanlens.functions.sql import quote
+    parts = [quote(salt)]
+    for k in keys:
+        parts += ["'|'", f"CAST({k} AS STRING)"]
+    return (f"(CAST(conv(substr(md5(concat({', '.join(parts)})), 1, 8), 16, 10) AS BIGINT)"
+            f" / {_TWO_POW_32})")

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fanlens.functions.sql import quote
 from fanlens.sources.text import FAN_ROW_NAMES
 
 # User statuses that mark invalid users; NULL status is kept.
@@ -31,12 +32,15 @@ MAIN_CHANNEL = ("10000", "10000")
 ATTRIBUTE_COLUMNS = FAN_ROW_NAMES[2:]
 
 
+def _in_list(values: Sequence[str]) -> str:
+    return ", ".join(quote(v) for v in values)
+
+
 def valid_profiles(user_profile: DataFrame, as_of: str,
                    excluded: Sequence[str] = INVALID_STATUSES) -> DataFrame:
     """Profiles of snapshot ``as_of`` whose status is NULL or not an excluded one."""
-    status = F.col("user_status")
-    return user_profile.where((F.col("dt") == as_of)
-                              & (status.isNull() | ~status.isin(*excluded)))
+    return user_profile.where(f"dt = {quote(as_of)} AND (user_status IS NULL OR "
+                              f"user_status NOT IN ({_in_list(excluded)}))")
 
 
 def active_days(daily_posts: DataFrame, start: str, end: str,
@@ -48,15 +52,15 @@ def active_days(daily_posts: DataFrame, start: str, end: str,
     re-delivered rows add nothing beyond their day.  Users with no active
     day in either count are absent.
     """
-    posts = daily_posts.where(F.col("dt").between(start, end)
-                              & (F.col("platform_code") == channel[0])
-                              & (F.col("app_class_code") == channel[1]))
+    posts = daily_posts.where(f"dt BETWEEN {quote(start)} AND {quote(end)} "
+                              f"AND platform_code = {quote(channel[0])} "
+                              f"AND app_class_code = {quote(channel[1])}")
     days = posts.groupBy("uid", "dt").agg(
-        F.bool_or(F.coalesce(F.col("tran_cnt") > 0, F.lit(False))).alias("_t"),
-        F.bool_or(F.coalesce(F.col("orig_cnt") > 0, F.lit(False))).alias("_o"))
-    per_user = days.groupBy("uid").agg(F.count_if("_t").alias("tran_days"),
-                                        F.count_if("_o").alias("orig_days"))
-    return per_user.where((F.col("tran_days") > 0) | (F.col("orig_days") > 0))
+        F.expr("bool_or(coalesce(tran_cnt > 0, false)) AS _t"),
+        F.expr("bool_or(coalesce(orig_cnt > 0, false)) AS _o"))
+    per_user = days.groupBy("uid").agg(F.expr("count_if(_t) AS tran_days"),
+                                       F.expr("count_if(_o) AS orig_days"))
+    return per_user.where("tran_days > 0 OR orig_days > 0")
 
 
 def fan_attributes(user_profile: DataFrame, relation_counts: DataFrame,
@@ -71,27 +75,26 @@ def fan_attributes(user_profile: DataFrame, relation_counts: DataFrame,
     Right sides are filtered before the left joins.  Repeated attribute rows
     repeat the combination, as a join does.
     """
-    profile = valid_profiles(user_profile, as_of).select(
+    a = quote(as_of)
+    profile = valid_profiles(user_profile, as_of).selectExpr(
         "uid", "gender", "user_type_id", "prov_id", "marital_status", "degree")
-    relations = relation_counts.where(F.col("dt") == as_of).select(
+    relations = relation_counts.where(f"dt = {a}").selectExpr(
         "uid", "filtered_atten_num", "filtered_fans_num", "filtered_recip_num")
-    activity = activity_level.where((F.col("dt") == as_of)
-                                    & (F.col("stat_type") == MONTHLY_STAT_TYPE)
-                                    ).select("uid", "actv_freq")
-    decades = birth_decade.select("uid", "age")
-    signs = zodiac.where(F.col("dt") == zodiac_dt).select("uid", "constellation")
+    activity = activity_level.where(
+        f"dt = {a} AND stat_type = {quote(MONTHLY_STAT_TYPE)}").selectExpr("uid", "actv_freq")
+    decades = birth_decade.selectExpr("uid", "age")
+    signs = zodiac.where(f"dt = {quote(zodiac_dt)}").selectExpr("uid", "constellation")
     days = active_days(daily_posts, start, as_of)
     attrs = (profile.join(relations, "uid")
              .join(activity, "uid", "left")
              .join(decades, "uid", "left")
              .join(signs, "uid", "left")
              .join(days, "uid", "left"))
-    return attrs.select(
+    return attrs.selectExpr(
         "uid", "gender", "user_type_id", "prov_id", "marital_status", "degree",
         "actv_freq", "age", "filtered_atten_num", "filtered_fans_num",
         "filtered_recip_num", "constellation",
-        F.coalesce(F.col("tran_days"), F.lit(0)).alias("tran_num"),
-        F.coalesce(F.col("orig_days"), F.lit(0)).alias("orig_num"))
+        "coalesce(tran_days, 0) AS tran_num", "coalesce(orig_days, 0) AS orig_num")
 
 
 def enrich_edges(edges: DataFrame, attributes: DataFrame,
@@ -102,5 +105,4 @@ def enrich_edges(edges: DataFrame, attributes: DataFrame,
     NULL fan) drop out.
     """
     a = attributes.withColumnRenamed("uid", "fan_uid")
-    rows = edges.join(a, "fan_uid")
-    return rows.select(*keys, "uid", "fan_uid", *ATTRIBUTE_COLUMNS)
+    return edges.join(a, "fan_uid").selectExpr(*keys, "uid", "fan_uid", *ATTRIBUTE_COLUMNS)

@@ -2,52 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fanlens.functions.bands import (EXPLORATORY_RATE_DAYS, PRODUCTION_RATE_DAYS,
-                                     band_activity_rate, band_count, impute_gender,
-                                     recode_user_type)
-from fanlens.functions.draws import GENDER_SALT, uniform_draw
+                                     band_activity_rate_sql, band_count_sql, impute_gender_sql,
+                                     recode_user_type_sql)
+from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
+from fanlens.functions.sql import ident
 from fanlens.sources.vocabulary import FEATURE_NAMES
 
 PRODUCTION = "production"
+# Separator between the feature expressions of one select list.
+_SEP = ",\n"
 EXPLORATORY = "exploratory"
 
 
-def feature_columns(mode: str = PRODUCTION, gender_draw: Column | None = None,
-                    rate_days: int | None = None) -> list[Column]:
-    """The 13 feature columns, named as in :data:`FEATURE_NAMES`, from raw fan-row columns.
+def feature_columns(mode: str = PRODUCTION, gender_draw: str | None = None,
+                    rate_days: int | None = None) -> list[str]:
+    """The 13 feature columns, named as in :data:`FEATURE_NAMES`, as SQL over raw columns.
 
     Production rules keep gender as it is and divide active days by 30.
-    Exploratory rules replace the unknown gender ``"0"`` by a coin flip drawn
-    from ``gender_draw`` and divide active days by 31.
+    Exploratory rules replace the unknown gender ``"0"`` by a coin flip on the
+    uniform draw ``gender_draw`` (SQL text) and divide active days by 31.
     """
     if mode not in (PRODUCTION, EXPLORATORY):
         raise ValueError(f"unknown feature mode {mode!r}")
     if rate_days is None:
         rate_days = PRODUCTION_RATE_DAYS if mode == PRODUCTION else EXPLORATORY_RATE_DAYS
-    gender = F.col("gender")
+    gender = "gender"
     if mode == EXPLORATORY:
         if gender_draw is None:
             raise ValueError("exploratory features need a gender draw")
-        gender = impute_gender(gender, gender_draw)
-    cols = [
-        gender,
-        recode_user_type(F.col("user_type_id")),
-        F.col("prov_id"),
-        F.col("marital_status"),
-        F.col("degree"),
-        F.col("actv_freq"),
-        F.col("age"),
-        band_count(F.col("filtered_atten_num")),
-        band_count(F.col("filtered_fans_num")),
-        band_count(F.col("filtered_recip_num")),
-        F.col("constellation"),
-        band_activity_rate(F.col("tran_num"), rate_days),
-        band_activity_rate(F.col("orig_num"), rate_days),
-    ]
-    return [c.alias(name) for c, name in zip(cols, FEATURE_NAMES)]
+        gender = impute_gender_sql("gender", gender_draw)
+    return feature_sql(rate_days, gender).split(_SEP)
 
 
 def standardize_features(rows: DataFrame, mode: str = PRODUCTION,
@@ -62,37 +49,30 @@ def standardize_features(rows: DataFrame, mode: str = PRODUCTION,
     draw = None
     if mode == EXPLORATORY:
         a, f = draw_keys or ("uid", "fan_uid")
-        draw = uniform_draw(GENDER_SALT, F.col(a), F.col(f))
-    return rows.select(*keys, *feature_columns(mode, draw, rate_days))
-
-
-def _band_sql(x: str, bounds) -> str:
-    arms = " ".join(f"WHEN {x} > {bounds[i]} AND {x} <= {bounds[i + 1]} THEN '{i}'"
-                    for i in range(len(bounds) - 1))
-    return f"CASE WHEN {x} IS NULL THEN NULL {arms} ELSE '{len(bounds) - 1}' END"
+        draw = uniform_draw_sql(GENDER_SALT, ident(a), ident(f))
+    return rows.selectExpr(*[ident(k) for k in keys], *feature_columns(mode, draw, rate_days))
 
 
 def feature_sql(rate_days: int, gender: str = "gender") -> str:
-    """DuckDB select list of the 13 features over raw fan-row columns."""
-    from fanlens.functions.bands import COUNT_BOUNDS, RATE_BOUNDS
+    """Select list of the 13 features over raw fan-row columns (Spark and DuckDB SQL)."""
     cols = [
         f"{gender} AS gender",
-        "CASE WHEN user_type_id IN ('2', '7') THEN user_type_id ELSE '0' END AS user_type",
+        recode_user_type_sql("user_type_id") + " AS user_type",
         "prov_id", "marital_status AS marriage", "degree AS edu", "actv_freq AS active_lev",
         "age AS age_group",
-        _band_sql("filtered_atten_num", COUNT_BOUNDS) + " AS flw_cnt_lev",
-        _band_sql("filtered_fans_num", COUNT_BOUNDS) + " AS fans_lev",
-        _band_sql("filtered_recip_num", COUNT_BOUNDS) + " AS mufans_lev",
+        band_count_sql("filtered_atten_num") + " AS flw_cnt_lev",
+        band_count_sql("filtered_fans_num") + " AS fans_lev",
+        band_count_sql("filtered_recip_num") + " AS mufans_lev",
         "constellation AS conste",
-        _band_sql(f"(CAST(tran_num AS DOUBLE) / {rate_days}.0)", RATE_BOUNDS) + " AS fwd_mdf_lev",
-        _band_sql(f"(CAST(orig_num AS DOUBLE) / {rate_days}.0)", RATE_BOUNDS) + " AS ori_mdf_lev",
+        band_activity_rate_sql("tran_num", rate_days) + " AS fwd_mdf_lev",
+        band_activity_rate_sql("orig_num", rate_days) + " AS ori_mdf_lev",
     ]
-    return ", ".join(cols)
+    return _SEP.join(cols)
 
 
 def _fan_features_sql() -> str:
     from fanlens.sources.text import PARSE_FAN_ROWS_SQL
-    return f"SELECT uid, fan_uid, {feature_sql(30)} FROM ({PARSE_FAN_ROWS_SQL})"
+    return f"SELECT uid, fan_uid, {', '.join(feature_sql(30).split(_SEP))} FROM ({PARSE_FAN_ROWS_SQL})"
 
 
 # DuckDB statement of the production features of every exported fan row.

@@ -119,12 +119,12 @@ def production_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def imputed_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported fan rows with the unknown gender replaced by a repeatable coin flip."""
-    from fanlens.functions.bands import impute_gender
-    from fanlens.functions.draws import GENDER_SALT, uniform_draw
+    from fanlens.functions.bands import impute_gender_sql
+    from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
     rows = parse_fan_rows(Tables(spark, base_dir).fan_row_lines, keep_id_text=True)
-    u = uniform_draw(GENDER_SALT, F.col("uid_text"), F.col("fan_text"))
-    return rows.select("uid", "fan_uid", F.col("gender").alias("gender_raw"),
-                       impute_gender(F.col("gender"), u).alias("gender"))
+    u = uniform_draw_sql(GENDER_SALT, "uid_text", "fan_text")
+    return rows.selectExpr("uid", "fan_uid", "gender AS gender_raw",
+                           impute_gender_sql("gender", u) + " AS gender")
 
 
 def exported_feature_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,12 +43,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass
 class Tables:
-    """Lazy handles on the input tables of one folder."""
+    """Lazy handles on the input tables of one folder, each opened once."""
 
     spark: SparkSession
     base_dir: str
 
+    def __post_init__(self):
+        self._opened: dict[str, DataFrame] = {}
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.base_dir, name)
+        return self._opened[name]
