@@ -654,3 +654,94 @@ SIGNIFICANT_FEATURES_TOP_SQL = " UNION ALL ".join(
         feat, val, t_val, p_val, diff
         FROM ({_ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
         WHERE rank <= 10""" for f in ALL_FIELDS)
+
+_EXPLORATORY_ROWS = _ref.enriched_sql(_ref.newest_members_sql(["car", "common"]), "20250930",
+                                      "20250901", "20160113")
+_EXPLORATORY_FEATS = (
+    "SELECT cohort, uid, " +
+    _feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
+                     + _ref.draw_sql("42:gender", "uid", "fan_uid")
+                     + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
+    + f" FROM ({_EXPLORATORY_ROWS})")
+EXPLORATORY_COMPARE_SQL = f"""
+SELECT CAST(m.ord AS INTEGER) AS ord, v.feat_idx, m.val,
+       CAST(v.feat_idx AS VARCHAR) || '-' || m.val || ':' || v.val_label AS label,
+       m.t_val, m.p_val
+FROM ({_ref.model_sql(_ref.observed_shares_sql(_EXPLORATORY_FEATS, "cohort, uid"),
+                      "car", "common", sign=-1)}) m
+JOIN ({_VOCAB}) v ON v.ord = m.ord"""
+
+_PROFILE_FEATS = (
+    "SELECT uid, " +
+    _feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
+                     + _ref.draw_sql("42:gender", "uid_text", "fan_text")
+                     + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
+    + f" FROM ({_ref.PARSED_FAN_ROWS_SQL}) WHERE uid IS NOT NULL")
+_ZH = ", ".join(f"'{n}'" for n in FEATURE_NAMES_ZH)
+ACCOUNT_PROFILES_SQL = f"""
+SELECT s.uid, CAST(s.ord AS INTEGER) AS ord, s.feat, s.val,
+       [{_ZH}][v.feat_idx + 1] || '-' || v.val_label AS label, s.share
+FROM ({_ref.observed_shares_sql(_PROFILE_FEATS, "uid")}) s JOIN ({_VOCAB}) v ON v.ord = s.ord"""
+
+_ALL_LISTS = """
+SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
+JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
+  ON cm.field = l.field AND cm.dt = l.dt"""
+_SUMMARY_ROWS = _ref.enriched_sql(f"SELECT DISTINCT field AS cohort, uid FROM ({_ALL_LISTS})",
+                                  "20250930", "20250901", "20160113")
+COHORT_AUDIENCE_SUMMARY_SQL = f"""
+WITH per_list AS (SELECT field, max(dt) AS list_dt, count(DISTINCT uid) AS members
+                  FROM ({_ALL_LISTS}) GROUP BY field),
+mwf AS (SELECT field, count(DISTINCT uid) AS n FROM ({_ALL_LISTS})
+        WHERE uid IN (SELECT uid FROM follow_edges WHERE dt = '20250930') GROUP BY field),
+fr AS (SELECT cohort, count(*) AS n FROM ({_SUMMARY_ROWS}) GROUP BY cohort),
+kept AS (SELECT cohort, count(*) AS n FROM (
+           SELECT cohort, uid FROM ({_SUMMARY_ROWS})
+           WHERE {_ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1
+           GROUP BY cohort, uid HAVING count(*) > 100) GROUP BY cohort)
+SELECT p.field, p.list_dt, CAST(p.members AS BIGINT) AS members,
+       CAST(coalesce(mwf.n, 0) AS BIGINT) AS members_with_fans,
+       CAST(coalesce(fr.n, 0) AS BIGINT) AS fan_rows, CAST(coalesce(kept.n, 0) AS BIGINT) AS kept_accounts
+FROM per_list p LEFT JOIN mwf ON mwf.field = p.field LEFT JOIN fr ON fr.cohort = p.field
+LEFT JOIN kept ON kept.cohort = p.field"""
+
+_BACKFILL_MEMBERS = f"""
+SELECT DISTINCT dt AS cohort, uid FROM cohort_members WHERE field = 'car'
+UNION SELECT 'baseline' AS cohort, uid FROM ({_ref.newest_members_sql(['common'])})"""
+_BACKFILL_COUNTS = _ref.sampled_counts_sql(
+    _ref.enriched_sql(_BACKFILL_MEMBERS, "20250930", "20250901", "20160113"), 0.1, 100)
+MODEL_BACKFILL_SQL = f"""
+SELECT cohort AS list_dt, {_MODEL_COLS} FROM ({_ref.model_sql(
+    _ref.shares_sql(_BACKFILL_COUNTS, 'cohort, uid'), None, 'baseline',
+    cohorts=_BACKFILL_MEMBERS)})"""
+
+_BASELINE_ROWS = _ref.enriched_sql(_ref.newest_members_sql(["common"]), "20250930", "20250901",
+                                   "20160113")
+BASELINE_COUNT_RECORDS_SQL = (f"SELECT uid, feat, val, cnt FROM "
+                              f"({_ref.sampled_counts_sql(_BASELINE_ROWS, 0.1, 100)})")
+
+_PUBLISH_TARGET = _ref.sampled_counts_sql(
+    f"SELECT 'target' AS cohort, * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})", 0.1, 100)
+_PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({_ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
+                   f"UNION ALL SELECT 'baseline' AS cohort, uid, ord, share FROM ({_RECORD_SHARES})")
+FIELD_MODEL_PUBLISH_SQL = f"""
+SELECT {_MODEL_COLS}, 'car' AS field, '20251001' AS dt
+FROM ({_ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
+
+VALIDATE_COUNT_RECORDS_SQL = f"""
+WITH vk AS (SELECT list(CAST(feat_idx AS VARCHAR) || '-' || val) AS keys FROM ({_VOCAB})),
+r AS (
+  SELECT CASE WHEN strpos(line, '<>') > 0 THEN split_part(line, '<>', 1) END AS uid_text,
+         CASE WHEN strpos(line, '<>') > 0 THEN string_split(substr(line, strpos(line, '<>') + 2), ',')
+              ELSE [] END AS pairs
+  FROM count_record_lines
+), k AS (
+  SELECT uid_text, pairs, list_transform(pairs, lambda p: split_part(p, ':', 1)) AS keys FROM r
+)
+SELECT TRY_CAST(uid_text AS BIGINT) AS uid, CAST(len(pairs) AS INTEGER) AS pairs,
+       CAST(len(list_filter(k.keys, lambda x: NOT list_contains(vk.keys, x))) AS INTEGER) AS unknown_keys,
+       CAST(len(list_filter(vk.keys, lambda x: NOT list_contains(k.keys, x))) AS INTEGER) AS missing_keys,
+       CAST(len(k.keys) - len(list_distinct(k.keys)) AS INTEGER) AS repeated_keys,
+       CAST(len(list_filter(pairs, lambda p: strpos(p, ':') = 0
+            OR NOT regexp_full_match(substr(p, strpos(p, ':') + 1), '[0-9]+'))) AS INTEGER) AS bad_counts
+FROM k, vk"""

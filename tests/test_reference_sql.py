@@ -45,6 +45,13 @@ CASES = {
     "significance_report": (jobs.field_significance, jobs.SIGNIFICANCE_REPORT_SQL),
     "all_field_models": (jobs.every_field_model, jobs.ALL_FIELD_MODELS_SQL),
     "significant_features_top": (jobs.top_significant_features, jobs.SIGNIFICANT_FEATURES_TOP_SQL),
+    "exploratory_compare": (jobs.exploratory_comparison, jobs.EXPLORATORY_COMPARE_SQL),
+    "account_profiles": (jobs.account_profiles, jobs.ACCOUNT_PROFILES_SQL),
+    "cohort_audience_summary": (jobs.cohort_audience_summary, jobs.COHORT_AUDIENCE_SUMMARY_SQL),
+    "model_backfill": (jobs.list_backfill, jobs.MODEL_BACKFILL_SQL),
+    "baseline_count_records": (jobs.baseline_records, jobs.BASELINE_COUNT_RECORDS_SQL),
+    "field_model_publish": (jobs.field_model_with_publish, jobs.FIELD_MODEL_PUBLISH_SQL),
+    "validate_count_records": (jobs.count_record_check, jobs.VALIDATE_COUNT_RECORDS_SQL),
     "streaming_audience_sizes": (streaming.streamed_audience_sizes, jobs.AUDIENCE_SIZE_REPORT_SQL),
     "streaming_active_days": (streaming.streamed_active_days, jobs.ACTIVE_DAYS_SQL),
     "streaming_feature_counts": (streaming.streamed_feature_counts, jobs.FEATURE_COUNTS_SQL),
@@ -52,7 +59,8 @@ CASES = {
 
 
 # Jobs over prebuilt count records; the odd folder repeats record lines, which must fail.
-RECORD_CASES = {"read_count_records", "feature_shares", "share_vectors", "cohort_moments"}
+RECORD_CASES = {"read_count_records", "feature_shares", "share_vectors", "cohort_moments",
+                "field_model_publish"}
 
 
 def _has_repeated_records(base: str) -> bool:
@@ -78,3 +86,17 @@ def test_job_matches_reference(spark, name, data):
     expected = res.fetchall()
     assert got.columns == cols
     assert_same_rows([tuple(r) for r in got.collect()], expected, rel=1e-7)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01"])
+def test_model_with_wider_sample_matches_reference(spark, data):
+    """With half the edges and a minimum of 20, enough accounts survive to test every value."""
+    from fanlens.plans.audience import RunParams
+    from fanlens.plans.reference_sql import field_model_sql
+    base = folder(data)
+    got = jobs.field_cohort_model(spark, base, params=RunParams(fraction=0.5, min_fans=20))
+    sql = f"SELECT {', '.join(got.columns)} FROM ({field_model_sql(fraction=0.5, min_fans=20)})"
+    expected = duck(base).execute(sql).fetchall()
+    rows = [tuple(r) for r in got.collect()]
+    assert sum(r[9] is not None for r in rows) > 50
+    assert_same_rows(rows, expected, rel=1e-7)
