@@ -70,12 +70,14 @@ def latest_dates(df: DataFrame, fields: Sequence[str] | None = None) -> DataFram
 def latest_snapshot(df: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Rows of each field's newest version, whatever any as-of date is.
 
-    The newest versions are one small row per field, found with a partial
-    aggregate and joined back; adaptive execution broadcasts that side.
+    The newest versions are one row per field, found with a partial
+    aggregate and broadcast back after a size check, so a field holding a
+    large share of all rows is never gathered into one join partition.
     """
+    from fanlens.operators.sizing import broadcast_if_small
     if fields is not None:
         df = df.where(F.col("field").isin(*fields))
-    return df.join(latest_dates(df), ["field", "dt"]).select(*df.columns)
+    return df.join(broadcast_if_small(latest_dates(df)), ["field", "dt"]).select(*df.columns)
 
 
 # Registered dataset kinds: influencer accounts, precise audiences, high-activity users,

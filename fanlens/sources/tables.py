@@ -10,23 +10,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Column lists of the input tables, in their stored order.
+# Columns and types of the input tables, in their stored order.  Reading with
+# a declared schema skips schema inference and fails loudly on type drift.
+TABLE_SCHEMAS: dict[str, str] = {
+    "follow_edges": "uid bigint, fan_uid bigint, dt string",
+    "cohort_members": "uid bigint, field string, dt string",
+    "user_profile": ("uid bigint, gender string, user_type_id string, prov_id string, "
+                     "marital_status string, degree string, user_status string, dt string"),
+    "activity_level": "uid bigint, actv_freq string, stat_type string, dt string",
+    "birth_decade": "uid bigint, age string",
+    "relation_counts": ("uid bigint, filtered_atten_num bigint, filtered_fans_num bigint, "
+                        "filtered_recip_num bigint, dt string"),
+    "zodiac": "uid bigint, constellation string, dt string",
+    "daily_posts": ("uid bigint, platform_code string, app_class_code string, tran_cnt bigint, "
+                    "orig_cnt bigint, dt string, logged_at timestamp"),
+    "user_totals": "uid bigint, fans_num bigint",
+    "fan_row_lines": "line string",
+    "count_record_lines": "line string",
+    "vocab_lines": "line string",
+}
+
 SCHEMAS: dict[str, list[str]] = {
-    "follow_edges": ["uid", "fan_uid", "dt"],
-    "cohort_members": ["uid", "field", "dt"],
-    "user_profile": ["uid", "gender", "user_type_id", "prov_id", "marital_status",
-                     "degree", "user_status", "dt"],
-    "activity_level": ["uid", "actv_freq", "stat_type", "dt"],
-    "birth_decade": ["uid", "age"],
-    "relation_counts": ["uid", "filtered_atten_num", "filtered_fans_num",
-                        "filtered_recip_num", "dt"],
-    "zodiac": ["uid", "constellation", "dt"],
-    "daily_posts": ["uid", "platform_code", "app_class_code", "tran_cnt", "orig_cnt",
-                    "dt", "logged_at"],
-    "user_totals": ["uid", "fans_num"],
-    "fan_row_lines": ["line"],
-    "count_record_lines": ["line"],
-    "vocab_lines": ["line"],
+    name: [part.strip().split(" ")[0] for part in ddl.split(",")]
+    for name, ddl in TABLE_SCHEMAS.items()
 }
 
 
@@ -35,10 +41,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base_dir>/<name>.parquet`` with its known columns."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    cols = SCHEMAS.get(name)
-    return df.select(*cols) if cols else df
+    """Read one Parquet table ``<base_dir>/<name>.parquet`` with its declared schema."""
+    ddl = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(ddl) if ddl else spark.read
+    return reader.parquet(table_path(base_dir, name))
 
 
 @dataclass

@@ -18,14 +18,14 @@ from fanlens.operators.counting import long_counts
 from fanlens.operators.enrich import MAIN_CHANNEL
 from fanlens.operators.features import PRODUCTION, standardize_features
 from fanlens.session import ensure_wide_codegen, run_folder
+from fanlens.sources.tables import TABLE_SCHEMAS, read_table
 from fanlens.sources.text import parse_fan_rows, rejected_fan_rows
 from fanlens.sources.vocabulary import Vocabulary
 from fanlens.streaming.upsert import batch_writer, read_latest
 
-FOLLOW_EDGES_SCHEMA = "uid bigint, fan_uid bigint, dt string"
-DAILY_POSTS_SCHEMA = ("uid bigint, platform_code string, app_class_code string, "
-                      "tran_cnt bigint, orig_cnt bigint, dt string, logged_at timestamp")
-LINES_SCHEMA = "line string"
+FOLLOW_EDGES_SCHEMA = TABLE_SCHEMAS["follow_edges"]
+DAILY_POSTS_SCHEMA = TABLE_SCHEMAS["daily_posts"]
+LINES_SCHEMA = TABLE_SCHEMAS["fan_row_lines"]
 
 
 def file_stream(spark: SparkSession, path: str, schema: str,
@@ -166,7 +166,7 @@ def streamed_feature_counts(spark: SparkSession, base_dir: str,
     """Dense feature counts kept by a stream over the exported fan-row lines."""
     ensure_wide_codegen(spark)
     work = work_dir or run_folder(spark, "stream-feature-counts")
-    vocab = Vocabulary.from_lines(spark.read.parquet(f"{base_dir.rstrip('/')}/vocab_lines.parquet"))
+    vocab = Vocabulary.from_lines(read_table(spark, base_dir, "vocab_lines"))
     lines = file_stream(spark, table_glob(base_dir, "fan_row_lines"), LINES_SCHEMA)
     table = os.path.join(work, "table")
     _await(start_feature_counts(lines, vocab, table, os.path.join(work, "quarantine"),
