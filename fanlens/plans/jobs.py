@@ -76,6 +76,15 @@ def export_nth_list(spark: SparkSession, base_dir: str, field: str = "car", n: i
                        parts.getItem(1).alias("field"), parts.getItem(2).alias("dt"))
 
 
+def export_dataset(spark: SparkSession, base_dir: str, kind: str, field: str, n: int,
+                   path: str) -> DataFrame:
+    """Export every column of the n-th newest version of a field in a registered kind as
+    tab-separated text, and return the exported rows."""
+    rows = read_dataset(spark, base_dir, kind, field, n)
+    sinks.write_tsv(rows, path)
+    return rows
+
+
 def read_registered_dataset(spark: SparkSession, base_dir: str, kind: str = "USER",
                             field: str = "car", n: int = 0) -> DataFrame:
     """The n-th newest version of a field in a registered dataset kind."""

@@ -49,6 +49,71 @@ def _field(parts: Column, i: int, typ: str) -> Column:
     return F.when(raw.rlike("^-?[0-9]+\\z"), raw.try_cast(typ))
 
 
+def vocabulary_lines(spark, path: str, encoding: str = "UTF-8",
+                     max_lines: int = 1000) -> DataFrame:
+    """Vocabulary lines (``line``) from a text file in ``encoding``.
+
+    Legacy Chinese encodings (GB2312, GBK) need Java's legacy charset names,
+    which are switched on only while the file is read.  A vocabulary is a
+    few lines of configuration, so it is read eagerly and refused beyond
+    ``max_lines`` lines.
+    """
+    key = "spark.sql.legacy.javaCharsets"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        rows = (spark.read.option("encoding", encoding).option("sep", "\u0000")
+                .option("quote", "").option("header", "false").schema("line string")
+                .csv(path).limit(max_lines + 1).collect())
+    finally:
+        spark.conf.set(key, before)
+    if len(rows) > max_lines:
+        raise ValueError(f"{path} has more than {max_lines} vocabulary lines")
+    return spark.createDataFrame([(r.line,) for r in rows if r.line], "line string")
+
+
+def read_delimited(lines: DataFrame, columns: list[tuple[str, str]], sep: str,
+                   line_col: str = "value") -> DataFrame:
+    """Typed rows from headerless positional text with exactly ``len(columns)`` fields.
+
+    ``columns`` are ``(name, type)`` pairs in field order (``string``, ``bigint``
+    or ``int``); ``\\N`` is NULL, a numeric field that is not a decimal integer
+    is NULL, lines with another field count are dropped (see
+    :func:`rejected_lines`).
+    """
+    parts = F.col("_f")
+    split = lines.select(split_fields(F.col(line_col), sep).alias("_f"))
+    kept = split.where(F.size(parts) == len(columns))
+    return kept.select(*[_field(parts, i, typ).alias(name)
+                         for i, (name, typ) in enumerate(columns)])
+
+
+def rejected_lines(lines: DataFrame, n_fields: int, sep: str,
+                   line_col: str = "value") -> DataFrame:
+    """Lines that do not split into exactly ``n_fields`` fields, with their field count."""
+    n = F.size(split_fields(F.col(line_col), sep))
+    return (lines.select(F.col(line_col).alias("line"), n.alias("field_count"))
+            .where(F.col("field_count") != n_fields))
+
+
+# Tab-separated exports: an edge list (account, fan) and user totals, whose
+# field 0 is the user and field 3 the follower count (fields 1 and 2 unread).
+EDGE_LIST_COLUMNS = [("uid", "bigint"), ("fan_uid", "bigint")]
+USER_TOTALS_COLUMNS = [("uid", "bigint"), ("_f1", "string"), ("_f2", "string"),
+                       ("fans_num", "bigint")]
+
+
+def read_edge_list(spark, path: str) -> DataFrame:
+    """``uid, fan_uid`` from a tab-separated edge list."""
+    return read_delimited(spark.read.text(path), EDGE_LIST_COLUMNS, "\t")
+
+
+def read_user_totals(spark, path: str) -> DataFrame:
+    """``uid, fans_num`` from tab-separated user totals (field 0 and field 3)."""
+    return read_delimited(spark.read.text(path), USER_TOTALS_COLUMNS, "\t").select(
+        "uid", "fans_num")
+
+
 def parse_fan_rows(lines: DataFrame, sep: str = FAN_ROW_SEP, line_col: str = "line",
                    keep_id_text: bool = False) -> DataFrame:
     """Typed fan rows from lines of exactly 15 fields.
