@@ -108,6 +108,26 @@ def difference_score() -> Column:
     return F.when(ok, gap / divisor)
 
 
+def all_cohort_moments(spark: SparkSession, shares: DataFrame, vocab: Vocabulary,
+                       cohorts: Sequence[str], key: str = "cohort",
+                       account_keys: Sequence[str] = ("uid",)) -> DataFrame:
+    """Moments of every value of every listed cohort, ``n = 0`` where it has no account.
+
+    One placeholder row with a NULL share per cohort and value is added to
+    the share rows before the single aggregation, so no join is needed to
+    list values without accounts.
+    """
+    keys = list(dict.fromkeys([key, *account_keys]))
+    rows = share_rows(shares, vocab, keys).select(key, "ord", "share")
+    frame = moment_frame(spark, vocab, cohorts, key).select(
+        key, "ord", F.lit(None).cast("double").alias("share"))
+    return rows.unionByName(frame).groupBy(key, "ord").agg(
+        F.count("share").alias("n"),
+        F.avg("share").alias("mean"),
+        F.var_pop("share").alias("var_pop"),
+        F.var_samp("share").alias("var_samp"))
+
+
 def compare_cohorts(spark: SparkSession, moments: DataFrame, vocab: Vocabulary,
                     targets: Sequence[str], baseline: str, key: str = "cohort",
                     sign: int = 1) -> DataFrame:
@@ -118,7 +138,13 @@ def compare_cohorts(spark: SparkSession, moments: DataFrame, vocab: Vocabulary,
     Columns: ``key, ord`` and the 12 model columns.
     """
     frame = moment_frame(spark, vocab, [*targets, baseline], key)
-    full = attach_baseline(complete_moments(moments, frame, [key]), baseline, key)
+    return compare_moments(attach_baseline(complete_moments(moments, frame, [key]),
+                                           baseline, key), vocab, targets, key, sign)
+
+
+def compare_moments(full: DataFrame, vocab: Vocabulary, targets: Sequence[str],
+                    key: str = "cohort", sign: int = 1) -> DataFrame:
+    """Model rows of the target cohorts from moments with the baseline's attached."""
     tested = full.where(F.col(key).isin(*targets)).select(key, "ord", *welch_columns(sign))
     return tested.select(key, "ord", vocab_lookup(vocab, "feat").alias("feat"),
                          vocab_lookup(vocab, "val").alias("val"), *MODEL_COLUMNS[2:10],

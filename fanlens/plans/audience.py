@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.functions.dates import window_start
-from fanlens.operators.compare import cohort_moments, compare_cohorts
+from fanlens.operators.compare import all_cohort_moments, attach_baseline, compare_moments
 from fanlens.operators.counting import wide_counts
 from fanlens.operators.enrich import ZODIAC_DT, enrich_edges, fan_attributes
 from fanlens.operators.features import EXPLORATORY, PRODUCTION, standardize_features
@@ -124,8 +124,10 @@ class Audience:
         ``shares`` are ``s<ord>`` columns keyed ``cohort, uid`` and hold the
         accounts of the targets and of the baseline.
         """
-        moments = cohort_moments(shares, self.vocab, group=(COHORT,), account_keys=("uid",))
-        return compare_cohorts(self.spark, moments, self.vocab, targets, baseline, COHORT, sign)
+        cohorts = list(dict.fromkeys([*targets, baseline]))
+        moments = all_cohort_moments(self.spark, shares, self.vocab, cohorts, COHORT)
+        return compare_moments(attach_baseline(moments, baseline, COHORT), self.vocab,
+                               targets, COHORT, sign)
 
     def field_models(self, fields: Sequence[str],
                      baseline_field: str = BASELINE_FIELD) -> DataFrame:
