@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanlens.functions.sql import ident, quote, string_array
+from fanlens.functions.sql import ident, string_array
 from fanlens.functions.student_t import welch
 from fanlens.sources.vocabulary import Vocabulary
 

@@ -9,7 +9,6 @@ from fanlens.functions.bands import (EXPLORATORY_RATE_DAYS, PRODUCTION_RATE_DAYS
                                      recode_user_type_sql)
 from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
 from fanlens.functions.sql import ident
-from fanlens.sources.vocabulary import FEATURE_NAMES
 
 PRODUCTION = "production"
 # Separator between the feature expressions of one select list.
@@ -19,7 +18,7 @@ EXPLORATORY = "exploratory"
 
 def feature_columns(mode: str = PRODUCTION, gender_draw: str | None = None,
                     rate_days: int | None = None) -> list[str]:
-    """The 13 feature columns, named as in :data:`FEATURE_NAMES`, as SQL over raw columns.
+    """The 13 feature columns, named as in :data:`fanlens.sources.vocabulary.FEATURE_NAMES`, as SQL over raw columns.
 
     Production rules keep gender as it is and divide active days by 30.
     Exploratory rules replace the unknown gender ``"0"`` by a coin flip on the

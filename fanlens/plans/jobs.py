@@ -13,30 +13,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fanlens.operators.compare import MODEL_COLUMNS, significance
-from fanlens.operators.counting import long_counts, wide_counts
+from fanlens.functions.bands import impute_gender_sql
+from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
+from fanlens.functions.sql import string_array
+from fanlens.operators import population, quality
+from fanlens.operators.compare import (MODEL_COLUMNS, cohort_moments, complete_moments,
+                                       moment_frame, share_rows, significance, vocab_lookup)
+from fanlens.operators.counting import long_counts, to_long, wide_counts
 from fanlens.operators.enrich import active_days, valid_profiles
-from fanlens.operators.features import EXPLORATORY, PRODUCTION, standardize_features
+from fanlens.operators.features import (EXPLORATORY, PRODUCTION, feature_sql,
+                                        standardize_features)
 from fanlens.operators.sampling import (DEFAULT_BASELINE_SIZE, baseline_candidates,
                                         keep_min_audience, sample_baseline, sample_edges)
-from fanlens.operators.shares import production_shares, share_vectors
-from fanlens.operators import population, quality
-from fanlens.operators.compare import (cohort_moments, complete_moments, moment_frame,
-                                       vocab_lookup)
+from fanlens.operators.shares import observed_shares, production_shares, share_vectors
+from fanlens.plans import reference_sql as ref
 from fanlens.plans.audience import (ALL_FIELDS, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
                                     Audience, RunParams)
-from fanlens.operators.features import feature_sql as _feature_sql
-from fanlens.plans import reference_sql as _ref
 from fanlens.session import run_folder
 from fanlens.sources import sinks
 from fanlens.sources.snapshots import (latest_snapshot, list_snapshots, nth_latest_snapshot,
                                        read_dataset, scan_snapshot)
 from fanlens.sources.tables import Tables
 from fanlens.sources.text import (parse_fan_rows, read_count_records_wide, rejected_fan_rows,
+                                  share_reports_to_table, ttest_reports_to_table,
                                   validate_count_records)
-from fanlens.sources.vocabulary import FEATURE_NAMES_ZH, Vocabulary, read_vocabulary
-from fanlens.sources.vocabulary import READ_VOCABULARY_SQL as _VOCAB
-
+from fanlens.sources.vocabulary import (FEATURE_NAMES_ZH, READ_VOCABULARY_SQL, Vocabulary,
+                                        read_vocabulary)
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return os.path.join(out_dir, name) if out_dir else run_folder(spark, name)
@@ -128,8 +130,6 @@ def production_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def imputed_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exported fan rows with the unknown gender replaced by a repeatable coin flip."""
-    from fanlens.functions.bands import impute_gender_sql
-    from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
     rows = parse_fan_rows(Tables(spark, base_dir).fan_row_lines, keep_id_text=True)
     u = uniform_draw_sql(GENDER_SALT, "uid_text", "fan_text")
     return rows.selectExpr("uid", "fan_uid", "gender AS gender_raw",
@@ -174,7 +174,6 @@ def record_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     vocab = Vocabulary.from_lines(t.vocab_lines)
     shares = production_shares(read_count_records_wide(t.count_record_lines, vocab), vocab)
-    from fanlens.operators.counting import to_long
     return to_long(shares, vocab, ["uid"], "s", "share")
 
 
@@ -322,7 +321,6 @@ def exploratory_comparison(spark: SparkSession, base_dir: str, field: str = "car
     model = a.exploratory_model(field, baseline_field)
     labels = [f"{v.feat_idx}-{v.val}:{v.val_label}" for v in a.vocab.values]
     idx = [str(v.feat_idx) for v in a.vocab.values]
-    from fanlens.functions.sql import string_array
     return model.orderBy("ord").select(
         F.col("ord").cast("int").alias("ord"),
         F.expr(f"cast(element_at({string_array(idx)}, ord + 1) AS int)").alias("feat_idx"),
@@ -337,15 +335,10 @@ def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
     t = Tables(spark, base_dir)
     vocab = Vocabulary.from_lines(t.vocab_lines)
     a_rows = parse_fan_rows(t.fan_row_lines, keep_id_text=True).where(F.col("uid").isNotNull())
-    from fanlens.operators.features import standardize_features as std
-    from fanlens.operators.shares import observed_shares
-    from fanlens.operators.compare import share_rows
-    from fanlens.functions.sql import string_array
-    feats = std(a_rows, EXPLORATORY, keys=("uid", "uid_text", "fan_text"),
+    feats = standardize_features(a_rows, EXPLORATORY, keys=("uid", "uid_text", "fan_text"),
                 draw_keys=("uid_text", "fan_text"))
     shares = observed_shares(wide_counts(feats, vocab, ["uid"], observed=True), vocab)
     labels = [f"{FEATURE_NAMES_ZH[v.feat_idx]}-{v.val_label}" for v in vocab.values]
-    from fanlens.operators.compare import vocab_lookup
     profiles = share_rows(shares, vocab, ["uid"]).select(
         "uid", F.col("ord").cast("int").alias("ord"),
         vocab_lookup(vocab, "feat").alias("feat"), vocab_lookup(vocab, "val").alias("val"),
@@ -488,7 +481,6 @@ def write_field_ttest_report(spark: SparkSession, base_dir: str, path: str, fiel
     """Write the t-test report text of a field against the baseline to ``path``."""
     a = Audience(spark, base_dir, params or RunParams())
     model = a.field_models([field], baseline_field).drop(COHORT)
-    from fanlens.operators.compare import vocab_lookup
     report = model.select("ord", vocab_lookup(a.vocab, "feat_idx").alias("feat_idx"), "val",
                           vocab_lookup(a.vocab, "val_label").alias("val_label"),
                           "t_val", "p_val")
@@ -498,7 +490,6 @@ def write_field_ttest_report(spark: SparkSession, base_dir: str, path: str, fiel
 def ttest_report_table(spark: SparkSession, report_path: str,
                        csv_out: str | None = None) -> DataFrame:
     """t-test report text back to rows, also written as headerless CSV feat_idx,code,label,t,p."""
-    from fanlens.sources.text import ttest_reports_to_table
     table = ttest_reports_to_table(spark.read.text(report_path))
     path = csv_out or run_folder(spark, "ttest-report-csv")
     sinks.write_lines(table.select(sinks.delimited_line(
@@ -509,7 +500,6 @@ def ttest_report_table(spark: SparkSession, report_path: str,
 def share_report_table(spark: SparkSession, report_path: str,
                        csv_out: str | None = None) -> DataFrame:
     """Per-account share report text back to rows, also written as CSV label,share per account."""
-    from fanlens.sources.text import share_reports_to_table
     lines = spark.read.text(report_path).select("value", F.col("_metadata.file_path")
                                                 .alias("file_path"))
     table = share_reports_to_table(lines)
@@ -522,7 +512,6 @@ def share_report_table(spark: SparkSession, report_path: str,
 def published_model_version(spark: SparkSession, table: str, field: str = "car", n: int = 0,
                             out_dir: str | None = None) -> DataFrame:
     """Rows of the n-th newest published version of a field, also written as TSV."""
-    from fanlens.sources.snapshots import nth_latest_snapshot
     rows = nth_latest_snapshot(sinks.read_published(spark, table), field, n)
     path = _out(spark, f"model-{field}-{n}", out_dir)
     sinks.write_tsv(rows, path)
@@ -533,28 +522,28 @@ def published_model_version(spark: SparkSession, table: str, field: str = "car",
 
 
 _MODEL_COLS = ", ".join(MODEL_COLUMNS)
-_FEATURES_OF_LINES = (f"SELECT uid, fan_uid, uid_text, fan_text, {_feature_sql(30)} "
-                      f"FROM ({_ref.PARSED_FAN_ROWS_SQL})")
+_FEATURES_OF_LINES = (f"SELECT uid, fan_uid, uid_text, fan_text, {feature_sql(30)} "
+                      f"FROM ({ref.PARSED_FAN_ROWS_SQL})")
 
 FEATURE_COUNTS_SQL = (
     "SELECT uid, feat, val, cnt FROM ("
-    + _ref.dense_counts_sql(f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE uid IS NOT NULL", "uid")
+    + ref.dense_counts_sql(f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE uid IS NOT NULL", "uid")
     + ")")
 
 _SAMPLED_LINES = (f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE "
-                  f"{_ref.draw_sql('42', 'uid_text', 'fan_text')} < 0.1 AND uid IS NOT NULL")
+                  f"{ref.draw_sql('42', 'uid_text', 'fan_text')} < 0.1 AND uid IS NOT NULL")
 AUDIENCE_COUNTS_SQL = (
     "SELECT uid, feat, val, cnt FROM ("
-    + _ref.dense_counts_sql(_SAMPLED_LINES, "uid",
+    + ref.dense_counts_sql(_SAMPLED_LINES, "uid",
                             f"SELECT uid FROM ({_SAMPLED_LINES}) GROUP BY uid HAVING count(*) > 100")
     + ")")
 
 IMPUTE_GENDER_SQL = f"""
 SELECT uid, fan_uid, gender AS gender_raw,
        CASE WHEN gender = '0' THEN
-            CASE WHEN {_ref.draw_sql('42:gender', 'uid_text', 'fan_text')} < 0.5 THEN '1' ELSE '2' END
+            CASE WHEN {ref.draw_sql('42:gender', 'uid_text', 'fan_text')} < 0.5 THEN '1' ELSE '2' END
             ELSE gender END AS gender
-FROM ({_ref.PARSED_FAN_ROWS_SQL})"""
+FROM ({ref.PARSED_FAN_ROWS_SQL})"""
 
 _RECORD_COUNTS = f"""
 WITH rec AS (
@@ -566,27 +555,27 @@ WITH rec AS (
   FROM (SELECT uid, unnest(string_split(rest, ',')) AS p FROM rec)
 )
 SELECT r.uid, v.ord, v.feat, v.val, coalesce(kv.cnt, 0) AS cnt
-FROM (SELECT DISTINCT uid FROM rec) r CROSS JOIN ({_VOCAB}) v
+FROM (SELECT DISTINCT uid FROM rec) r CROSS JOIN ({READ_VOCABULARY_SQL}) v
 LEFT JOIN kv ON kv.uid = r.uid AND kv.k = CAST(v.feat_idx AS VARCHAR) || '-' || v.val"""
 
 READ_COUNT_RECORDS_SQL = f"SELECT uid, feat, val, cnt FROM ({_RECORD_COUNTS})"
 
-_RECORD_SHARES = _ref.shares_sql(_RECORD_COUNTS, "uid")
+_RECORD_SHARES = ref.shares_sql(_RECORD_COUNTS, "uid")
 FEATURE_SHARES_SQL = f"SELECT uid, feat, val, share FROM ({_RECORD_SHARES})"
 SHARE_VECTORS_SQL = f"SELECT uid, list(share ORDER BY ord) AS shares FROM ({_RECORD_SHARES}) GROUP BY uid"
 COHORT_MOMENTS_SQL = f"""
 SELECT v.feat, v.val, count(s.share) AS n, avg(s.share) AS mean, var_pop(s.share) AS var_pop,
        var_samp(s.share) AS var_samp
-FROM ({_VOCAB}) v LEFT JOIN ({_RECORD_SHARES}) s ON s.ord = v.ord
+FROM ({READ_VOCABULARY_SQL}) v LEFT JOIN ({_RECORD_SHARES}) s ON s.ord = v.ord
 GROUP BY v.ord, v.feat, v.val"""
 
-_ENRICHED_CAR = _ref.enriched_sql(_ref.newest_members_sql(["car"]), "20250930", "20250901",
+_ENRICHED_CAR = ref.enriched_sql(ref.newest_members_sql(["car"]), "20250930", "20250901",
                                   "20160113")
 ENRICH_FANS_SQL = f"SELECT * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})"
 
 COHORT_EDGES_SQL = f"""
 SELECT fe.uid, fe.fan_uid FROM follow_edges fe
-WHERE fe.dt = '20250930' AND fe.uid IN (SELECT uid FROM ({_ref.newest_members_sql(['car'])}))"""
+WHERE fe.dt = '20250930' AND fe.uid IN (SELECT uid FROM ({ref.newest_members_sql(['car'])}))"""
 
 VALID_FAN_PROFILES_SQL = """
 SELECT * FROM user_profile
@@ -604,7 +593,7 @@ HAVING count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) > 0
 
 SAMPLE_EDGES_SQL = f"""
 SELECT uid, fan_uid, dt FROM follow_edges
-WHERE dt = '20250930' AND fan_uid IS NOT NULL AND {_ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1"""
+WHERE dt = '20250930' AND fan_uid IS NOT NULL AND {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1"""
 
 SCAN_SNAPSHOT_SQL = "SELECT uid, field, dt FROM cohort_members WHERE field = 'car' AND dt = '20250929'"
 LIST_SNAPSHOTS_SQL = "SELECT DISTINCT field, dt FROM cohort_members"
@@ -647,56 +636,56 @@ WITH snaps AS (
 SELECT table_name, uid, count(*) AS rows, count(DISTINCT h) AS distinct_rows
 FROM snaps GROUP BY table_name, uid HAVING count(*) > 1"""
 
-_CAR_MODEL = _ref.field_model_sql("car", "common")
+_CAR_MODEL = ref.field_model_sql("car", "common")
 COHORT_MODEL_SQL = f"SELECT {_MODEL_COLS} FROM ({_CAR_MODEL})"
 SIGNIFICANCE_REPORT_SQL = f"""
 SELECT CAST(m.ord AS INTEGER) AS ord, CAST(v.feat_idx AS VARCHAR) || '-' || v.val AS id,
        v.feat_label || '-' || v.val_label AS label, m.t_val, m.p_val,
        CASE WHEN m.p_val IS NOT NULL THEN m.p_val <= 0.05 END AS significant
-FROM ({_CAR_MODEL}) m JOIN ({_VOCAB}) v ON v.ord = m.ord"""
+FROM ({_CAR_MODEL}) m JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
 ALL_FIELD_MODELS_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS field, {_MODEL_COLS} FROM ({_ref.field_model_sql(f, 'common')})"
+    f"SELECT '{f}' AS field, {_MODEL_COLS} FROM ({ref.field_model_sql(f, 'common')})"
     for f in ALL_FIELDS)
 SIGNIFICANT_FEATURES_TOP_SQL = " UNION ALL ".join(
     f"""SELECT * FROM (SELECT '{f}' AS field,
         CAST(row_number() OVER (ORDER BY abs(t_val) DESC, ord) AS INTEGER) AS rank,
         feat, val, t_val, p_val, diff
-        FROM ({_ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
+        FROM ({ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
         WHERE rank <= 10""" for f in ALL_FIELDS)
 
-_EXPLORATORY_ROWS = _ref.enriched_sql(_ref.newest_members_sql(["car", "common"]), "20250930",
+_EXPLORATORY_ROWS = ref.enriched_sql(ref.newest_members_sql(["car", "common"]), "20250930",
                                       "20250901", "20160113")
 _EXPLORATORY_FEATS = (
     "SELECT cohort, uid, " +
-    _feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
-                     + _ref.draw_sql("42:gender", "uid", "fan_uid")
+    feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
+                     + ref.draw_sql("42:gender", "uid", "fan_uid")
                      + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
     + f" FROM ({_EXPLORATORY_ROWS})")
 EXPLORATORY_COMPARE_SQL = f"""
 SELECT CAST(m.ord AS INTEGER) AS ord, v.feat_idx, m.val,
        CAST(v.feat_idx AS VARCHAR) || '-' || m.val || ':' || v.val_label AS label,
        m.t_val, m.p_val
-FROM ({_ref.model_sql(_ref.observed_shares_sql(_EXPLORATORY_FEATS, "cohort, uid"),
+FROM ({ref.model_sql(ref.observed_shares_sql(_EXPLORATORY_FEATS, "cohort, uid"),
                       "car", "common", sign=-1)}) m
-JOIN ({_VOCAB}) v ON v.ord = m.ord"""
+JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
 
 _PROFILE_FEATS = (
     "SELECT uid, " +
-    _feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
-                     + _ref.draw_sql("42:gender", "uid_text", "fan_text")
+    feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
+                     + ref.draw_sql("42:gender", "uid_text", "fan_text")
                      + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
-    + f" FROM ({_ref.PARSED_FAN_ROWS_SQL}) WHERE uid IS NOT NULL")
+    + f" FROM ({ref.PARSED_FAN_ROWS_SQL}) WHERE uid IS NOT NULL")
 _ZH = ", ".join(f"'{n}'" for n in FEATURE_NAMES_ZH)
 ACCOUNT_PROFILES_SQL = f"""
 SELECT s.uid, CAST(s.ord AS INTEGER) AS ord, s.feat, s.val,
        [{_ZH}][v.feat_idx + 1] || '-' || v.val_label AS label, s.share
-FROM ({_ref.observed_shares_sql(_PROFILE_FEATS, "uid")}) s JOIN ({_VOCAB}) v ON v.ord = s.ord"""
+FROM ({ref.observed_shares_sql(_PROFILE_FEATS, "uid")}) s JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = s.ord"""
 
 _ALL_LISTS = """
 SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
 JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
   ON cm.field = l.field AND cm.dt = l.dt"""
-_SUMMARY_ROWS = _ref.enriched_sql(f"SELECT DISTINCT field AS cohort, uid FROM ({_ALL_LISTS})",
+_SUMMARY_ROWS = ref.enriched_sql(f"SELECT DISTINCT field AS cohort, uid FROM ({_ALL_LISTS})",
                                   "20250930", "20250901", "20160113")
 COHORT_AUDIENCE_SUMMARY_SQL = f"""
 WITH per_list AS (SELECT field, max(dt) AS list_dt, count(DISTINCT uid) AS members
@@ -706,7 +695,7 @@ mwf AS (SELECT field, count(DISTINCT uid) AS n FROM ({_ALL_LISTS})
 fr AS (SELECT cohort, count(*) AS n FROM ({_SUMMARY_ROWS}) GROUP BY cohort),
 kept AS (SELECT cohort, count(*) AS n FROM (
            SELECT cohort, uid FROM ({_SUMMARY_ROWS})
-           WHERE {_ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1
+           WHERE {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1
            GROUP BY cohort, uid HAVING count(*) > 100) GROUP BY cohort)
 SELECT p.field, p.list_dt, CAST(p.members AS BIGINT) AS members,
        CAST(coalesce(mwf.n, 0) AS BIGINT) AS members_with_fans,
@@ -716,29 +705,29 @@ LEFT JOIN kept ON kept.cohort = p.field"""
 
 _BACKFILL_MEMBERS = f"""
 SELECT DISTINCT dt AS cohort, uid FROM cohort_members WHERE field = 'car'
-UNION SELECT 'baseline' AS cohort, uid FROM ({_ref.newest_members_sql(['common'])})"""
-_BACKFILL_COUNTS = _ref.sampled_counts_sql(
-    _ref.enriched_sql(_BACKFILL_MEMBERS, "20250930", "20250901", "20160113"), 0.1, 100)
+UNION SELECT 'baseline' AS cohort, uid FROM ({ref.newest_members_sql(['common'])})"""
+_BACKFILL_COUNTS = ref.sampled_counts_sql(
+    ref.enriched_sql(_BACKFILL_MEMBERS, "20250930", "20250901", "20160113"), 0.1, 100)
 MODEL_BACKFILL_SQL = f"""
-SELECT cohort AS list_dt, {_MODEL_COLS} FROM ({_ref.model_sql(
-    _ref.shares_sql(_BACKFILL_COUNTS, 'cohort, uid'), None, 'baseline',
+SELECT cohort AS list_dt, {_MODEL_COLS} FROM ({ref.model_sql(
+    ref.shares_sql(_BACKFILL_COUNTS, 'cohort, uid'), None, 'baseline',
     cohorts=_BACKFILL_MEMBERS)})"""
 
-_BASELINE_ROWS = _ref.enriched_sql(_ref.newest_members_sql(["common"]), "20250930", "20250901",
+_BASELINE_ROWS = ref.enriched_sql(ref.newest_members_sql(["common"]), "20250930", "20250901",
                                    "20160113")
 BASELINE_COUNT_RECORDS_SQL = (f"SELECT uid, feat, val, cnt FROM "
-                              f"({_ref.sampled_counts_sql(_BASELINE_ROWS, 0.1, 100)})")
+                              f"({ref.sampled_counts_sql(_BASELINE_ROWS, 0.1, 100)})")
 
-_PUBLISH_TARGET = _ref.sampled_counts_sql(
+_PUBLISH_TARGET = ref.sampled_counts_sql(
     f"SELECT 'target' AS cohort, * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})", 0.1, 100)
-_PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({_ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
+_PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
                    f"UNION ALL SELECT 'baseline' AS cohort, uid, ord, share FROM ({_RECORD_SHARES})")
 FIELD_MODEL_PUBLISH_SQL = f"""
 SELECT {_MODEL_COLS}, 'car' AS field, '20251001' AS dt
-FROM ({_ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
+FROM ({ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
 
 VALIDATE_COUNT_RECORDS_SQL = f"""
-WITH vk AS (SELECT list(CAST(feat_idx AS VARCHAR) || '-' || val) AS keys FROM ({_VOCAB})),
+WITH vk AS (SELECT list(CAST(feat_idx AS VARCHAR) || '-' || val) AS keys FROM ({READ_VOCABULARY_SQL})),
 r AS (
   SELECT CASE WHEN strpos(line, '<>') > 0 THEN split_part(line, '<>', 1) END AS uid_text,
          CASE WHEN strpos(line, '<>') > 0 THEN string_split(substr(line, strpos(line, '<>') + 2), ',')
