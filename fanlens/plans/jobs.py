@@ -722,10 +722,16 @@ _PUBLISH_TARGET = ref.sampled_counts_sql(
     f"SELECT 'target' AS cohort, * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})", 0.1, 100)
 _PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
                    f"UNION ALL SELECT 'baseline' AS cohort, uid, ord, share FROM ({_RECORD_SHARES})")
-FIELD_MODEL_PUBLISH_SQL = f"""
-SELECT {_MODEL_COLS}, 'car' AS field, '20251001' AS dt
+
+
+def _published_model_sql(field_name: str, dt: str) -> str:
+    return f"""
+SELECT {_MODEL_COLS}, '{field_name}' AS field, '{dt}' AS dt
 FROM ({ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
 
+
+FIELD_MODEL_PUBLISH_SQL = _published_model_sql("car", "20251001")
+
 VALIDATE_COUNT_RECORDS_SQL = f"""
 WITH vk AS (SELECT list(CAST(feat_idx AS VARCHAR) || '-' || val) AS keys FROM ({READ_VOCABULARY_SQL})),
 r AS (
@@ -743,3 +749,8 @@ SELECT TRY_CAST(uid_text AS BIGINT) AS uid, CAST(len(pairs) AS INTEGER) AS pairs
        CAST(len(list_filter(pairs, lambda p: strpos(p, ':') = 0
             OR NOT regexp_full_match(substr(p, strpos(p, ':') + 1), '[0-9]+'))) AS INTEGER) AS bad_counts
 FROM k, vk"""
+
+READ_DATASET_SQL = EXPORT_NTH_SNAPSHOT_SQL
+
+# The newest of the versions car 20251001, car 20251008 and design 20251001.
+PUBLISHED_MODEL_READBACK_SQL = _published_model_sql("car", "20251008")
