@@ -46,8 +46,26 @@ def table_glob(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
+# State store keeping aggregation state in RocksDB on local disk, so state far larger
+# than executor memory (one entry per account or per user and day) stays workable.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Choose the RocksDB state store unless the session already names a provider.
+
+    A restarted query keeps the provider recorded in its checkpoint, so this
+    only affects queries started on a fresh checkpoint.
+    """
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _start(agg: DataFrame, table: str, checkpoint: str, name: str,
            available_now: bool) -> StreamingQuery:
+    use_rocksdb_state(agg.sparkSession)
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(table)).queryName(name))
