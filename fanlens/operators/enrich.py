@@ -66,7 +66,7 @@ def active_days(daily_posts: DataFrame, start: str, end: str,
 def fan_attributes(user_profile: DataFrame, relation_counts: DataFrame,
                    activity_level: DataFrame, birth_decade: DataFrame, zodiac: DataFrame,
                    daily_posts: DataFrame, as_of: str, start: str,
-                   zodiac_dt: str = ZODIAC_DT) -> DataFrame:
+                   zodiac_dt: str = ZODIAC_DT, users: DataFrame | None = None) -> DataFrame:
     """One row per matching combination of a user's attribute rows, keyed by ``uid``.
 
     A valid profile and a relation-count row at ``as_of`` are required; the
@@ -74,7 +74,17 @@ def fan_attributes(user_profile: DataFrame, relation_counts: DataFrame,
     zodiac sign (snapshot ``zodiac_dt``) and active-day counts are optional.
     Right sides are filtered before the left joins.  Repeated attribute rows
     repeat the combination, as a join does.
+
+    With ``users`` (a ``uid`` column) every table is first reduced to those
+    users by a semi join on the same key as the joins that follow, so only
+    the users that matter are joined, at the cost of one shuffle of ``users``.
     """
+    if users is not None:
+        keep = users.select("uid").distinct()
+        user_profile, relation_counts, activity_level, birth_decade, zodiac, daily_posts = (
+            t.join(keep, "uid", "left_semi") for t in (user_profile, relation_counts,
+                                                       activity_level, birth_decade, zodiac,
+                                                       daily_posts))
     a = quote(as_of)
     profile = valid_profiles(user_profile, as_of).selectExpr(
         "uid", "gender", "user_type_id", "prov_id", "marital_status", "degree")

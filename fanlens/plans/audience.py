@@ -23,7 +23,7 @@ from fanlens.operators.sampling import (DEFAULT_FRACTION, DEFAULT_MIN_FANS, keep
                                         sample_edges)
 from fanlens.operators.shares import observed_shares, production_shares
 from fanlens.operators.sizing import broadcast_if_small
-from fanlens.session import ensure_wide_codegen
+from fanlens.session import checkpoint_root, ensure_wide_codegen
 from fanlens.sources.snapshots import latest_snapshot
 from fanlens.sources.tables import Tables
 from fanlens.sources.vocabulary import Vocabulary
@@ -67,7 +67,6 @@ class Audience:
         ensure_wide_codegen(self.spark)
         self.tables = Tables(self.spark, self.base_dir)
         self.vocab = Vocabulary.from_lines(self.tables.vocab_lines)
-        self._attributes: DataFrame | None = None
 
     # -- membership -------------------------------------------------------
     def newest_lists(self, fields: Sequence[str]) -> DataFrame:
@@ -82,13 +81,12 @@ class Audience:
                 .select(F.col("dt").alias(COHORT), "uid").distinct())
 
     # -- fan rows ---------------------------------------------------------
-    def attributes(self) -> DataFrame:
-        if self._attributes is None:
-            t, p = self.tables, self.params
-            self._attributes = fan_attributes(t.user_profile, t.relation_counts,
-                                              t.activity_level, t.birth_decade, t.zodiac,
-                                              t.daily_posts, p.as_of, p.start, p.zodiac_dt)
-        return self._attributes
+    def attributes(self, users: DataFrame | None = None) -> DataFrame:
+        """Attribute rows keyed by ``uid``, for every user or only for ``users``."""
+        t, p = self.tables, self.params
+        return fan_attributes(t.user_profile, t.relation_counts, t.activity_level,
+                              t.birth_decade, t.zodiac, t.daily_posts, p.as_of, p.start,
+                              p.zodiac_dt, users=users)
 
     def cohort_edges(self, members: DataFrame) -> DataFrame:
         """``cohort, uid, fan_uid``: as-of edges of member accounts, per cohort."""
@@ -96,25 +94,37 @@ class Audience:
                  .select("uid", "fan_uid"))
         return edges.join(broadcast_if_small(members), "uid").select(COHORT, "uid", "fan_uid")
 
-    def fan_rows(self, members: DataFrame) -> DataFrame:
-        """``cohort, uid, fan_uid`` and the 13 raw attributes of each fan."""
-        return enrich_edges(self.cohort_edges(members), self.attributes(), keys=[COHORT])
+    def fan_rows(self, members: DataFrame, sample: bool = False) -> DataFrame:
+        """``cohort, uid, fan_uid`` and the 13 raw attributes of each fan.
+
+        With ``sample`` only the edges kept by the repeatable draw.  The cohort
+        edges are written once to the checkpoint folder; their distinct fans
+        then restrict the attribute tables before those are joined, and the
+        edges meet the attributes in one join on the fan.
+        """
+        edges = self.cohort_edges(members)
+        if sample:
+            edges = sample_edges(edges, self.params.fraction)
+        checkpoint_root(self.spark)
+        edges = edges.checkpoint(eager=True)
+        fans = edges.select(F.col("fan_uid").alias("uid"))
+        return enrich_edges(edges, self.attributes(fans), keys=[COHORT])
 
     # -- counts -----------------------------------------------------------
-    def counts(self, rows: DataFrame, sample: bool = True) -> DataFrame:
+    def counts(self, rows: DataFrame, sample: bool = True, sampled: bool = False) -> DataFrame:
         """Wide counts per ``cohort, uid`` of production features.
 
-        With ``sample``: edges kept by the repeatable draw, then accounts with
-        more than ``min_fans`` kept rows.
+        With ``sample``: edges kept by the repeatable draw (unless the rows are
+        already ``sampled``), then accounts with more than ``min_fans`` kept rows.
         """
-        if sample:
+        if sample and not sampled:
             rows = sample_edges(rows, self.params.fraction)
         feats = standardize_features(rows, PRODUCTION, keys=(COHORT, "uid", "fan_uid"))
         wide = wide_counts(feats, self.vocab, [COHORT, "uid"])
         return keep_min_audience(wide, self.params.min_fans) if sample else wide
 
     def cohort_counts(self, members: DataFrame, sample: bool = True) -> DataFrame:
-        return self.counts(self.fan_rows(members), sample)
+        return self.counts(self.fan_rows(members, sample=sample), sample, sampled=sample)
 
     # -- models -----------------------------------------------------------
     def compare(self, shares: DataFrame, targets: Sequence[str], baseline: str,
