@@ -253,7 +253,7 @@ def field_significance(spark: SparkSession, base_dir: str, field: str = "car",
 
 def every_field_model(spark: SparkSession, base_dir: str, fields=ALL_FIELDS,
                       publish_dt: str | None = None, params: RunParams | None = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, table: str | None = None) -> DataFrame:
     """Every field against one shared baseline; one partition per field is published.
 
     The baseline is built once; the models are computed in one plan and
@@ -263,7 +263,7 @@ def every_field_model(spark: SparkSession, base_dir: str, fields=ALL_FIELDS,
     dt = publish_dt or p.as_of
     a = Audience(spark, base_dir, p)
     model = a.field_models(list(fields)).withColumnRenamed(COHORT, "field")
-    table = _out(spark, "published-models", out_dir)
+    table = table or _out(spark, "published-models", out_dir)
     sinks.publish_models(model, table, dt)
     published = sinks.read_published(spark, table)
     return (published.where((F.col("dt") == dt) & F.col("field").isin(*fields))
@@ -350,7 +350,7 @@ def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def list_backfill(spark: SparkSession, base_dir: str, field: str = "car",
                   baseline_field: str = BASELINE_FIELD, params: RunParams | None = None,
-                  out_dir: str | None = None) -> DataFrame:
+                  out_dir: str | None = None, table: str | None = None) -> DataFrame:
     """The field's model rebuilt for each of its list dates; one partition per date.
 
     Every list version and the baseline go through one enrichment join and
@@ -366,11 +366,11 @@ def list_backfill(spark: SparkSession, base_dir: str, field: str = "car",
     counts = a.cohort_counts(members)
     shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
     model = a.compare(shares, sorted(dates), base_name).withColumnRenamed(COHORT, "list_dt")
-    table = _out(spark, f"backfill-{field}", out_dir)
-    (model.select(*MODEL_COLUMNS, F.lit(field).alias("field"), F.col("list_dt").alias("dt"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("field", "dt").parquet(table))
-    published = sinks.read_published(spark, table).where(F.col("field") == field)
+    table = table or _out(spark, f"backfill-{field}", out_dir)
+    sinks.publish_partitions(model.withColumn("field", F.lit(field))
+                             .withColumnRenamed("list_dt", "dt"), table)
+    published = sinks.read_published(spark, table).where(
+        (F.col("field") == field) & F.col("dt").isin(*dates))
     return published.select(F.col("dt").alias("list_dt"), *MODEL_COLUMNS)
 
 

@@ -31,7 +31,9 @@ def build_session(master: str | None = None, app_name: str = "fanlens",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               # Checkpointed cohort edges are deleted once their DataFrame is gone.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     builder = builder.config("spark.sql.codegen.maxFields", str(WIDE_CODEGEN_FIELDS))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -73,7 +73,15 @@ def publish_models(models: DataFrame, table: str, dt: str) -> None:
     One write replaces exactly the partitions of the fields present and
     leaves every other partition of the table untouched.
     """
-    rows = models.select(*MODEL_COLUMNS, "field", F.lit(dt).alias("dt"))
+    publish_partitions(models.withColumn("dt", F.lit(dt)), table)
+
+
+def publish_partitions(models: DataFrame, table: str) -> None:
+    """Write models carrying ``field`` and ``dt`` columns as their ``(field, dt)`` partitions.
+
+    Exactly the partitions present are replaced; all others are untouched.
+    """
+    rows = models.select(*MODEL_COLUMNS, "field", "dt")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("field", "dt").parquet(table))
 
