@@ -23,6 +23,7 @@ JOBS = {
     "all_field_models": jobs.every_field_model,
     "significant_features_top": jobs.top_significant_features,
     "model_backfill": jobs.list_backfill,
+    "field_drift": jobs.list_drift,
     "field_model_publish": jobs.field_model_with_publish,
     "baseline_count_records": jobs.baseline_records,
     "cohort_audience_summary": jobs.cohort_audience_summary,

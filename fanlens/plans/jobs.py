@@ -374,6 +374,29 @@ def list_backfill(spark: SparkSession, base_dir: str, field: str = "car",
     return published.select(F.col("dt").alias("list_dt"), *MODEL_COLUMNS)
 
 
+def list_drift(spark: SparkSession, base_dir: str, field: str = "car",
+               baseline_field: str = BASELINE_FIELD, params: RunParams | None = None,
+               out_dir: str | None = None) -> DataFrame:
+    """Per feature value, the change of the field's mean share from one list date to the next.
+
+    Built on :func:`list_backfill`: for each list date after the first,
+    ``change = mean_wh - prev_mean_wh`` (NULL when either is NULL), with the
+    t statistics of both dates against the baseline, to show which audience
+    traits move as the influencer list is revised.
+    """
+    back = list_backfill(spark, base_dir, field, baseline_field, params, out_dir)
+    w = Window.partitionBy("feat", "val").orderBy("list_dt")
+    prev = back.select(
+        "list_dt", "feat", "val", "mean_wh", "t_val",
+        F.lag("list_dt").over(w).alias("prev_list_dt"),
+        F.lag("mean_wh").over(w).alias("prev_mean_wh"),
+        F.lag("t_val").over(w).alias("prev_t_val"))
+    return (prev.where(F.col("prev_list_dt").isNotNull())
+            .select("list_dt", "prev_list_dt", "feat", "val", "mean_wh", "prev_mean_wh",
+                    (F.col("mean_wh") - F.col("prev_mean_wh")).alias("change"),
+                    "t_val", "prev_t_val"))
+
+
 def top_significant_features(spark: SparkSession, base_dir: str, k: int = 10,
                              alpha: float = 0.05, fields=ALL_FIELDS,
                              params: RunParams | None = None) -> DataFrame:
@@ -754,3 +777,12 @@ READ_DATASET_SQL = EXPORT_NTH_SNAPSHOT_SQL
 
 # The newest of the versions car 20251001, car 20251008 and design 20251001.
 PUBLISHED_MODEL_READBACK_SQL = _published_model_sql("car", "20251008")
+
+FIELD_DRIFT_SQL = f"""
+SELECT * FROM (
+  SELECT list_dt, lag(list_dt) OVER w AS prev_list_dt, feat, val, mean_wh,
+         lag(mean_wh) OVER w AS prev_mean_wh, mean_wh - lag(mean_wh) OVER w AS change,
+         t_val, lag(t_val) OVER w AS prev_t_val
+  FROM ({MODEL_BACKFILL_SQL})
+  WINDOW w AS (PARTITION BY feat, val ORDER BY list_dt))
+WHERE prev_list_dt IS NOT NULL"""

@@ -49,6 +49,7 @@ CASES = {
     "account_profiles": (jobs.account_profiles, jobs.ACCOUNT_PROFILES_SQL),
     "cohort_audience_summary": (jobs.cohort_audience_summary, jobs.COHORT_AUDIENCE_SUMMARY_SQL),
     "model_backfill": (jobs.list_backfill, jobs.MODEL_BACKFILL_SQL),
+    "field_drift": (jobs.list_drift, jobs.FIELD_DRIFT_SQL),
     "baseline_count_records": (jobs.baseline_records, jobs.BASELINE_COUNT_RECORDS_SQL),
     "field_model_publish": (jobs.field_model_with_publish, jobs.FIELD_MODEL_PUBLISH_SQL),
     "validate_count_records": (jobs.count_record_check, jobs.VALIDATE_COUNT_RECORDS_SQL),
