@@ -1,788 +1,189 @@
-"""Runnable jobs: each takes a session and the folder holding the input tables.
+"""Every runnable job in one namespace.
 
-Every job returns a DataFrame.  Jobs that also write outputs (fan-row text,
-count records, reports, the published model table) write them under a new
-folder of the checkpoint root, or under ``out_dir`` when one is given, and
-return what they wrote read back from storage, which also cuts the lineage.
+Each job takes a session and the folder holding the input tables and returns a
+DataFrame; the reference statements (``*_SQL``) state in DuckDB SQL what a job
+returns.  The jobs live in topical modules:
+
+* :mod:`fanlens.plans.model_jobs`    - enrichment, field models, publishing, backfills
+* :mod:`fanlens.plans.text_jobs`     - exported fan rows, count records, reports
+* :mod:`fanlens.plans.snapshot_jobs` - versioned lists and published models
+* :mod:`fanlens.plans.graph_jobs`    - graph statistics, baseline sample, checks
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from fanlens.functions.bands import impute_gender_sql
-from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
-from fanlens.functions.sql import string_array
-from fanlens.operators import population, quality
-from fanlens.operators.compare import (MODEL_COLUMNS, cohort_moments, complete_moments,
-                                       moment_frame, share_rows, significance, vocab_lookup)
-from fanlens.operators.counting import long_counts, to_long, wide_counts
-from fanlens.operators.enrich import active_days, valid_profiles
-from fanlens.operators.features import (EXPLORATORY, PRODUCTION, feature_sql,
-                                        standardize_features)
-from fanlens.operators.sampling import (DEFAULT_BASELINE_SIZE, baseline_candidates,
-                                        keep_min_audience, sample_baseline, sample_edges)
-from fanlens.operators.shares import observed_shares, production_shares, share_vectors
-from fanlens.plans import reference_sql as ref
-from fanlens.plans.audience import (ALL_FIELDS, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
-                                    Audience, RunParams)
-from fanlens.session import run_folder
-from fanlens.sources import sinks
-from fanlens.sources.snapshots import (latest_snapshot, list_snapshots, nth_latest_snapshot,
-                                       read_dataset, scan_snapshot)
-from fanlens.sources.tables import Tables
-from fanlens.sources.text import (parse_fan_rows, read_count_records_wide, rejected_fan_rows,
-                                  share_reports_to_table, ttest_reports_to_table,
-                                  validate_count_records)
-from fanlens.sources.vocabulary import (FEATURE_NAMES_ZH, READ_VOCABULARY_SQL, Vocabulary,
-                                        read_vocabulary)
-
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return os.path.join(out_dir, name) if out_dir else run_folder(spark, name)
-
-
-def _model_columns(model: DataFrame, *leading: str) -> DataFrame:
-    return model.orderBy(*leading, "ord").select(*leading, *MODEL_COLUMNS)
-
-
-# --- snapshots of the cohort lists -----------------------------------------
-
-def scan_list_snapshot(spark: SparkSession, base_dir: str, field: str = "car",
-                       dt: str = "20250929") -> DataFrame:
-    """Members of one dated list of one field."""
-    return scan_snapshot(Tables(spark, base_dir).cohort_members, dt, field)
-
-
-def list_list_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The list dates available for each field."""
-    return list_snapshots(Tables(spark, base_dir).cohort_members)
-
-
-def latest_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Members of each field's newest list."""
-    return latest_snapshot(Tables(spark, base_dir).cohort_members)
-
-
-def export_nth_list(spark: SparkSession, base_dir: str, field: str = "car", n: int = 0,
-                    out_dir: str | None = None) -> DataFrame:
-    """The n-th newest list of a field, exported as tab-separated text."""
-    rows = nth_latest_snapshot(Tables(spark, base_dir).cohort_members, field, n)
-    path = _out(spark, f"list-{n}", out_dir)
-    sinks.write_tsv(rows.select("uid", "field", "dt"), path)
-    text = spark.read.text(path)
-    parts = F.split(F.col("value"), "\t", -1)
-    return text.select(parts.getItem(0).cast("bigint").alias("uid"),
-                       parts.getItem(1).alias("field"), parts.getItem(2).alias("dt"))
-
-
-def export_dataset(spark: SparkSession, base_dir: str, kind: str, field: str, n: int,
-                   path: str) -> DataFrame:
-    """Export every column of the n-th newest version of a field in a registered kind as
-    tab-separated text, and return the exported rows."""
-    rows = read_dataset(spark, base_dir, kind, field, n)
-    sinks.write_tsv(rows, path)
-    return rows
-
-
-def read_registered_dataset(spark: SparkSession, base_dir: str, kind: str = "USER",
-                            field: str = "car", n: int = 0) -> DataFrame:
-    """The n-th newest version of a field in a registered dataset kind."""
-    return read_dataset(spark, base_dir, kind, field, n)
-
-
-# --- text formats ------------------------------------------------------------
-
-def vocabulary_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The vocabulary as one ordered, labelled row per feature value."""
-    return read_vocabulary(Tables(spark, base_dir).vocab_lines)
-
-
-def fan_rows_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Exported fan rows as typed columns; malformed lines are quarantined."""
-    lines = Tables(spark, base_dir).fan_row_lines
-    sinks.write_tsv(rejected_fan_rows(lines), _out(spark, "rejected-fan-rows", out_dir))
-    return parse_fan_rows(lines)
-
-
-def count_records_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prebuilt count records as dense counts per account and feature value."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    return long_counts(read_count_records_wide(t.count_record_lines, vocab), vocab)
-
-
-def count_record_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Defects of each prebuilt count record against the vocabulary."""
-    t = Tables(spark, base_dir)
-    return validate_count_records(t.count_record_lines, Vocabulary.from_lines(t.vocab_lines))
-
-
-# --- features and counts of exported fan rows -----------------------------
-
-def production_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 13 banded production features of each exported fan row."""
-    rows = parse_fan_rows(Tables(spark, base_dir).fan_row_lines)
-    return standardize_features(rows, PRODUCTION)
-
-
-def imputed_gender(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exported fan rows with the unknown gender replaced by a repeatable coin flip."""
-    rows = parse_fan_rows(Tables(spark, base_dir).fan_row_lines, keep_id_text=True)
-    u = uniform_draw_sql(GENDER_SALT, "uid_text", "fan_text")
-    return rows.selectExpr("uid", "fan_uid", "gender AS gender_raw",
-                           impute_gender_sql("gender", u) + " AS gender")
-
-
-def exported_feature_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dense counts per account and value over all exported fan rows."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    rows = parse_fan_rows(t.fan_row_lines).where(F.col("uid").isNotNull())
-    feats = standardize_features(rows, PRODUCTION)
-    return long_counts(wide_counts(feats, vocab, ["uid"]), vocab)
-
-
-def count_job(spark: SparkSession, base_dir: str, fraction: float = 0.1, min_fans: int = 100,
-              out_dir: str | None = None) -> DataFrame:
-    """The count job: sample exported fan rows, keep large audiences, count per value.
-
-    Writes one count record per surviving account and returns the dense
-    counts read back from those records.
-    """
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    lines = t.fan_row_lines
-    sinks.write_tsv(rejected_fan_rows(lines), _out(spark, "rejected-fan-rows", out_dir))
-    rows = parse_fan_rows(lines, keep_id_text=True)
-    rows = sample_edges(rows, fraction, account="uid_text", fan="fan_text")
-    rows = rows.where(F.col("uid").isNotNull())
-    wide = keep_min_audience(wide_counts(standardize_features(rows, PRODUCTION), vocab, ["uid"]),
-                             min_fans)
-    path = _out(spark, "count-records", out_dir)
-    sinks.write_count_records(wide, vocab, path)
-    written = spark.read.text(path).withColumnRenamed("value", "line")
-    return long_counts(read_count_records_wide(written, vocab), vocab)
-
-
-# --- shares of prebuilt count records ---------------------------------------
-
-def record_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per account and value of the count records, the production share."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    shares = production_shares(read_count_records_wide(t.count_record_lines, vocab), vocab)
-    return to_long(shares, vocab, ["uid"], "s", "share")
-
-
-def record_share_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One fixed-order vector of shares per account of the count records."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    shares = production_shares(read_count_records_wide(t.count_record_lines, vocab), vocab)
-    return share_vectors(shares, vocab)
-
-
-def record_cohort_moments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count, mean and variances of shares per value over the count-record accounts."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    shares = production_shares(read_count_records_wide(t.count_record_lines, vocab), vocab)
-    m = complete_moments(cohort_moments(shares, vocab), moment_frame(spark, vocab))
-    return m.orderBy("ord").select(vocab_lookup(vocab, "feat").alias("feat"),
-                                   vocab_lookup(vocab, "val").alias("val"),
-                                   "n", "mean", "var_pop", "var_samp")
-
-
-# --- enrichment and the field models ---------------------------------------
-
-def cohort_edges(spark: SparkSession, base_dir: str, field: str = "car",
-                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Edges at the as-of date whose account is on the field's newest list."""
-    a = Audience(spark, base_dir, RunParams(as_of=as_of))
-    return a.cohort_edges(a.newest_lists([field])).select("uid", "fan_uid")
-
-
-def valid_fan_profiles(spark: SparkSession, base_dir: str,
-                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Profiles of the as-of snapshot that count as valid users."""
-    return valid_profiles(Tables(spark, base_dir).user_profile, as_of)
-
-
-def user_active_days(spark: SparkSession, base_dir: str, start: str = "20250901",
-                     end: str = DEFAULT_AS_OF) -> DataFrame:
-    """Per user, days in the window with a repost and with an original post."""
-    return active_days(Tables(spark, base_dir).daily_posts, start, end)
-
-
-def sampled_edges(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                  fraction: float = 0.1) -> DataFrame:
-    """Repeatable Bernoulli sample of one snapshot's edges."""
-    e = Tables(spark, base_dir).follow_edges
-    e = e.where((F.col("dt") == as_of) & F.col("fan_uid").isNotNull())
-    return sample_edges(e, fraction)
-
-
-def enrich_field_fans(spark: SparkSession, base_dir: str, field: str = "car",
-                      params: RunParams | None = None, out_dir: str | None = None) -> DataFrame:
-    """One field's fan rows, written as ``\\x01`` text and read back."""
-    a = Audience(spark, base_dir, params or RunParams())
-    rows = a.fan_rows(a.newest_lists([field])).drop(COHORT)
-    path = _out(spark, f"fan-rows-{field}", out_dir)
-    sinks.write_fan_rows(rows, path)
-    return parse_fan_rows(spark.read.text(path), line_col="value")
-
-
-def field_cohort_model(spark: SparkSession, base_dir: str, field: str = "car",
-                       baseline_field: str = BASELINE_FIELD,
-                       params: RunParams | None = None) -> DataFrame:
-    """The comparison table of a field's influencers against the baseline accounts."""
-    a = Audience(spark, base_dir, params or RunParams())
-    return _model_columns(a.field_models([field], baseline_field).drop(COHORT))
-
-
-def field_significance(spark: SparkSession, base_dir: str, field: str = "car",
-                       alpha: float = 0.05, params: RunParams | None = None) -> DataFrame:
-    """Labelled significance table of a field against the baseline."""
-    a = Audience(spark, base_dir, params or RunParams())
-    model = a.field_models([field]).drop(COHORT)
-    return significance(model, a.vocab, alpha).orderBy("ord")
-
-
-def every_field_model(spark: SparkSession, base_dir: str, fields=ALL_FIELDS,
-                      publish_dt: str | None = None, params: RunParams | None = None,
-                      out_dir: str | None = None, table: str | None = None) -> DataFrame:
-    """Every field against one shared baseline; one partition per field is published.
-
-    The baseline is built once; the models are computed in one plan and
-    written in one job, then read back from the published table.
-    """
-    p = params or RunParams()
-    dt = publish_dt or p.as_of
-    a = Audience(spark, base_dir, p)
-    model = a.field_models(list(fields)).withColumnRenamed(COHORT, "field")
-    table = table or _out(spark, "published-models", out_dir)
-    sinks.publish_models(model, table, dt)
-    published = sinks.read_published(spark, table)
-    return (published.where((F.col("dt") == dt) & F.col("field").isin(*fields))
-            .select("field", *MODEL_COLUMNS))
-
-
-def field_model_with_publish(spark: SparkSession, base_dir: str, field: str = "car",
-                             publish_dt: str = "20251001", params: RunParams | None = None,
-                             out_dir: str | None = None, table: str | None = None) -> DataFrame:
-    """The one-field run against the prebuilt baseline count records.
-
-    Writes the field's fan rows as text and its count records, writes the
-    model as headerless CSV in vocabulary order, publishes it as partition
-    ``(field, publish_dt)`` of the result table and returns that partition
-    read back.  The baseline accounts are neither sampled nor size-filtered.
-    """
-    a = Audience(spark, base_dir, params or RunParams())
-    rows = a.fan_rows(a.newest_lists([field]))
-    fan_path = _out(spark, f"fan-rows-{field}", out_dir)
-    sinks.write_fan_rows(rows.drop(COHORT), fan_path)
-    # The rest of the run reads the fan rows back from the written text.
-    written = parse_fan_rows(spark.read.text(fan_path), line_col="value")
-    target = a.counts(written.withColumn(COHORT, F.lit(field)))
-    rec_path = _out(spark, f"count-records-{field}", out_dir)
-    sinks.write_count_records(target, a.vocab, rec_path)
-    target = read_count_records_wide(spark.read.text(rec_path), a.vocab, line_col="value")
-    baseline = read_count_records_wide(a.tables.count_record_lines, a.vocab)
-    counts = target.withColumn(COHORT, F.lit("target")).unionByName(
-        baseline.withColumn(COHORT, F.lit("baseline")))
-    shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
-    model = a.compare(shares, ["target"], "baseline").drop(COHORT)
-    sinks.write_model_csv(model, _out(spark, f"model-csv-{field}", out_dir))
-    table = table or _out(spark, "published-models", out_dir)
-    sinks.publish_model(model, table, field, publish_dt)
-    published = sinks.read_published(spark, table)
-    return published.where((F.col("field") == field) & (F.col("dt") == publish_dt))
-
-
-def baseline_records(spark: SparkSession, base_dir: str, baseline_field: str = BASELINE_FIELD,
-                     params: RunParams | None = None, out_dir: str | None = None) -> DataFrame:
-    """Count records of the baseline field's accounts, written for later field runs."""
-    a = Audience(spark, base_dir, params or RunParams())
-    counts = a.cohort_counts(a.newest_lists([baseline_field])).drop(COHORT)
-    path = _out(spark, "baseline-count-records", out_dir)
-    sinks.write_count_records(counts, a.vocab, path)
-    wide = read_count_records_wide(spark.read.text(path), a.vocab, line_col="value")
-    return long_counts(wide, a.vocab)
-
-
-def exploratory_comparison(spark: SparkSession, base_dir: str, field: str = "car",
-                           baseline_field: str = BASELINE_FIELD,
-                           params: RunParams | None = None) -> DataFrame:
-    """t and p per value of the baseline against a field, under the exploratory rules."""
-    a = Audience(spark, base_dir, params or RunParams())
-    model = a.exploratory_model(field, baseline_field)
-    labels = [f"{v.feat_idx}-{v.val}:{v.val_label}" for v in a.vocab.values]
-    idx = [str(v.feat_idx) for v in a.vocab.values]
-    return model.orderBy("ord").select(
-        F.col("ord").cast("int").alias("ord"),
-        F.expr(f"cast(element_at({string_array(idx)}, ord + 1) AS int)").alias("feat_idx"),
-        "val",
-        F.expr(f"element_at({string_array(labels)}, ord + 1)").alias("label"),
-        "t_val", "p_val")
-
-
-def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     per_account: bool = False, report_path: str | None = None) -> DataFrame:
-    """Labelled audience make-up of every exported account, with report text per account."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    a_rows = parse_fan_rows(t.fan_row_lines, keep_id_text=True).where(F.col("uid").isNotNull())
-    feats = standardize_features(a_rows, EXPLORATORY, keys=("uid", "uid_text", "fan_text"),
-                draw_keys=("uid_text", "fan_text"))
-    shares = observed_shares(wide_counts(feats, vocab, ["uid"], observed=True), vocab)
-    labels = [f"{FEATURE_NAMES_ZH[v.feat_idx]}-{v.val_label}" for v in vocab.values]
-    profiles = share_rows(shares, vocab, ["uid"]).select(
-        "uid", F.col("ord").cast("int").alias("ord"),
-        vocab_lookup(vocab, "feat").alias("feat"), vocab_lookup(vocab, "val").alias("val"),
-        F.expr(f"element_at({string_array(labels)}, ord + 1)").alias("label"), "share")
-    path = report_path or _out(spark, "account-reports", out_dir)
-    sinks.write_account_reports(profiles, path, per_account)
-    return profiles
-
-
-def list_backfill(spark: SparkSession, base_dir: str, field: str = "car",
-                  baseline_field: str = BASELINE_FIELD, params: RunParams | None = None,
-                  out_dir: str | None = None, table: str | None = None) -> DataFrame:
-    """The field's model rebuilt for each of its list dates; one partition per date.
-
-    Every list version and the baseline go through one enrichment join and
-    one count aggregation, keyed by list date.
-    """
-    a = Audience(spark, base_dir, params or RunParams())
-    dates = [r.dt for r in a.tables.cohort_members.where(F.col("field") == field)
-             .select("dt").distinct().collect()]
-    # List dates are yyyyMMdd text, so they never collide with this cohort name.
-    base_name = "baseline"
-    members = a.all_lists(field).unionByName(
-        a.newest_lists([baseline_field]).withColumn(COHORT, F.lit(base_name)))
-    counts = a.cohort_counts(members)
-    shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
-    model = a.compare(shares, sorted(dates), base_name).withColumnRenamed(COHORT, "list_dt")
-    table = table or _out(spark, f"backfill-{field}", out_dir)
-    sinks.publish_partitions(model.withColumn("field", F.lit(field))
-                             .withColumnRenamed("list_dt", "dt"), table)
-    published = sinks.read_published(spark, table).where(
-        (F.col("field") == field) & F.col("dt").isin(*dates))
-    return published.select(F.col("dt").alias("list_dt"), *MODEL_COLUMNS)
-
-
-def list_drift(spark: SparkSession, base_dir: str, field: str = "car",
-               baseline_field: str = BASELINE_FIELD, params: RunParams | None = None,
-               out_dir: str | None = None) -> DataFrame:
-    """Per feature value, the change of the field's mean share from one list date to the next.
-
-    Built on :func:`list_backfill`: for each list date after the first,
-    ``change = mean_wh - prev_mean_wh`` (NULL when either is NULL), with the
-    t statistics of both dates against the baseline, to show which audience
-    traits move as the influencer list is revised.
-    """
-    back = list_backfill(spark, base_dir, field, baseline_field, params, out_dir)
-    w = Window.partitionBy("feat", "val").orderBy("list_dt")
-    prev = back.select(
-        "list_dt", "feat", "val", "mean_wh", "t_val",
-        F.lag("list_dt").over(w).alias("prev_list_dt"),
-        F.lag("mean_wh").over(w).alias("prev_mean_wh"),
-        F.lag("t_val").over(w).alias("prev_t_val"))
-    return (prev.where(F.col("prev_list_dt").isNotNull())
-            .select("list_dt", "prev_list_dt", "feat", "val", "mean_wh", "prev_mean_wh",
-                    (F.col("mean_wh") - F.col("prev_mean_wh")).alias("change"),
-                    "t_val", "prev_t_val"))
-
-
-def top_significant_features(spark: SparkSession, base_dir: str, k: int = 10,
-                             alpha: float = 0.05, fields=ALL_FIELDS,
-                             params: RunParams | None = None) -> DataFrame:
-    """Per field, the values with the largest |t| among those significant at ``alpha``."""
-    a = Audience(spark, base_dir, params or RunParams())
-    model = a.field_models(list(fields)).withColumnRenamed(COHORT, "field")
-    sig = model.where(F.col("p_val").isNotNull() & (F.col("p_val") <= alpha))
-    w = Window.partitionBy("field").orderBy(F.abs(F.col("t_val")).desc(), F.col("ord").asc())
-    ranked = sig.withColumn("rank", F.row_number().over(w).cast("int"))
-    return (ranked.where(F.col("rank") <= k)
-            .select("field", "rank", "feat", "val", "t_val", "p_val", "diff")
-            .orderBy("field", "rank"))
-
-
-def cohort_audience_summary(spark: SparkSession, base_dir: str,
-                            params: RunParams | None = None) -> DataFrame:
-    """Per field's newest list: members, members with fans, fan rows, surviving accounts."""
-    p = params or RunParams()
-    a = Audience(spark, base_dir, p)
-    lists = latest_snapshot(a.tables.cohort_members)
-    members = lists.select(F.col("field").alias(COHORT), "uid").distinct()
-    per_list = lists.groupBy("field").agg(F.max("dt").alias("list_dt"),
-                                          F.count_distinct("uid").alias("members"))
-    accounts = (a.tables.follow_edges.where(F.col("dt") == p.as_of)
-                .select("uid").distinct())
-    with_fans = (members.join(accounts, "uid", "left_semi").groupBy(COHORT)
-                 .agg(F.count(F.lit(1)).alias("members_with_fans")))
-    rows = a.fan_rows(members)
-    fan_rows = rows.groupBy(COHORT).agg(F.count(F.lit(1)).alias("fan_rows"))
-    kept = a.counts(rows).groupBy(COHORT).agg(F.count(F.lit(1)).alias("kept_accounts"))
-    out = (per_list.withColumnRenamed("field", COHORT)
-           .join(with_fans, COHORT, "left").join(fan_rows, COHORT, "left")
-           .join(kept, COHORT, "left"))
-    return out.select(
-        F.col(COHORT).alias("field"), "list_dt",
-        F.col("members").cast("bigint").alias("members"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("members_with_fans", "fan_rows", "kept_accounts")]).orderBy("field")
-
-
-# --- graph statistics ---------------------------------------------------------
-
-def audience_size_report(spark: SparkSession, base_dir: str,
-                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Edge rows per account in one snapshot."""
-    return population.audience_sizes(Tables(spark, base_dir).follow_edges, as_of)
-
-
-def accounts_with_fans(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Number of accounts with at least one follower row in one snapshot."""
-    return population.distinct_accounts(Tables(spark, base_dir).follow_edges, as_of)
-
-
-def approx_accounts_with_fans(spark: SparkSession, base_dir: str,
-                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Sketch estimate of the accounts with at least one follower row."""
-    return population.approx_distinct_accounts(Tables(spark, base_dir).follow_edges, as_of)
-
-
-def approx_fans_per_account(spark: SparkSession, base_dir: str,
-                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Sketch estimate of distinct followers per account."""
-    return population.approx_distinct_fans(Tables(spark, base_dir).follow_edges, as_of)
-
-
-def largest_audiences(spark: SparkSession, base_dir: str, k: int = 100,
-                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The ``k`` accounts with the most follower rows, ranked."""
-    sizes = population.audience_sizes(Tables(spark, base_dir).follow_edges, as_of)
-    return population.largest_audiences(sizes, k)
-
-
-def follower_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users per follower-count bin of 500, with one overflow bin."""
-    return population.follower_histogram(spark, Tables(spark, base_dir).user_totals)
-
-
-def follower_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate percentiles of users' follower counts."""
-    return population.approx_follower_quantiles(Tables(spark, base_dir).user_totals)
-
-
-def draw_baseline_accounts(spark: SparkSession, base_dir: str, n: int = DEFAULT_BASELINE_SIZE,
-                           out_dir: str | None = None) -> DataFrame:
-    """A repeatable uniform sample of ``n`` accounts with many followers, written as an id list."""
-    ids = sample_baseline(baseline_candidates(Tables(spark, base_dir).user_totals), n)
-    path = _out(spark, "baseline-ids", out_dir)
-    sinks.write_id_list(ids, path)
-    return spark.read.text(path).select(F.col("value").cast("bigint").alias("uid"))
-
-
-def attribute_repeat_check(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                           zodiac_dt: str = "20160113") -> DataFrame:
-    """Users with several rows in an attribute snapshot that enrichment joins."""
-    t = Tables(spark, base_dir)
-    return quality.dimension_repeat_check(t.user_profile, t.activity_level, t.birth_decade,
-                                          t.relation_counts, t.zodiac, as_of, zodiac_dt)
-
-
-# --- reports --------------------------------------------------------------------
-
-def write_field_ttest_report(spark: SparkSession, base_dir: str, path: str, field: str = "car",
-                             baseline_field: str = BASELINE_FIELD,
-                             params: RunParams | None = None) -> None:
-    """Write the t-test report text of a field against the baseline to ``path``."""
-    a = Audience(spark, base_dir, params or RunParams())
-    model = a.field_models([field], baseline_field).drop(COHORT)
-    report = model.select("ord", vocab_lookup(a.vocab, "feat_idx").alias("feat_idx"), "val",
-                          vocab_lookup(a.vocab, "val_label").alias("val_label"),
-                          "t_val", "p_val")
-    sinks.write_ttest_report(report, path)
-
-
-def ttest_report_table(spark: SparkSession, report_path: str,
-                       csv_out: str | None = None) -> DataFrame:
-    """t-test report text back to rows, also written as headerless CSV feat_idx,code,label,t,p."""
-    table = ttest_reports_to_table(spark.read.text(report_path))
-    path = csv_out or run_folder(spark, "ttest-report-csv")
-    sinks.write_lines(table.select(sinks.delimited_line(
-        ["feat_idx", "val", "label", "t_val", "p_val"], ",", "nan").alias("value")), path)
-    return table
-
-
-def share_report_table(spark: SparkSession, report_path: str,
-                       csv_out: str | None = None) -> DataFrame:
-    """Per-account share report text back to rows, also written as CSV label,share per account."""
-    lines = spark.read.text(report_path).select("value", F.col("_metadata.file_path")
-                                                .alias("file_path"))
-    table = share_reports_to_table(lines)
-    path = csv_out or run_folder(spark, "share-report-csv")
-    (table.select("uid", sinks.delimited_line(["label", "share"], ",").alias("value"))
-     .write.mode("overwrite").partitionBy("uid").text(path))
-    return table
-
-
-def published_model_version(spark: SparkSession, table: str, field: str = "car", n: int = 0,
-                            out_dir: str | None = None) -> DataFrame:
-    """Rows of the n-th newest published version of a field, also written as TSV."""
-    rows = nth_latest_snapshot(sinks.read_published(spark, table), field, n)
-    path = _out(spark, f"model-{field}-{n}", out_dir)
-    sinks.write_tsv(rows, path)
-    return rows
-
-
-# --- DuckDB reference statements of the jobs above, over the tables as views ---------
-
-
-_MODEL_COLS = ", ".join(MODEL_COLUMNS)
-_FEATURES_OF_LINES = (f"SELECT uid, fan_uid, uid_text, fan_text, {feature_sql(30)} "
-                      f"FROM ({ref.PARSED_FAN_ROWS_SQL})")
-
-FEATURE_COUNTS_SQL = (
-    "SELECT uid, feat, val, cnt FROM ("
-    + ref.dense_counts_sql(f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE uid IS NOT NULL", "uid")
-    + ")")
-
-_SAMPLED_LINES = (f"SELECT * FROM ({_FEATURES_OF_LINES}) WHERE "
-                  f"{ref.draw_sql('42', 'uid_text', 'fan_text')} < 0.1 AND uid IS NOT NULL")
-AUDIENCE_COUNTS_SQL = (
-    "SELECT uid, feat, val, cnt FROM ("
-    + ref.dense_counts_sql(_SAMPLED_LINES, "uid",
-                            f"SELECT uid FROM ({_SAMPLED_LINES}) GROUP BY uid HAVING count(*) > 100")
-    + ")")
-
-IMPUTE_GENDER_SQL = f"""
-SELECT uid, fan_uid, gender AS gender_raw,
-       CASE WHEN gender = '0' THEN
-            CASE WHEN {ref.draw_sql('42:gender', 'uid_text', 'fan_text')} < 0.5 THEN '1' ELSE '2' END
-            ELSE gender END AS gender
-FROM ({ref.PARSED_FAN_ROWS_SQL})"""
-
-_RECORD_COUNTS = f"""
-WITH rec AS (
-  SELECT TRY_CAST(split_part(line, '<>', 1) AS BIGINT) AS uid,
-         substr(line, strpos(line, '<>') + 2) AS rest
-  FROM count_record_lines WHERE strpos(line, '<>') > 0
-), kv AS (
-  SELECT uid, split_part(p, ':', 1) AS k, CAST(substr(p, strpos(p, ':') + 1) AS BIGINT) AS cnt
-  FROM (SELECT uid, unnest(string_split(rest, ',')) AS p FROM rec)
+from fanlens.plans.model_jobs import (
+    ACTIVE_DAYS_SQL,
+    ALL_FIELD_MODELS_SQL,
+    BASELINE_COUNT_RECORDS_SQL,
+    COHORT_AUDIENCE_SUMMARY_SQL,
+    COHORT_EDGES_SQL,
+    COHORT_MODEL_SQL,
+    ENRICH_FANS_SQL,
+    EXPLORATORY_COMPARE_SQL,
+    FIELD_DRIFT_SQL,
+    FIELD_MODEL_PUBLISH_SQL,
+    MODEL_BACKFILL_SQL,
+    PUBLISHED_MODEL_READBACK_SQL,
+    SAMPLE_EDGES_SQL,
+    SIGNIFICANCE_REPORT_SQL,
+    SIGNIFICANT_FEATURES_TOP_SQL,
+    VALID_FAN_PROFILES_SQL,
+    baseline_records,
+    cohort_audience_summary,
+    cohort_edges,
+    enrich_field_fans,
+    every_field_model,
+    exploratory_comparison,
+    field_cohort_model,
+    field_model_with_publish,
+    field_significance,
+    list_backfill,
+    list_drift,
+    sampled_edges,
+    top_significant_features,
+    user_active_days,
+    valid_fan_profiles,
+    write_field_ttest_report,
 )
-SELECT r.uid, v.ord, v.feat, v.val, coalesce(kv.cnt, 0) AS cnt
-FROM (SELECT DISTINCT uid FROM rec) r CROSS JOIN ({READ_VOCABULARY_SQL}) v
-LEFT JOIN kv ON kv.uid = r.uid AND kv.k = CAST(v.feat_idx AS VARCHAR) || '-' || v.val"""
-
-READ_COUNT_RECORDS_SQL = f"SELECT uid, feat, val, cnt FROM ({_RECORD_COUNTS})"
-
-_RECORD_SHARES = ref.shares_sql(_RECORD_COUNTS, "uid")
-FEATURE_SHARES_SQL = f"SELECT uid, feat, val, share FROM ({_RECORD_SHARES})"
-SHARE_VECTORS_SQL = f"SELECT uid, list(share ORDER BY ord) AS shares FROM ({_RECORD_SHARES}) GROUP BY uid"
-COHORT_MOMENTS_SQL = f"""
-SELECT v.feat, v.val, count(s.share) AS n, avg(s.share) AS mean, var_pop(s.share) AS var_pop,
-       var_samp(s.share) AS var_samp
-FROM ({READ_VOCABULARY_SQL}) v LEFT JOIN ({_RECORD_SHARES}) s ON s.ord = v.ord
-GROUP BY v.ord, v.feat, v.val"""
-
-_ENRICHED_CAR = ref.enriched_sql(ref.newest_members_sql(["car"]), "20250930", "20250901",
-                                  "20160113")
-ENRICH_FANS_SQL = f"SELECT * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})"
-
-COHORT_EDGES_SQL = f"""
-SELECT fe.uid, fe.fan_uid FROM follow_edges fe
-WHERE fe.dt = '20250930' AND fe.uid IN (SELECT uid FROM ({ref.newest_members_sql(['car'])}))"""
-
-VALID_FAN_PROFILES_SQL = """
-SELECT * FROM user_profile
-WHERE dt = '20250930' AND (user_status IS NULL OR user_status NOT IN ('7', '8'))"""
-
-ACTIVE_DAYS_SQL = """
-SELECT uid, count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) AS tran_days,
-       count(DISTINCT CASE WHEN orig_cnt > 0 THEN dt END) AS orig_days
-FROM daily_posts
-WHERE dt BETWEEN '20250901' AND '20250930' AND platform_code = '10000'
-  AND app_class_code = '10000'
-GROUP BY uid
-HAVING count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) > 0
-    OR count(DISTINCT CASE WHEN orig_cnt > 0 THEN dt END) > 0"""
-
-SAMPLE_EDGES_SQL = f"""
-SELECT uid, fan_uid, dt FROM follow_edges
-WHERE dt = '20250930' AND fan_uid IS NOT NULL AND {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1"""
-
-SCAN_SNAPSHOT_SQL = "SELECT uid, field, dt FROM cohort_members WHERE field = 'car' AND dt = '20250929'"
-LIST_SNAPSHOTS_SQL = "SELECT DISTINCT field, dt FROM cohort_members"
-LATEST_SNAPSHOT_SQL = """
-SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
-JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
-  ON cm.field = l.field AND cm.dt = l.dt"""
-EXPORT_NTH_SNAPSHOT_SQL = """
-SELECT uid, field, dt FROM cohort_members
-WHERE field = 'car' AND dt = (SELECT max(dt) FROM cohort_members WHERE field = 'car')"""
-
-AUDIENCE_SIZE_REPORT_SQL = ("SELECT uid, count(*) AS fan_rows FROM follow_edges "
-                            "WHERE dt = '20250930' GROUP BY uid")
-DISTINCT_ACCOUNTS_SQL = ("SELECT count(DISTINCT uid) AS accounts FROM follow_edges "
-                         "WHERE dt = '20250930'")
-LARGEST_AUDIENCES_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY fan_rows DESC, uid) AS INTEGER) AS rank, uid, fan_rows
-FROM ({AUDIENCE_SIZE_REPORT_SQL}) QUALIFY rank <= 100"""
-FOLLOWER_HISTOGRAM_SQL = """
-SELECT CAST(b.bin AS INTEGER) AS bin,
-       CASE WHEN b.bin < 10 THEN CAST(b.bin * 500 AS VARCHAR) || '~' || CAST((b.bin + 1) * 500 AS VARCHAR)
-            ELSE '>5000' END AS label,
-       CAST(count(u.fans_num) AS BIGINT) AS users
-FROM range(11) b(bin)
-LEFT JOIN user_totals u ON u.fans_num >= 0 AND least(u.fans_num // 500, 10) = b.bin
-GROUP BY b.bin"""
-
-DIMENSION_REPEAT_CHECK_SQL = """
-WITH snaps AS (
-  SELECT 'user_profile' AS table_name, uid, md5(CAST(t AS VARCHAR)) AS h FROM (
-    SELECT * FROM user_profile WHERE dt = '20250930') t
-  UNION ALL SELECT 'activity_level', uid, md5(CAST(t AS VARCHAR)) FROM (
-    SELECT * FROM activity_level WHERE dt = '20250930' AND stat_type = '2') t
-  UNION ALL SELECT 'birth_decade', uid, md5(CAST(t AS VARCHAR)) FROM birth_decade t
-  UNION ALL SELECT 'relation_counts', uid, md5(CAST(t AS VARCHAR)) FROM (
-    SELECT * FROM relation_counts WHERE dt = '20250930') t
-  UNION ALL SELECT 'zodiac', uid, md5(CAST(t AS VARCHAR)) FROM (
-    SELECT * FROM zodiac WHERE dt = '20160113') t
+from fanlens.plans.text_jobs import (
+    ACCOUNT_PROFILES_SQL,
+    AUDIENCE_COUNTS_SQL,
+    COHORT_MOMENTS_SQL,
+    FEATURE_COUNTS_SQL,
+    FEATURE_SHARES_SQL,
+    IMPUTE_GENDER_SQL,
+    READ_COUNT_RECORDS_SQL,
+    RECORD_SHARE_ROWS_SQL,
+    SHARE_VECTORS_SQL,
+    VALIDATE_COUNT_RECORDS_SQL,
+    account_profiles,
+    count_job,
+    count_record_check,
+    count_records_table,
+    exported_feature_counts,
+    fan_rows_table,
+    imputed_gender,
+    production_features,
+    record_cohort_moments,
+    record_share_vectors,
+    record_shares,
+    share_report_table,
+    ttest_report_table,
+    vocabulary_table,
 )
-SELECT table_name, uid, count(*) AS rows, count(DISTINCT h) AS distinct_rows
-FROM snaps GROUP BY table_name, uid HAVING count(*) > 1"""
-
-_CAR_MODEL = ref.field_model_sql("car", "common")
-COHORT_MODEL_SQL = f"SELECT {_MODEL_COLS} FROM ({_CAR_MODEL})"
-SIGNIFICANCE_REPORT_SQL = f"""
-SELECT CAST(m.ord AS INTEGER) AS ord, CAST(v.feat_idx AS VARCHAR) || '-' || v.val AS id,
-       v.feat_label || '-' || v.val_label AS label, m.t_val, m.p_val,
-       CASE WHEN m.p_val IS NOT NULL THEN m.p_val <= 0.05 END AS significant
-FROM ({_CAR_MODEL}) m JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
-ALL_FIELD_MODELS_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS field, {_MODEL_COLS} FROM ({ref.field_model_sql(f, 'common')})"
-    for f in ALL_FIELDS)
-SIGNIFICANT_FEATURES_TOP_SQL = " UNION ALL ".join(
-    f"""SELECT * FROM (SELECT '{f}' AS field,
-        CAST(row_number() OVER (ORDER BY abs(t_val) DESC, ord) AS INTEGER) AS rank,
-        feat, val, t_val, p_val, diff
-        FROM ({ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
-        WHERE rank <= 10""" for f in ALL_FIELDS)
-
-_EXPLORATORY_ROWS = ref.enriched_sql(ref.newest_members_sql(["car", "common"]), "20250930",
-                                      "20250901", "20160113")
-_EXPLORATORY_FEATS = (
-    "SELECT cohort, uid, " +
-    feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
-                     + ref.draw_sql("42:gender", "uid", "fan_uid")
-                     + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
-    + f" FROM ({_EXPLORATORY_ROWS})")
-EXPLORATORY_COMPARE_SQL = f"""
-SELECT CAST(m.ord AS INTEGER) AS ord, v.feat_idx, m.val,
-       CAST(v.feat_idx AS VARCHAR) || '-' || m.val || ':' || v.val_label AS label,
-       m.t_val, m.p_val
-FROM ({ref.model_sql(ref.observed_shares_sql(_EXPLORATORY_FEATS, "cohort, uid"),
-                      "car", "common", sign=-1)}) m
-JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
-
-_PROFILE_FEATS = (
-    "SELECT uid, " +
-    feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
-                     + ref.draw_sql("42:gender", "uid_text", "fan_text")
-                     + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
-    + f" FROM ({ref.PARSED_FAN_ROWS_SQL}) WHERE uid IS NOT NULL")
-_ZH = ", ".join(f"'{n}'" for n in FEATURE_NAMES_ZH)
-ACCOUNT_PROFILES_SQL = f"""
-SELECT s.uid, CAST(s.ord AS INTEGER) AS ord, s.feat, s.val,
-       [{_ZH}][v.feat_idx + 1] || '-' || v.val_label AS label, s.share
-FROM ({ref.observed_shares_sql(_PROFILE_FEATS, "uid")}) s JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = s.ord"""
-
-_ALL_LISTS = """
-SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
-JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
-  ON cm.field = l.field AND cm.dt = l.dt"""
-_SUMMARY_ROWS = ref.enriched_sql(f"SELECT DISTINCT field AS cohort, uid FROM ({_ALL_LISTS})",
-                                  "20250930", "20250901", "20160113")
-COHORT_AUDIENCE_SUMMARY_SQL = f"""
-WITH per_list AS (SELECT field, max(dt) AS list_dt, count(DISTINCT uid) AS members
-                  FROM ({_ALL_LISTS}) GROUP BY field),
-mwf AS (SELECT field, count(DISTINCT uid) AS n FROM ({_ALL_LISTS})
-        WHERE uid IN (SELECT uid FROM follow_edges WHERE dt = '20250930') GROUP BY field),
-fr AS (SELECT cohort, count(*) AS n FROM ({_SUMMARY_ROWS}) GROUP BY cohort),
-kept AS (SELECT cohort, count(*) AS n FROM (
-           SELECT cohort, uid FROM ({_SUMMARY_ROWS})
-           WHERE {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1
-           GROUP BY cohort, uid HAVING count(*) > 100) GROUP BY cohort)
-SELECT p.field, p.list_dt, CAST(p.members AS BIGINT) AS members,
-       CAST(coalesce(mwf.n, 0) AS BIGINT) AS members_with_fans,
-       CAST(coalesce(fr.n, 0) AS BIGINT) AS fan_rows, CAST(coalesce(kept.n, 0) AS BIGINT) AS kept_accounts
-FROM per_list p LEFT JOIN mwf ON mwf.field = p.field LEFT JOIN fr ON fr.cohort = p.field
-LEFT JOIN kept ON kept.cohort = p.field"""
-
-_BACKFILL_MEMBERS = f"""
-SELECT DISTINCT dt AS cohort, uid FROM cohort_members WHERE field = 'car'
-UNION SELECT 'baseline' AS cohort, uid FROM ({ref.newest_members_sql(['common'])})"""
-_BACKFILL_COUNTS = ref.sampled_counts_sql(
-    ref.enriched_sql(_BACKFILL_MEMBERS, "20250930", "20250901", "20160113"), 0.1, 100)
-MODEL_BACKFILL_SQL = f"""
-SELECT cohort AS list_dt, {_MODEL_COLS} FROM ({ref.model_sql(
-    ref.shares_sql(_BACKFILL_COUNTS, 'cohort, uid'), None, 'baseline',
-    cohorts=_BACKFILL_MEMBERS)})"""
-
-_BASELINE_ROWS = ref.enriched_sql(ref.newest_members_sql(["common"]), "20250930", "20250901",
-                                   "20160113")
-BASELINE_COUNT_RECORDS_SQL = (f"SELECT uid, feat, val, cnt FROM "
-                              f"({ref.sampled_counts_sql(_BASELINE_ROWS, 0.1, 100)})")
-
-_PUBLISH_TARGET = ref.sampled_counts_sql(
-    f"SELECT 'target' AS cohort, * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})", 0.1, 100)
-_PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
-                   f"UNION ALL SELECT 'baseline' AS cohort, uid, ord, share FROM ({_RECORD_SHARES})")
-
-
-def _published_model_sql(field_name: str, dt: str) -> str:
-    return f"""
-SELECT {_MODEL_COLS}, '{field_name}' AS field, '{dt}' AS dt
-FROM ({ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
-
-
-FIELD_MODEL_PUBLISH_SQL = _published_model_sql("car", "20251001")
-
-VALIDATE_COUNT_RECORDS_SQL = f"""
-WITH vk AS (SELECT list(CAST(feat_idx AS VARCHAR) || '-' || val) AS keys FROM ({READ_VOCABULARY_SQL})),
-r AS (
-  SELECT CASE WHEN strpos(line, '<>') > 0 THEN split_part(line, '<>', 1) END AS uid_text,
-         CASE WHEN strpos(line, '<>') > 0 THEN string_split(substr(line, strpos(line, '<>') + 2), ',')
-              ELSE [] END AS pairs
-  FROM count_record_lines
-), k AS (
-  SELECT uid_text, pairs, list_transform(pairs, lambda p: split_part(p, ':', 1)) AS keys FROM r
+from fanlens.plans.snapshot_jobs import (
+    EXPORT_NTH_SNAPSHOT_SQL,
+    LATEST_SNAPSHOT_SQL,
+    LIST_SNAPSHOTS_SQL,
+    READ_DATASET_SQL,
+    SCAN_SNAPSHOT_SQL,
+    export_dataset,
+    export_nth_list,
+    latest_lists,
+    list_list_snapshots,
+    published_model_version,
+    read_registered_dataset,
+    scan_list_snapshot,
+)
+from fanlens.plans.graph_jobs import (
+    AUDIENCE_SIZE_REPORT_SQL,
+    DIMENSION_REPEAT_CHECK_SQL,
+    DISTINCT_ACCOUNTS_SQL,
+    FOLLOWER_HISTOGRAM_SQL,
+    LARGEST_AUDIENCES_SQL,
+    accounts_with_fans,
+    approx_accounts_with_fans,
+    approx_fans_per_account,
+    attribute_repeat_check,
+    audience_size_report,
+    draw_baseline_accounts,
+    follower_count_histogram,
+    follower_count_quantiles,
+    largest_audiences,
 )
-SELECT TRY_CAST(uid_text AS BIGINT) AS uid, CAST(len(pairs) AS INTEGER) AS pairs,
-       CAST(len(list_filter(k.keys, lambda x: NOT list_contains(vk.keys, x))) AS INTEGER) AS unknown_keys,
-       CAST(len(list_filter(vk.keys, lambda x: NOT list_contains(k.keys, x))) AS INTEGER) AS missing_keys,
-       CAST(len(k.keys) - len(list_distinct(k.keys)) AS INTEGER) AS repeated_keys,
-       CAST(len(list_filter(pairs, lambda p: strpos(p, ':') = 0
-            OR NOT regexp_full_match(substr(p, strpos(p, ':') + 1), '[0-9]+'))) AS INTEGER) AS bad_counts
-FROM k, vk"""
-
-READ_DATASET_SQL = EXPORT_NTH_SNAPSHOT_SQL
-
-# The newest of the versions car 20251001, car 20251008 and design 20251001.
-PUBLISHED_MODEL_READBACK_SQL = _published_model_sql("car", "20251008")
 
-FIELD_DRIFT_SQL = f"""
-SELECT * FROM (
-  SELECT list_dt, lag(list_dt) OVER w AS prev_list_dt, feat, val, mean_wh,
-         lag(mean_wh) OVER w AS prev_mean_wh, mean_wh - lag(mean_wh) OVER w AS change,
-         t_val, lag(t_val) OVER w AS prev_t_val
-  FROM ({MODEL_BACKFILL_SQL})
-  WINDOW w AS (PARTITION BY feat, val ORDER BY list_dt))
-WHERE prev_list_dt IS NOT NULL"""
+__all__ = [
+    "ACTIVE_DAYS_SQL",
+    "ALL_FIELD_MODELS_SQL",
+    "BASELINE_COUNT_RECORDS_SQL",
+    "COHORT_AUDIENCE_SUMMARY_SQL",
+    "COHORT_EDGES_SQL",
+    "COHORT_MODEL_SQL",
+    "ENRICH_FANS_SQL",
+    "EXPLORATORY_COMPARE_SQL",
+    "FIELD_DRIFT_SQL",
+    "FIELD_MODEL_PUBLISH_SQL",
+    "MODEL_BACKFILL_SQL",
+    "PUBLISHED_MODEL_READBACK_SQL",
+    "SAMPLE_EDGES_SQL",
+    "SIGNIFICANCE_REPORT_SQL",
+    "SIGNIFICANT_FEATURES_TOP_SQL",
+    "VALID_FAN_PROFILES_SQL",
+    "baseline_records",
+    "cohort_audience_summary",
+    "cohort_edges",
+    "enrich_field_fans",
+    "every_field_model",
+    "exploratory_comparison",
+    "field_cohort_model",
+    "field_model_with_publish",
+    "field_significance",
+    "list_backfill",
+    "list_drift",
+    "sampled_edges",
+    "top_significant_features",
+    "user_active_days",
+    "valid_fan_profiles",
+    "write_field_ttest_report",
+    "ACCOUNT_PROFILES_SQL",
+    "AUDIENCE_COUNTS_SQL",
+    "COHORT_MOMENTS_SQL",
+    "FEATURE_COUNTS_SQL",
+    "FEATURE_SHARES_SQL",
+    "IMPUTE_GENDER_SQL",
+    "READ_COUNT_RECORDS_SQL",
+    "RECORD_SHARE_ROWS_SQL",
+    "SHARE_VECTORS_SQL",
+    "VALIDATE_COUNT_RECORDS_SQL",
+    "account_profiles",
+    "count_job",
+    "count_record_check",
+    "count_records_table",
+    "exported_feature_counts",
+    "fan_rows_table",
+    "imputed_gender",
+    "production_features",
+    "record_cohort_moments",
+    "record_share_vectors",
+    "record_shares",
+    "share_report_table",
+    "ttest_report_table",
+    "vocabulary_table",
+    "EXPORT_NTH_SNAPSHOT_SQL",
+    "LATEST_SNAPSHOT_SQL",
+    "LIST_SNAPSHOTS_SQL",
+    "READ_DATASET_SQL",
+    "SCAN_SNAPSHOT_SQL",
+    "export_dataset",
+    "export_nth_list",
+    "latest_lists",
+    "list_list_snapshots",
+    "published_model_version",
+    "read_registered_dataset",
+    "scan_list_snapshot",
+    "AUDIENCE_SIZE_REPORT_SQL",
+    "DIMENSION_REPEAT_CHECK_SQL",
+    "DISTINCT_ACCOUNTS_SQL",
+    "FOLLOWER_HISTOGRAM_SQL",
+    "LARGEST_AUDIENCES_SQL",
+    "accounts_with_fans",
+    "approx_accounts_with_fans",
+    "approx_fans_per_account",
+    "attribute_repeat_check",
+    "audience_size_report",
+    "draw_baseline_accounts",
+    "follower_count_histogram",
+    "follower_count_quantiles",
+    "largest_audiences",
+]
