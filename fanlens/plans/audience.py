@@ -28,7 +28,7 @@ from fanlens.sources.snapshots import latest_snapshot
 from fanlens.sources.tables import Tables
 from fanlens.sources.vocabulary import Vocabulary
 
-# Newest graph and attribute snapshot of the reference data.
+# Default as-of date of the jobs: the newest graph and attribute snapshot they are run on.
 DEFAULT_AS_OF = "20250930"
 # Field of the baseline cohort of ordinary accounts.
 BASELINE_FIELD = "common"
