@@ -17,6 +17,7 @@ from fanlens.plans.audience import (ALL_FIELDS, Audience, BASELINE_FIELD, COHORT
                                     RunParams)
 from fanlens.plans.outputs import model_in_order, output_path
 from fanlens.plans.text_jobs import RECORD_SHARE_ROWS_SQL
+from fanlens.session import checkpoint_root
 from fanlens.sources import sinks
 from fanlens.sources.snapshots import latest_snapshot
 from fanlens.sources.tables import Tables
@@ -120,7 +121,9 @@ def field_model_with_publish(spark: SparkSession, base_dir: str, field: str = "c
     counts = target.withColumn(COHORT, F.lit("target")).unionByName(
         baseline.withColumn(COHORT, F.lit("baseline")))
     shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
-    model = a.compare(shares, ["target"], "baseline").drop(COHORT)
+    # The model is 110 rows; materialise it once for both of its outputs.
+    checkpoint_root(spark)
+    model = a.compare(shares, ["target"], "baseline").drop(COHORT).checkpoint(eager=True)
     sinks.write_model_csv(model, output_path(spark, f"model-csv-{field}", out_dir))
     table = table or output_path(spark, "published-models", out_dir)
     sinks.publish_model(model, table, field, publish_dt)

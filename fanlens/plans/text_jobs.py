@@ -16,7 +16,7 @@ from fanlens.operators.sampling import keep_min_audience, sample_edges
 from fanlens.operators.shares import observed_shares, production_shares, share_vectors
 from fanlens.plans import reference_sql as ref
 from fanlens.plans.outputs import output_path
-from fanlens.session import run_folder
+from fanlens.session import checkpoint_root, run_folder
 from fanlens.sources import sinks
 from fanlens.sources.tables import Tables
 from fanlens.sources.text import (parse_fan_rows, read_count_records_wide, rejected_fan_rows,
@@ -137,6 +137,9 @@ def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
         "uid", F.col("ord").cast("int").alias("ord"),
         vocab_lookup(vocab, "feat").alias("feat"), vocab_lookup(vocab, "val").alias("val"),
         F.expr(f"element_at({string_array(labels)}, ord + 1)").alias("label"), "share")
+    # Written once to the checkpoint folder, then both the reports and the result read it.
+    checkpoint_root(spark)
+    profiles = profiles.checkpoint(eager=True)
     path = report_path or output_path(spark, "account-reports", out_dir)
     sinks.write_account_reports(profiles, path, per_account)
     return profiles
