@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # English feature names by feature index 0-12.
@@ -47,9 +47,6 @@ DEFAULT_CODES = [
 # shape plans, and refused beyond this many values.
 MAX_VALUES = 10_000
 
-VOCABULARY_SCHEMA = ("ord int, feat_idx int, feat string, val string, "
-                     "feat_label string, val_label string")
-
 
 def read_vocabulary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Expand vocabulary lines into one ordered, labelled row per feature value.
@@ -130,16 +127,6 @@ class Vocabulary:
                 o += 1
         return cls(values)
 
-    def frame(self, spark: SparkSession) -> DataFrame:
-        """The vocabulary as a small DataFrame."""
-        return spark.createDataFrame(
-            [(v.ord, v.feat_idx, v.feat, v.val, v.feat_label, v.val_label) for v in self.values],
-            VOCABULARY_SCHEMA)
-
-    def keys_array(self) -> Column:
-        """Array literal of all ``<feat_idx>-<val>`` keys in vocabulary order."""
-        return F.array(*[F.lit(v.key) for v in self.values])
-
 
 # DuckDB statement of :func:`read_vocabulary` over a ``vocab_lines`` view.
 READ_VOCABULARY_SQL = """
