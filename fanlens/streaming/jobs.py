@@ -109,18 +109,49 @@ def active_day_stream(posts: DataFrame, start: str, end: str,
         F.max(F.coalesce(F.col("orig_cnt") > 0, F.lit(False)).cast("int")).alias("orig"))
 
 
+_DAY_SCHEMA = "uid bigint, dt string, tran int, orig int"
+_USER_SCHEMA = "uid bigint, tran_days bigint, orig_days bigint"
+
+
+def active_day_writer(days_table: str, users_table: str):
+    """``foreachBatch`` function keeping a per-day table and a per-user table.
+
+    Each batch's changed (user, day) rows go to ``days_table``; the users they
+    touch get their day counts recomputed from that table and written to
+    ``users_table``.  Both writes are keyed by the batch id, so a replayed
+    batch rewrites its own output.
+    """
+    write_days = batch_writer(days_table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_days(batch, batch_id)
+        spark = batch.sparkSession
+        touched = batch.select("uid").distinct()
+        days = read_latest(spark, days_table, ["uid", "dt"], _DAY_SCHEMA)
+        per_user = (days.join(touched, "uid", "left_semi").groupBy("uid")
+                    .agg(F.sum("tran").cast("bigint").alias("tran_days"),
+                         F.sum("orig").cast("bigint").alias("orig_days")))
+        per_user.write.mode("overwrite").parquet(f"{users_table}/batch={batch_id}")
+    return write
+
+
 def start_active_days(posts: DataFrame, table: str, checkpoint: str, start: str, end: str,
                       available_now: bool = True) -> StreamingQuery:
-    return _start(active_day_stream(posts, start, end), table, checkpoint, "active_days",
-                  available_now)
+    """Start the active-day stream; ``table`` gets ``days`` and ``users`` upsert tables."""
+    use_rocksdb_state(posts.sparkSession)
+    writer = (active_day_stream(posts, start, end).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(active_day_writer(f"{table}/days", f"{table}/users"))
+              .queryName("active_days"))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def read_active_days(spark: SparkSession, table: str) -> DataFrame:
-    """``uid, tran_days, orig_days`` from the per-day upsert table."""
-    days = read_latest(spark, table, ["uid", "dt"], "uid bigint, dt string, tran int, orig int")
-    per_user = days.groupBy("uid").agg(F.sum("tran").cast("bigint").alias("tran_days"),
-                                       F.sum("orig").cast("bigint").alias("orig_days"))
-    return per_user.where((F.col("tran_days") > 0) | (F.col("orig_days") > 0))
+    """``uid, tran_days, orig_days`` from the per-user upsert table."""
+    users = read_latest(spark, f"{table}/users", ["uid"], _USER_SCHEMA)
+    return users.where((F.col("tran_days") > 0) | (F.col("orig_days") > 0))
 
 
 # --- feature counts -------------------------------------------------------------
