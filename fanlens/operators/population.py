@@ -33,25 +33,30 @@ def distinct_accounts(edges: DataFrame, as_of: str) -> DataFrame:
     return snapshot_edges(edges, as_of).agg(F.count_distinct("uid").alias("accounts"))
 
 
-def approx_distinct_accounts(edges: DataFrame, as_of: str, rsd: float = 0.01) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the accounts at ``as_of``.
+def approx_distinct_accounts(edges: DataFrame, as_of: str, lg_k: int = 16) -> DataFrame:
+    """One row: HyperLogLog (DataSketches) estimate of the accounts at ``as_of``.
 
-    ``rsd`` 0.01 puts the 3% error bound at three standard errors; below some
-    40,000 accounts the sketch counts by linear counting and is nearly exact.
+    ``lg_k`` 16 gives a relative standard error of about 0.4%, so the 3%
+    bound lies beyond seven standard errors; small counts are exact.
     """
+    sketch = F.hll_sketch_agg("uid", lg_k)
     return snapshot_edges(edges, as_of).agg(
-        F.approx_count_distinct("uid", rsd).alias("accounts"))
+        F.hll_sketch_estimate(sketch).alias("accounts"))
 
 
-def approx_distinct_fans(edges: DataFrame, as_of: str, rsd: float = 0.01) -> DataFrame:
-    """``uid, fans``: HyperLogLog++ estimate of distinct non-NULL fans per account.
+def approx_distinct_fans(edges: DataFrame, as_of: str, lg_k: int = 14) -> DataFrame:
+    """``uid, fans``: HyperLogLog (DataSketches) estimate of distinct non-NULL fans per account.
 
-    Repeated edges do not inflate a sketch, and small audiences are counted
-    almost exactly.  ``rsd`` 0.01 keeps the error within 5% at five standard
-    errors.
+    Repeated edges do not inflate a sketch.  A sketch keeps exact lists while
+    an audience is small and grows only for large audiences, so billions of
+    small audiences stay cheap in memory and shuffle, and partial sketches
+    merge across tasks, so a celebrity account is no hot spot.  ``lg_k`` 14
+    gives a relative standard error of about 0.8% (the 5% bound is past six
+    standard errors).  An account whose fans are all NULL gets 0.
     """
+    sketch = F.hll_sketch_agg("fan_uid", lg_k)
     return snapshot_edges(edges, as_of).groupBy("uid").agg(
-        F.approx_count_distinct("fan_uid", rsd).alias("fans"))
+        F.hll_sketch_estimate(sketch).alias("fans"))
 
 
 def largest_audiences(sizes: DataFrame, k: int = 100) -> DataFrame:
