@@ -124,6 +124,7 @@ class Audience:
         return keep_min_audience(wide, self.params.min_fans) if sample else wide
 
     def cohort_counts(self, members: DataFrame, sample: bool = True) -> DataFrame:
+        """Wide counts per ``cohort, uid`` of the members' sampled fan rows (see :meth:`counts`)."""
         return self.counts(self.fan_rows(members, sample=sample), sample, sampled=sample)
 
     # -- models -----------------------------------------------------------
