@@ -101,3 +101,12 @@ def test_model_with_wider_sample_matches_reference(spark, data):
     rows = [tuple(r) for r in got.collect()]
     assert sum(r[9] is not None for r in rows) > 50
     assert_same_rows(rows, expected, rel=1e-7)
+
+
+def test_flagship_at_the_largest_scale_matches_reference(spark):
+    """With the default sampling, enough accounts survive at sf0.1 to test most values."""
+    base = folder("sf0.1")
+    rows = [tuple(r) for r in jobs.field_cohort_model(spark, base).collect()]
+    expected = duck(base).execute(jobs.COHORT_MODEL_SQL).fetchall()
+    assert sum(r[9] is not None for r in rows) > 50
+    assert_same_rows(rows, expected, rel=1e-7)
