@@ -277,6 +277,22 @@ def bpe_encode(docs: DataFrame, ranks_path: str, text: str = "text",
     return rows.mapInArrow(encode, f"`{key}` {kind}, ids array<int>")
 
 
+def token_counts(docs: DataFrame, ranks_path: str, text: str = "text",
+                 key: str = "doc_id") -> DataFrame:
+    """``key`` and ``n_tokens``, the number of ids that ``bpe_encode`` gives each row."""
+    with open(ranks_path, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    rows = docs.select(F.col(key), F.col(text).alias("text"))
+
+    def count(batches):
+        _, cache = _pieces(ranks.value)
+        for part, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(cache.encode_texts(texts)[1])],
+                                             names=[key, "n_tokens"])
+
+    return rows.mapInArrow(count, f"`{key}` {rows.schema[key].dataType.simpleString()}, n_tokens long")
+
+
 def bpe_decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The rows of ``encoded`` with ``decoded``, the bytes that their ``ids`` stand for.
 

@@ -294,6 +294,18 @@ def _grid(rows: DataFrame, similarity: float) -> DataFrame:
                                  cell.cast("int").alias("cell")), similarity, across=True)
 
 
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text",
+                            key: str = "doc_id") -> DataFrame:
+    """One document of each class of near copies, with all columns: that with the least key.
+
+    Of rows with equal keys one stays; rows with a NULL key all stay.
+    """
+    classes = near_duplicate_classes(docs, similarity, text, key)
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias(key))
+    return docs.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns).union(
+        docs.where(F.col(key).isNull()))
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The classes of near copies in the ``documents`` table."""
     return near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet"))
