@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ def warc_record(key: Column, url: Column, body: Column, date: str) -> Column:
 
 def write_archives(pages: DataFrame, folder: str, files: int, key: str = "page_id",
                    url: str = "url", body: str = "html", date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write pages as uncompressed WARC files, one in each of ``files`` subfolders.
+    """Write pages as gzipped WARC files, one in each of ``files`` subfolders.
 
     Pages with equal keys keep their own records.  A NULL body is written as an empty one;
     a NULL key as 0.
@@ -48,7 +49,8 @@ def write_archives(pages: DataFrame, folder: str, files: int, key: str = "page_i
                         number.alias("key"), warc_record(number, F.col(url), F.col(body), date)
                         .alias("value"))
     (rows.repartition("archive").sortWithinPartitions("archive", "key", "value")
-     .drop("key").write.partitionBy("archive").option("lineSep", GAP.decode()).text(folder))
+     .drop("key").write.partitionBy("archive").option("lineSep", GAP.decode())
+     .option("compression", "gzip").text(folder))
 
 
 def parse_archive(data: bytes):
@@ -67,12 +69,23 @@ def parse_archive(data: bytes):
         begin = end
 
 
+def unpacked(data: bytes) -> bytes:
+    """A gzipped file's content, up to the place where its stream is damaged."""
+    stream, parts = zlib.decompressobj(31), []
+    try:
+        for begin in range(0, len(data), 1 << 16):
+            parts.append(stream.decompress(data[begin:begin + (1 << 16)]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
 def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """``archive, offset, length, record, digest`` of all records of ``write_archives`` files."""
     def read(batches):
         for batch in batches:
             for archive, content in zip(batch.column(0), batch.column(1)):
-                data = content.as_py() or b""
+                data = unpacked(content.as_py())
                 rows = [(archive.as_py(), begin, size, name,
                          hashlib.sha256(memoryview(data)[begin:begin + size]).hexdigest())
                         for begin, size, name in parse_archive(data)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 
 from fanlens.llm.archives import (audit_archives, audit_replicas, parse_archive, record_hashes,
                                   write_archives)
@@ -22,7 +23,7 @@ def test_damage_is_located(spark, tmp_path):
 
     files = sorted(glob.glob(f"{second}/archive=*/part-*"))
     assert len(files) == 3
-    with open(files[0], "rb") as file:
+    with gzip.open(files[0], "rb") as file:
         data = bytearray(file.read())
     records = list(parse_archive(bytes(data)))
     body, header, last = records[10], records[40], records[-1]
@@ -31,7 +32,7 @@ def test_damage_is_located(spark, tmp_path):
     replica = str(tmp_path / "third")
     write_archives(pages, replica, 3)
     target = sorted(glob.glob(f"{replica}/archive=*/part-*"))[0]
-    with open(target, "wb") as file:
+    with gzip.open(target, "wb") as file:
         file.write(data[:last[0]])
     for crc in glob.glob(f"{replica}/archive=*/.part-*.crc"):
         open(crc, "wb").close()  # Hadoop's own sums would refuse the read
