@@ -64,11 +64,14 @@ def literal_rows(spark: SparkSession, rows: list[tuple[str, str]], names: tuple[
 
 
 def has_stem(text: Column) -> Column:
-    lower = F.lower(text)
-    found = F.lit(False)
-    for stem in STEMS:
-        found = found | lower.contains(stem)
-    return found
+    """Does ``text`` have a word of licensing?  Its lower case is worked out once."""
+    def any_stem(lower):
+        found = lower.contains(STEMS[0])
+        for stem in STEMS[1:]:
+            found = found | lower.contains(stem)
+        return found
+
+    return F.coalesce(F.exists(F.array(F.lower(text)), any_stem), F.lit(False))
 
 
 def stretches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
