@@ -14,20 +14,8 @@ from __future__ import annotations
 
 from fanlens.plans.model_jobs import (
     ACTIVE_DAYS_SQL,
-    ALL_FIELD_MODELS_SQL,
-    BASELINE_COUNT_RECORDS_SQL,
-    COHORT_AUDIENCE_SUMMARY_SQL,
     COHORT_EDGES_SQL,
-    COHORT_MODEL_SQL,
-    ENRICH_FANS_SQL,
-    EXPLORATORY_COMPARE_SQL,
-    FIELD_DRIFT_SQL,
-    FIELD_MODEL_PUBLISH_SQL,
-    MODEL_BACKFILL_SQL,
-    PUBLISHED_MODEL_READBACK_SQL,
     SAMPLE_EDGES_SQL,
-    SIGNIFICANCE_REPORT_SQL,
-    SIGNIFICANT_FEATURES_TOP_SQL,
     VALID_FAN_PROFILES_SQL,
     baseline_records,
     cohort_audience_summary,
@@ -105,20 +93,8 @@ from fanlens.plans.graph_jobs import (
 
 __all__ = [
     "ACTIVE_DAYS_SQL",
-    "ALL_FIELD_MODELS_SQL",
-    "BASELINE_COUNT_RECORDS_SQL",
-    "COHORT_AUDIENCE_SUMMARY_SQL",
     "COHORT_EDGES_SQL",
-    "COHORT_MODEL_SQL",
-    "ENRICH_FANS_SQL",
-    "EXPLORATORY_COMPARE_SQL",
-    "FIELD_DRIFT_SQL",
-    "FIELD_MODEL_PUBLISH_SQL",
-    "MODEL_BACKFILL_SQL",
-    "PUBLISHED_MODEL_READBACK_SQL",
     "SAMPLE_EDGES_SQL",
-    "SIGNIFICANCE_REPORT_SQL",
-    "SIGNIFICANT_FEATURES_TOP_SQL",
     "VALID_FAN_PROFILES_SQL",
     "baseline_records",
     "cohort_audience_summary",

@@ -9,20 +9,17 @@ from fanlens.functions.sql import string_array
 from fanlens.operators.compare import MODEL_COLUMNS, significance, vocab_lookup
 from fanlens.operators.counting import long_counts
 from fanlens.operators.enrich import active_days, valid_profiles
-from fanlens.operators.features import feature_sql
 from fanlens.operators.sampling import sample_edges
 from fanlens.operators.shares import production_shares
 from fanlens.plans import reference_sql as ref
 from fanlens.plans.audience import (ALL_FIELDS, Audience, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
                                     RunParams)
 from fanlens.plans.outputs import model_in_order, output_path
-from fanlens.plans.text_jobs import RECORD_SHARE_ROWS_SQL
 from fanlens.session import checkpoint_root
 from fanlens.sources import sinks
 from fanlens.sources.snapshots import latest_snapshot
 from fanlens.sources.tables import Tables
 from fanlens.sources.text import parse_fan_rows, read_count_records_wide
-from fanlens.sources.vocabulary import READ_VOCABULARY_SQL
 
 
 def cohort_edges(spark: SparkSession, base_dir: str, field: str = "car",
@@ -259,16 +256,6 @@ def write_field_ttest_report(spark: SparkSession, base_dir: str, path: str, fiel
     sinks.write_ttest_report(report, path)
 
 
-_MODEL_COLS = ", ".join(MODEL_COLUMNS)
-
-
-_ENRICHED_CAR = ref.enriched_sql(ref.newest_members_sql(["car"]), "20250930", "20250901",
-                                  "20160113")
-
-
-ENRICH_FANS_SQL = f"SELECT * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})"
-
-
 COHORT_EDGES_SQL = f"""
 SELECT fe.uid, fe.fan_uid FROM follow_edges fe
 WHERE fe.dt = '20250930' AND fe.uid IN (SELECT uid FROM ({ref.newest_members_sql(['car'])}))"""
@@ -293,131 +280,3 @@ HAVING count(DISTINCT CASE WHEN tran_cnt > 0 THEN dt END) > 0
 SAMPLE_EDGES_SQL = f"""
 SELECT uid, fan_uid, dt FROM follow_edges
 WHERE dt = '20250930' AND fan_uid IS NOT NULL AND {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1"""
-
-
-_CAR_MODEL = ref.field_model_sql("car", "common")
-
-
-COHORT_MODEL_SQL = f"SELECT {_MODEL_COLS} FROM ({_CAR_MODEL})"
-
-
-SIGNIFICANCE_REPORT_SQL = f"""
-SELECT CAST(m.ord AS INTEGER) AS ord, CAST(v.feat_idx AS VARCHAR) || '-' || v.val AS id,
-       v.feat_label || '-' || v.val_label AS label, m.t_val, m.p_val,
-       CASE WHEN m.p_val IS NOT NULL THEN m.p_val <= 0.05 END AS significant
-FROM ({_CAR_MODEL}) m JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
-
-
-ALL_FIELD_MODELS_SQL = " UNION ALL ".join(
-    f"SELECT '{f}' AS field, {_MODEL_COLS} FROM ({ref.field_model_sql(f, 'common')})"
-    for f in ALL_FIELDS)
-
-
-SIGNIFICANT_FEATURES_TOP_SQL = " UNION ALL ".join(
-    f"""SELECT * FROM (SELECT '{f}' AS field,
-        CAST(row_number() OVER (ORDER BY abs(t_val) DESC, ord) AS INTEGER) AS rank,
-        feat, val, t_val, p_val, diff
-        FROM ({ref.field_model_sql(f, 'common')}) WHERE p_val IS NOT NULL AND p_val <= 0.05)
-        WHERE rank <= 10""" for f in ALL_FIELDS)
-
-
-_EXPLORATORY_ROWS = ref.enriched_sql(ref.newest_members_sql(["car", "common"]), "20250930",
-                                      "20250901", "20160113")
-
-
-_EXPLORATORY_FEATS = (
-    "SELECT cohort, uid, " +
-    feature_sql(31, "CASE WHEN gender = '0' THEN (CASE WHEN "
-                     + ref.draw_sql("42:gender", "uid", "fan_uid")
-                     + " < 0.5 THEN '1' ELSE '2' END) ELSE gender END")
-    + f" FROM ({_EXPLORATORY_ROWS})")
-
-
-EXPLORATORY_COMPARE_SQL = f"""
-SELECT CAST(m.ord AS INTEGER) AS ord, v.feat_idx, m.val,
-       CAST(v.feat_idx AS VARCHAR) || '-' || m.val || ':' || v.val_label AS label,
-       m.t_val, m.p_val
-FROM ({ref.model_sql(ref.observed_shares_sql(_EXPLORATORY_FEATS, "cohort, uid"),
-                      "car", "common", sign=-1)}) m
-JOIN ({READ_VOCABULARY_SQL}) v ON v.ord = m.ord"""
-
-
-_ALL_LISTS = """
-SELECT cm.uid, cm.field, cm.dt FROM cohort_members cm
-JOIN (SELECT field, max(dt) AS dt FROM cohort_members GROUP BY field) l
-  ON cm.field = l.field AND cm.dt = l.dt"""
-
-
-_SUMMARY_ROWS = ref.enriched_sql(f"SELECT DISTINCT field AS cohort, uid FROM ({_ALL_LISTS})",
-                                  "20250930", "20250901", "20160113")
-
-
-COHORT_AUDIENCE_SUMMARY_SQL = f"""
-WITH per_list AS (SELECT field, max(dt) AS list_dt, count(DISTINCT uid) AS members
-                  FROM ({_ALL_LISTS}) GROUP BY field),
-mwf AS (SELECT field, count(DISTINCT uid) AS n FROM ({_ALL_LISTS})
-        WHERE uid IN (SELECT uid FROM follow_edges WHERE dt = '20250930') GROUP BY field),
-fr AS (SELECT cohort, count(*) AS n FROM ({_SUMMARY_ROWS}) GROUP BY cohort),
-kept AS (SELECT cohort, count(*) AS n FROM (
-           SELECT cohort, uid FROM ({_SUMMARY_ROWS})
-           WHERE {ref.draw_sql('42', 'uid', 'fan_uid')} < 0.1
-           GROUP BY cohort, uid HAVING count(*) > 100) GROUP BY cohort)
-SELECT p.field, p.list_dt, CAST(p.members AS BIGINT) AS members,
-       CAST(coalesce(mwf.n, 0) AS BIGINT) AS members_with_fans,
-       CAST(coalesce(fr.n, 0) AS BIGINT) AS fan_rows, CAST(coalesce(kept.n, 0) AS BIGINT) AS kept_accounts
-FROM per_list p LEFT JOIN mwf ON mwf.field = p.field LEFT JOIN fr ON fr.cohort = p.field
-LEFT JOIN kept ON kept.cohort = p.field"""
-
-
-_BACKFILL_MEMBERS = f"""
-SELECT DISTINCT dt AS cohort, uid FROM cohort_members WHERE field = 'car'
-UNION SELECT 'baseline' AS cohort, uid FROM ({ref.newest_members_sql(['common'])})"""
-
-
-_BACKFILL_COUNTS = ref.sampled_counts_sql(
-    ref.enriched_sql(_BACKFILL_MEMBERS, "20250930", "20250901", "20160113"), 0.1, 100)
-
-
-MODEL_BACKFILL_SQL = f"""
-SELECT cohort AS list_dt, {_MODEL_COLS} FROM ({ref.model_sql(
-    ref.shares_sql(_BACKFILL_COUNTS, 'cohort, uid'), None, 'baseline',
-    cohorts=_BACKFILL_MEMBERS)})"""
-
-
-_BASELINE_ROWS = ref.enriched_sql(ref.newest_members_sql(["common"]), "20250930", "20250901",
-                                   "20160113")
-
-
-BASELINE_COUNT_RECORDS_SQL = (f"SELECT uid, feat, val, cnt FROM "
-                              f"({ref.sampled_counts_sql(_BASELINE_ROWS, 0.1, 100)})")
-
-
-_PUBLISH_TARGET = ref.sampled_counts_sql(
-    f"SELECT 'target' AS cohort, * EXCLUDE (cohort) FROM ({_ENRICHED_CAR})", 0.1, 100)
-
-
-_PUBLISH_SHARES = (f"SELECT cohort, uid, ord, share FROM ({ref.shares_sql(_PUBLISH_TARGET, 'cohort, uid')}) "
-                   f"UNION ALL SELECT 'baseline' AS cohort, uid, ord, share FROM ({RECORD_SHARE_ROWS_SQL})")
-
-
-def _published_model_sql(field_name: str, dt: str) -> str:
-    return f"""
-SELECT {_MODEL_COLS}, '{field_name}' AS field, '{dt}' AS dt
-FROM ({ref.model_sql(_PUBLISH_SHARES, 'target', 'baseline')})"""
-
-
-FIELD_MODEL_PUBLISH_SQL = _published_model_sql("car", "20251001")
-
-
-# The newest of the versions car 20251001, car 20251008 and design 20251001.
-PUBLISHED_MODEL_READBACK_SQL = _published_model_sql("car", "20251008")
-
-
-FIELD_DRIFT_SQL = f"""
-SELECT * FROM (
-  SELECT list_dt, lag(list_dt) OVER w AS prev_list_dt, feat, val, mean_wh,
-         lag(mean_wh) OVER w AS prev_mean_wh, mean_wh - lag(mean_wh) OVER w AS change,
-         t_val, lag(t_val) OVER w AS prev_t_val
-  FROM ({MODEL_BACKFILL_SQL})
-  WINDOW w AS (PARTITION BY feat, val ORDER BY list_dt))
-WHERE prev_list_dt IS NOT NULL"""

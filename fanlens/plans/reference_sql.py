@@ -1,13 +1,11 @@
 """Building blocks of the DuckDB reference statements of the jobs in :mod:`fanlens.plans.jobs`.
 
 The statements restate, in plain SQL over the input tables registered as
-views, what each job returns.  They share nothing with the Spark plans but
-the parameter values, so agreement between the two is a real check.
+views, what a job returns.
 """
 
 from __future__ import annotations
 
-from fanlens.operators.features import feature_sql
 from fanlens.sources.text import PARSED_FAN_ROWS_SQL
 from fanlens.sources.vocabulary import FEATURE_NAMES, READ_VOCABULARY_SQL
 
@@ -20,33 +18,6 @@ def draw_sql(salt: str, *keys: str) -> str:
     return f"(CAST('0x' || substr(md5({text}), 1, 8) AS BIGINT) / 4294967296.0)"
 
 
-def enriched_sql(member_cte: str, as_of: str, start: str, zodiac_dt: str) -> str:
-    """Fan rows ``cohort, uid, fan_uid, <13 attributes>`` of the members ``(cohort, uid)``."""
-    return f"""
-    SELECT e.cohort, e.uid, e.fan_uid, p.gender, p.user_type_id, p.prov_id, p.marital_status,
-           p.degree, act.actv_freq, b.age, r.filtered_atten_num, r.filtered_fans_num,
-           r.filtered_recip_num, z.constellation,
-           coalesce(t6.n, 0) AS tran_num, coalesce(t7.n, 0) AS orig_num
-    FROM (SELECT m.cohort, fe.uid, fe.fan_uid FROM follow_edges fe
-          JOIN ({member_cte}) m ON fe.uid = m.uid WHERE fe.dt = '{as_of}') e
-    JOIN (SELECT * FROM user_profile WHERE dt = '{as_of}'
-          AND (user_status IS NULL OR user_status NOT IN ('7', '8'))) p ON e.fan_uid = p.uid
-    JOIN (SELECT * FROM relation_counts WHERE dt = '{as_of}') r ON e.fan_uid = r.uid
-    LEFT JOIN (SELECT uid, actv_freq FROM activity_level
-               WHERE dt = '{as_of}' AND stat_type = '2') act ON e.fan_uid = act.uid
-    LEFT JOIN birth_decade b ON e.fan_uid = b.uid
-    LEFT JOIN (SELECT uid, constellation FROM zodiac WHERE dt = '{zodiac_dt}') z
-           ON e.fan_uid = z.uid
-    LEFT JOIN (SELECT uid, count(DISTINCT dt) AS n FROM daily_posts
-               WHERE dt BETWEEN '{start}' AND '{as_of}' AND platform_code = '10000'
-               AND app_class_code = '10000' AND tran_cnt > 0 GROUP BY uid) t6
-           ON e.fan_uid = t6.uid
-    LEFT JOIN (SELECT uid, count(DISTINCT dt) AS n FROM daily_posts
-               WHERE dt BETWEEN '{start}' AND '{as_of}' AND platform_code = '10000'
-               AND app_class_code = '10000' AND orig_cnt > 0 GROUP BY uid) t7
-           ON e.fan_uid = t7.uid"""
-
-
 def newest_members_sql(fields: list[str]) -> str:
     """``cohort, uid`` of each field's newest list."""
     names = ", ".join(f"'{f}'" for f in fields)
@@ -74,26 +45,6 @@ def dense_counts_sql(features_cte: str, keys: str, sample_rows: str | None = Non
            ON {on} AND c.feat = v.feat AND c.val = v.val"""
 
 
-def incomplete_beta_sql(x: str, a: str, b: str, terms: int = 400) -> str:
-    """``I_x(a, b)`` by the continued fraction of Abramowitz & Stegun 26.5.8, evaluated
-    backwards over ``terms`` terms, with the symmetry ``1 - I_{1-x}(b, a)`` for large x."""
-    def cf(xx: str, aa: str, bb: str) -> str:
-        xx, aa, bb = f"({xx})", f"({aa})", f"({bb})"
-        d = (f"[CASE WHEN k % 2 = 1 THEN -({aa} + (k - 1) // 2) * ({aa} + {bb} + (k - 1) // 2)"
-             f" * {xx} / (({aa} + k - 1) * ({aa} + k))"
-             f" ELSE (k // 2) * ({bb} - k // 2) * {xx} / (({aa} + k - 1) * ({aa} + k)) END"
-             f" FOR k IN range({terms}, 0, -1)]")
-        tail = f"list_reduce(list_prepend(1.0::DOUBLE, {d}), lambda f, dk: 1 + dk / f)"
-        front = (f"exp({aa} * ln({xx}) + {bb} * ln(1 - {xx}) - lgamma({aa}) - lgamma({bb})"
-                 f" + lgamma({aa} + {bb})) / {aa}")
-        return f"({front} / {tail})"
-    x, a, b = f"({x})", f"({a})", f"({b})"
-    return (f"(CASE WHEN {x} IS NULL OR {a} IS NULL OR {b} IS NULL THEN NULL"
-            f" WHEN {x} <= 0 THEN 0.0 WHEN {x} >= 1 THEN 1.0"
-            f" WHEN {x} > ({a} + 1) / ({a} + {b} + 2) THEN 1 - {cf(f'(1 - {x})', b, a)}"
-            f" ELSE {cf(x, a, b)} END)")
-
-
 def shares_sql(counts: str, keys: str) -> str:
     """Production shares ``keys, ord, feat, val, share`` from dense counts."""
     return f"""
@@ -103,63 +54,6 @@ def shares_sql(counts: str, keys: str) -> str:
     FROM ({counts})"""
 
 
-def model_sql(shares: str, target: str | None, baseline: str, sign: int = 1,
-              cohorts: str | None = None) -> str:
-    """The comparison table per vocabulary value of target cohorts against ``baseline``.
-
-    ``shares`` has ``cohort, uid, ord, share``.  With ``target`` one cohort is
-    tested; otherwise every cohort of the relation ``cohorts`` (a ``cohort``
-    column, baseline included) other than the baseline.  Columns: ``cohort``,
-    ``ord`` and the 12 model columns.
-    """
-    mean_1, mean_2 = ("t.mean", "b.mean") if sign >= 0 else ("b.mean", "t.mean")
-    s_1, s_2 = ("t.s2 / t.n", "b.s2 / b.n") if sign >= 0 else ("b.s2 / b.n", "t.s2 / t.n")
-    n_1, n_2 = ("t.n", "b.n") if sign >= 0 else ("b.n", "t.n")
-    nu = (f"(({s_1} + {s_2}) * ({s_1} + {s_2}) / (({s_1}) * ({s_1}) / ({n_1} - 1)"
-          f" + ({s_2}) * ({s_2}) / ({n_2} - 1)))")
-    ok = "(t.n >= 2 AND b.n >= 2 AND t.s2 / t.n + b.s2 / b.n > 0)"
-    tval = f"CASE WHEN {ok} THEN ({mean_1} - {mean_2}) / sqrt({s_1} + {s_2}) END"
-    if cohorts is None:
-        cohorts = f"SELECT '{target}' AS cohort UNION SELECT '{baseline}'"
-    targets = f"t.cohort = '{target}'" if target is not None else f"t.cohort <> '{baseline}'"
-    return f"""
-    WITH m AS (
-      SELECT v.ord, v.feat, v.val, c.cohort,
-             count(s.share) AS n, avg(s.share) AS mean, var_pop(s.share) AS vp,
-             var_samp(s.share) AS s2
-      FROM ({READ_VOCABULARY_SQL}) v
-      CROSS JOIN (SELECT DISTINCT cohort FROM ({cohorts})) c
-      LEFT JOIN ({shares}) s ON s.ord = v.ord AND s.cohort = c.cohort
-      GROUP BY ALL
-    ), j AS (
-      SELECT t.cohort, t.ord, t.feat, t.val, CAST(t.n AS DOUBLE) AS cnt_wh,
-             CAST(b.n AS DOUBLE) AS cnt_cu,
-             t.mean AS mean_wh, b.mean AS mean_cu, t.vp AS var_wh, b.vp AS var_cu,
-             {tval} AS t_val, CASE WHEN {ok} THEN {nu} END AS nu
-      FROM m t JOIN m b ON t.ord = b.ord AND {targets} AND b.cohort = '{baseline}'
-    ), p AS (
-      SELECT *, {incomplete_beta_sql("nu / (nu + t_val * t_val)", "nu / 2", "0.5")} AS p_val
-      FROM j
-    )
-    SELECT cohort, ord, feat, val, cnt_wh, cnt_cu, mean_wh, mean_cu, var_wh, var_cu, t_val,
-           p_val,
-           CASE WHEN p_val IS NOT NULL AND abs(mean_wh - mean_cu) >= 1e-12
-                AND sqrt(var_cu) * (1 - p_val) / (1 + p_val) <> 0
-                THEN (mean_wh - mean_cu) / (sqrt(var_cu) * (1 - p_val) / (1 + p_val)) END AS diff,
-           'null' AS extend
-    FROM p"""
-
-
-def sampled_counts_sql(rows: str, fraction: float, min_fans: int) -> str:
-    """Dense production counts ``cohort, uid, ord, feat, val, cnt`` after sampling and the
-    audience minimum, from fan rows with a ``cohort`` column."""
-    sampled = f"SELECT * FROM ({rows}) WHERE {draw_sql('42', 'uid', 'fan_uid')} < {fraction}"
-    feats = f"SELECT cohort, uid, {feature_sql(30)} FROM ({sampled})"
-    kept = (f"SELECT cohort, uid FROM ({sampled}) GROUP BY cohort, uid "
-            f"HAVING count(*) > {min_fans}")
-    return dense_counts_sql(feats, "cohort, uid", kept)
-
-
 def observed_shares_sql(feats: str, keys: str) -> str:
     """Exploratory shares ``keys, ord, feat, val, share`` of a features relation: count over
     the non-NULL values of the feature, 0.0 when none."""
@@ -176,15 +70,5 @@ def observed_shares_sql(feats: str, keys: str) -> str:
     LEFT JOIN cnt ON {on.format(t='cnt')} AND cnt.feat = v.feat AND cnt.val = v.val"""
 
 
-def field_model_sql(target: str = "car", baseline: str = "common", as_of: str = "20250930",
-                    start: str = "20250901", zodiac_dt: str = "20160113",
-                    fraction: float = 0.1, min_fans: int = 100) -> str:
-    """Reference statement of the field comparison (fan rows, sampling, counts, model)."""
-    rows = enriched_sql(newest_members_sql([target, baseline]), as_of, start, zodiac_dt)
-    counts = sampled_counts_sql(rows, fraction, min_fans)
-    return model_sql(shares_sql(counts, "cohort, uid"), target, baseline)
-
-
-__all__ = ["PARSED_FAN_ROWS_SQL", "draw_sql", "enriched_sql", "newest_members_sql",
-           "dense_counts_sql", "incomplete_beta_sql", "shares_sql", "model_sql",
-           "sampled_counts_sql", "observed_shares_sql", "field_model_sql"]
+__all__ = ["PARSED_FAN_ROWS_SQL", "draw_sql", "newest_members_sql", "dense_counts_sql",
+           "shares_sql", "observed_shares_sql"]

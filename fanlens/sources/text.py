@@ -49,14 +49,12 @@ def _field(parts: Column, i: int, typ: str) -> Column:
     return F.when(raw.rlike("^-?[0-9]+\\z"), raw.try_cast(typ))
 
 
-def vocabulary_lines(spark, path: str, encoding: str = "UTF-8",
-                     max_lines: int = 1000) -> DataFrame:
+def vocabulary_lines(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Vocabulary lines (``line``) from a text file in ``encoding``.
 
     Legacy Chinese encodings (GB2312, GBK) need Java's legacy charset names,
-    which are switched on only while the file is read.  A vocabulary is a
-    few lines of configuration, so it is read eagerly and refused beyond
-    ``max_lines`` lines.
+    which are switched on only while the file is read.  A vocabulary is
+    configuration, so it is read eagerly.
     """
     key = "spark.sql.legacy.javaCharsets"
     before = spark.conf.get(key, "false")
@@ -64,11 +62,9 @@ def vocabulary_lines(spark, path: str, encoding: str = "UTF-8",
     try:
         rows = (spark.read.option("encoding", encoding).option("sep", "\u0000")
                 .option("quote", "").option("header", "false").schema("line string")
-                .csv(path).limit(max_lines + 1).collect())
+                .csv(path).collect())
     finally:
         spark.conf.set(key, before)
-    if len(rows) > max_lines:
-        raise ValueError(f"{path} has more than {max_lines} vocabulary lines")
     return spark.createDataFrame([(r.line,) for r in rows if r.line], "line string")
 
 
@@ -143,7 +139,7 @@ def _record_parts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     pos = F.instr(line, RECORD_SEP)
     uid_text = F.when(pos > 0, F.substring_index(line, RECORD_SEP, 1))
-    rest = F.when(pos > 0, line.substr(pos + F.lit(len(RECORD_SEP)), F.lit(1 << 30)))
+    rest = F.when(pos > 0, F.substr(line, pos + F.lit(len(RECORD_SEP))))
     return lines.select(uid_text.alias("uid_text"), rest.alias("rest"))
 
 
@@ -227,11 +223,11 @@ def ttest_reports_to_table(lines: DataFrame, line_col: str = "value") -> DataFra
     body = F.element_at(F.split(F.col("_p").getItem(0), "##", -1), 2)
     with_body = kept.select("_p", body.alias("_b"))
     b = F.col("_b")
-    after_dash = b.substr(F.instr(b, "-") + 1, F.lit(1 << 30))
+    after_dash = F.substr(b, F.instr(b, "-") + 1)
     return with_body.select(
         F.substring_index(b, "-", 1).try_cast("int").alias("feat_idx"),
         F.substring_index(after_dash, ":", 1).alias("val"),
-        b.substr(F.instr(b, ":") + 1, F.lit(1 << 30)).alias("label"),
+        F.substr(b, F.instr(b, ":") + 1).alias("label"),
         _nan_to_null(F.substring_index(F.col("_p").getItem(2), " , ", 1)).alias("t_val"),
         _nan_to_null(F.col("_p").getItem(3)).alias("p_val"),
     )

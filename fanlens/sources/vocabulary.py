@@ -21,33 +21,6 @@ FEATURE_NAMES = ["gender", "user_type", "prov_id", "marriage", "edu", "active_le
 FEATURE_NAMES_ZH = ["性别", "身份", "省份", "恋爱状态", "最高学历", "活跃等级", "年龄段",
                     "关注数等级", "粉丝数等级", "互粉数等级", "星座", "转发率", "原创率"]
 
-# Value codes of each feature in vocabulary order (gender, account type, province,
-# relationship status, degree, activity level, birth decade, three follow-count
-# bands, zodiac sign Aries to Pisces, repost-day band, original-post-day band).
-DEFAULT_CODES = [
-    ["1", "2"],
-    ["0", "2", "7"],
-    ["34", "11", "12", "13", "14", "15", "50", "35", "62", "44", "45", "52", "46", "21", "22",
-     "23", "41", "42", "43", "32", "36", "64", "63", "37", "31", "51", "54", "65", "53", "33",
-     "61", "71", "81", "82", "100", "400"],
-    ["0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "10"],
-    ["1", "2", "3", "4", "5"],
-    ["1", "2", "3", "4", "5", "9"],
-    ["40s", "50s", "60s", "70s", "80s", "90s", "00s"],
-    ["0", "1", "2", "3", "4", "5"],
-    ["0", "1", "2", "3", "4", "5"],
-    ["0", "1", "2", "3", "4", "5"],
-    ["白羊座", "金牛座", "双子座", "巨蟹座", "狮子座", "处女座", "天秤座", "天蝎座", "射手座",
-     "摩羯座", "水瓶座", "双鱼座"],
-    ["0", "1", "2", "3", "4"],
-    ["0", "1", "2", "3", "4"],
-]
-
-# A vocabulary is configuration, not data: it is collected to the driver to
-# shape plans, and refused beyond this many values.
-MAX_VALUES = 10_000
-
-
 def read_vocabulary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Expand vocabulary lines into one ordered, labelled row per feature value.
 
@@ -56,10 +29,10 @@ def read_vocabulary(lines: DataFrame, line_col: str = "line") -> DataFrame:
     names = F.array(*[F.lit(n) for n in FEATURE_NAMES])
     line = F.trim(F.col(line_col))
     head = F.substring_index(line, "--", 1)
-    body = F.substring(line, F.length(head) + 3, 1 << 30)
+    body = F.substr(line, F.length(head) + 3)
     feats = lines.select(
         F.substring_index(head, ":", 1).cast("int").alias("feat_idx"),
-        F.substring(head, F.instr(head, ":") + 1, 1 << 30).alias("feat_label"),
+        F.substr(head, F.instr(head, ":") + 1).alias("feat_label"),
         F.posexplode(F.split(body, ",")).alias("pos", "item"),
     )
     item = F.col("item")
@@ -68,7 +41,7 @@ def read_vocabulary(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.element_at(names, F.col("feat_idx") + 1).alias("feat"),
         F.substring_index(item, ":", 1).alias("val"),
         "feat_label",
-        F.substring(item, F.instr(item, ":") + 1, 1 << 30).alias("val_label"),
+        F.substr(item, F.instr(item, ":") + 1).alias("val_label"),
         "pos",
     )
     # The vocabulary is a fixed, small table (13 lines), so one ordered window is fine.
@@ -99,8 +72,6 @@ class Vocabulary:
     def __init__(self, values: list[Value]):
         if not values:
             raise ValueError("empty vocabulary")
-        if len(values) > MAX_VALUES:
-            raise ValueError(f"vocabulary has {len(values)} values, more than {MAX_VALUES}")
         self.values = sorted(values, key=lambda v: v.ord)
         self.features: list[tuple[int, str, list[Value]]] = []
         for v in self.values:
@@ -113,20 +84,10 @@ class Vocabulary:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Vocabulary":
-        rows = read_vocabulary(lines).limit(MAX_VALUES + 1).collect()
+        rows = read_vocabulary(lines).collect()
         return cls([Value(r.ord, r.feat_idx, r.feat, r.val, r.feat_label, r.val_label)
                     for r in rows])
 
-    @classmethod
-    def default(cls) -> "Vocabulary":
-        """The built-in vocabulary, labels equal to the codes."""
-        values, o = [], 0
-        for idx, codes in enumerate(DEFAULT_CODES):
-            for c in codes:
-                values.append(Value(o, idx, FEATURE_NAMES[idx], c, FEATURE_NAMES[idx], c))
-                o += 1
-        return cls(values)
-
 
 # DuckDB statement of :func:`read_vocabulary` over a ``vocab_lines`` view.
 READ_VOCABULARY_SQL = """

@@ -11,6 +11,7 @@ import pytest
 
 from fanlens.session import build_session
 from fanlens.sources.tables import SCHEMAS
+from fanlens.sources.vocabulary import READ_VOCABULARY_SQL, Value, Vocabulary
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -81,3 +82,10 @@ def _assert_close(x, y, rel, ra, re_):
         assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=1e-9), (ra, re_)
         return
     assert x == y, (ra, re_)
+
+
+def table_vocabulary() -> Vocabulary:
+    """The vocabulary of the ``vocab_lines`` table."""
+    rows = duck(folder("sf0.001")).execute(
+        f"SELECT ord, feat_idx, feat, val, feat_label, val_label FROM ({READ_VOCABULARY_SQL})")
+    return Vocabulary([Value(*row) for row in rows.fetchall()])

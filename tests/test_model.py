@@ -11,9 +11,10 @@ from fanlens.operators.compare import cohort_moments, compare_cohorts
 from fanlens.operators.shares import observed_shares, production_shares
 from fanlens.operators.counting import wide_counts
 from fanlens.sources.text import read_count_records_wide, validate_count_records
-from fanlens.sources.vocabulary import Vocabulary
 
-VOCAB = Vocabulary.default()
+from .conftest import table_vocabulary
+
+VOCAB = table_vocabulary()
 PROV = [v for v in VOCAB.values if v.feat == "prov_id"]
 
 
@@ -69,25 +70,20 @@ def test_zero_variance_gives_null_statistics(spark):
     assert r.t_val is None and r.p_val is None and r.diff is None
 
 
-# Counts of a three-fan record, written for the test with a made-up account id.
-SAMPLE_RECORD = ("777<>0-1:1,0-2:2,1-0:3,2-50:1,2-51:1,2-61:1,2-25:0,3-0:1,3-2:1,3-7:1,"
-                 "4-1:3,5-2:1,5-5:2,6-80s:2,6-90s:1,7-2:3,8-1:2,8-2:1,9-0:2,9-1:1,"
-                 "10-双鱼座:1,10-处女座:1,11-0:2,11-1:1,12-0:2,12-1:1")
+# An invented record of an account with eight fans, of whom five told their gender, four
+# their province and none their sign; "2-25" is no value of the vocabulary.
+INVENTED_RECORD = "4711<>9-3:8,2-11:3,0-2:4,2-25:6,0-1:1,2-44:1,6-90s:2,6-00s:6"
 
 
 def test_count_record_shares(spark):
-    lines = spark.createDataFrame([(SAMPLE_RECORD,)], "line string")
+    lines = spark.createDataFrame([(INVENTED_RECORD,)], "line string")
     wide = read_count_records_wide(lines, VOCAB)
-    counts = wide.first().asDict()
-    key = {v.key: f"c{v.ord}" for v in VOCAB.values}
-    assert counts[key["2-35"]] == 0 and counts[key["2-400"]] == 0
-    # 3 fans in 12 features, and 2 of them with a zodiac sign.
-    assert sum(counts[c] for c in key.values()) == 38
     shares = production_shares(wide, VOCAB).first().asDict()
     s = {v.key: shares[f"s{v.ord}"] for v in VOCAB.values}
-    assert s["0-1"] == pytest.approx(1 / 3) and s["0-2"] == pytest.approx(2 / 3)
-    assert s["10-双鱼座"] == pytest.approx(0.5) and s["10-处女座"] == pytest.approx(0.5)
-    assert s["2-50"] == pytest.approx(1 / 3) and s["2-35"] == 0.0
+    assert (s["0-1"], s["0-2"]) == (0.2, 0.8)
+    assert (s["2-11"], s["2-44"], s["2-12"]) == (0.75, 0.25, 0.0)
+    assert (s["6-90s"], s["6-00s"], s["9-3"]) == (0.25, 0.75, 1.0)
+    assert all(v is None for k, v in s.items() if k.split("-")[0] not in ("0", "2", "6", "9"))
 
 
 def test_count_records_reject_repeats(spark):

@@ -13,11 +13,12 @@ from fanlens.operators.features import standardize_features
 from fanlens.operators.shares import production_shares
 from fanlens.plans import jobs
 from fanlens.sources.text import FAN_ROW_COLUMNS
-from fanlens.sources.vocabulary import Vocabulary
+
+from .conftest import table_vocabulary
 
 from .conftest import assert_same_rows, folder
 
-VOCAB = Vocabulary.default()
+VOCAB = table_vocabulary()
 RAW_SCHEMA = ", ".join(f"{n} {t}" for n, t in FAN_ROW_COLUMNS)
 CODES = {v.feat: [] for v in VOCAB.values}
 for v in VOCAB.values:
