@@ -57,6 +57,7 @@ def test_approximate_search_finds_most_neighbours(spark, monkeypatch):
         own = [r for r in found if r.query_id == query]
         assert [(-r.score, r.vec_id) for r in own] == sorted((-r.score, r.vec_id) for r in own)
         assert all(r.score == pytest.approx(vector[query] @ vector[r.vec_id]) for r in own)
+        assert len(own) == len(best)
         right += len({r.vec_id for r in own} & {j for _, j in best})
         total += len(best)
     assert right / total >= 0.9
