@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import replace
 
 from fanlens.plans import jobs
 from fanlens.plans.audience import RunParams
@@ -27,6 +28,12 @@ JOBS = {
     "field_model_publish": jobs.field_model_with_publish,
     "baseline_count_records": jobs.baseline_records,
     "cohort_audience_summary": jobs.cohort_audience_summary,
+    "cohort_model_at_scale": jobs.long_list_model,
+    "field_run_on_built_baseline": jobs.field_run_on_built_baseline,
+    "model_from_count_records": jobs.model_from_count_records,
+    "lookalike_accounts": jobs.lookalike_accounts,
+    "field_audience_overlap": jobs.field_audience_overlap,
+    "field_audience_segments": jobs.field_audience_segments,
     "enrich_fans": jobs.enrich_field_fans,
     "cohort_edges": jobs.cohort_edges,
     "valid_fan_profiles": jobs.valid_fan_profiles,
@@ -66,7 +73,10 @@ JOBS = {
 
 # Options passed to a job when its signature has a parameter of that name.
 OPTIONS = ("field", "baseline_field", "as_of", "start", "end", "n", "k", "kind", "alpha",
-           "publish_dt", "dt", "out_dir")
+           "publish_dt", "dt", "out_dir", "baseline_path")
+CASTS = {"n": int, "k": int, "alpha": float, "fraction": float, "min_fans": int}
+# Options that jobs over cohorts take as parameters of the run.
+RUN_OPTIONS = ("as_of", "fraction", "min_fans", "window_start")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -91,22 +101,23 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables:
         parser.error("give a job from 'list' and a table folder")
 
-    from fanlens.session import build_session
-    spark = build_session(args.master)
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
-    kwargs = {}
-    for name in OPTIONS:
+    kwargs, run = {}, {}
+    for name in (*OPTIONS, "fraction", "min_fans", "window_start"):
         value = getattr(args, name)
-        if value is not None and name in params:
-            kwargs[name] = int(value) if name in ("n", "k") else \
-                float(value) if name == "alpha" else value
-    if "params" in params:
-        run = {k: v for k, v in (("fraction", args.fraction), ("min_fans", args.min_fans),
-                                 ("as_of", getattr(args, "as_of")),
-                                 ("window_start", args.window_start)) if v is not None}
-        kwargs.pop("as_of", None)
-        kwargs["params"] = RunParams(**run)
+        if value is None:
+            continue
+        if name in params:
+            kwargs[name] = CASTS.get(name, str)(value)
+        elif "params" in params and name in RUN_OPTIONS:
+            run[name] = value
+        else:
+            parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+    if run:
+        kwargs["params"] = replace(params["params"].default or RunParams(), **run)
+    from fanlens.session import build_session
+    spark = build_session(args.master)
     result = job(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

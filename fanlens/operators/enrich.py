@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.sql import quote
+from fanlens.operators.sizing import is_small
 from fanlens.sources.text import FAN_ROW_NAMES
 
 # User statuses that mark invalid users; NULL status is kept.
@@ -47,19 +48,17 @@ def active_days(daily_posts: DataFrame, start: str, end: str,
                 channel: tuple[str, str] = MAIN_CHANNEL) -> DataFrame:
     """Per user: days in ``[start, end]`` with a repost and with an original post.
 
-    Only the main channel counts.  Rows are first reduced to one per user and
-    day (partial aggregation keeps that shuffle small), so repeated and
-    re-delivered rows add nothing beyond their day.  Users with no active
-    day in either count are absent.
+    Only the main channel counts.  Each user's days are gathered as sets, at most
+    one entry per day of the window, so repeated, late and re-delivered rows add
+    nothing beyond their day and one shuffle is enough.  Users with no active
+    day in either count are absent.  Also works on a stream of activity rows.
     """
     posts = daily_posts.where(f"dt BETWEEN {quote(start)} AND {quote(end)} "
                               f"AND platform_code = {quote(channel[0])} "
                               f"AND app_class_code = {quote(channel[1])}")
-    days = posts.groupBy("uid", "dt").agg(
-        F.expr("bool_or(coalesce(tran_cnt > 0, false)) AS _t"),
-        F.expr("bool_or(coalesce(orig_cnt > 0, false)) AS _o"))
-    per_user = days.groupBy("uid").agg(F.expr("count_if(_t) AS tran_days"),
-                                       F.expr("count_if(_o) AS orig_days"))
+    per_user = posts.groupBy("uid").agg(
+        F.expr("cast(size(collect_set(if(tran_cnt > 0, dt, NULL))) AS bigint) AS tran_days"),
+        F.expr("cast(size(collect_set(if(orig_cnt > 0, dt, NULL))) AS bigint) AS orig_days"))
     return per_user.where("tran_days > 0 OR orig_days > 0")
 
 
@@ -75,16 +74,18 @@ def fan_attributes(user_profile: DataFrame, relation_counts: DataFrame,
     Right sides are filtered before the left joins.  Repeated attribute rows
     repeat the combination, as a join does.
 
-    With ``users`` (a ``uid`` column) every table is first reduced to those
-    users by a semi join on the same key as the joins that follow, so only
-    the users that matter are joined, at the cost of one shuffle of ``users``.
+    With ``users`` (a ``uid`` column) only their rows are returned.  A list short
+    enough to be broadcast reduces every table before it is shuffled; a longer
+    one reduces the profiles, which the other tables then join.
     """
     if users is not None:
         keep = users.select("uid").distinct()
-        user_profile, relation_counts, activity_level, birth_decade, zodiac, daily_posts = (
-            t.join(keep, "uid", "left_semi") for t in (user_profile, relation_counts,
-                                                       activity_level, birth_decade, zodiac,
-                                                       daily_posts))
+        if is_small(keep):
+            keep = F.broadcast(keep)
+            relation_counts, activity_level, birth_decade, zodiac, daily_posts = (
+                t.join(keep, "uid", "left_semi") for t in (
+                    relation_counts, activity_level, birth_decade, zodiac, daily_posts))
+        user_profile = user_profile.join(keep, "uid", "left_semi")
     a = quote(as_of)
     profile = valid_profiles(user_profile, as_of).selectExpr(
         "uid", "gender", "user_type_id", "prov_id", "marital_status", "degree")

@@ -15,6 +15,8 @@ DEFAULT_MIN_FANS = 100
 DEFAULT_MIN_FOLLOWERS = 1000
 # Default number of baseline accounts drawn.
 DEFAULT_BASELINE_SIZE = 50_000
+# Equal ranges of the draw in which baseline candidates are counted.
+DRAW_RANGES = 4096
 
 
 def edge_draw(account: Column, fan: Column, salt: str = SEED) -> Column:
@@ -48,12 +50,18 @@ def sample_baseline(candidates: DataFrame, n: int = DEFAULT_BASELINE_SIZE,
                     salt: str = BASELINE_SALT) -> DataFrame:
     """The ``n`` candidates with the smallest draw, ties by ``uid``.
 
-    Fewer than ``n`` candidates is an error.  The top-n is taken per
-    partition and merged, so at most ``n`` rows per task reach the merge.
+    Fewer than ``n`` candidates is an error.  Candidates are first counted per
+    range of the draw, so only those up to the range of the ``n``-th are sorted:
+    hardly more than ``n`` rows in all, however many candidates there are.
     """
-    available = candidates.count()
-    if available < n:
-        raise ValueError(f"only {available} baseline candidates, fewer than {n}")
-    u = uniform_draw(salt, F.col("uid"))
-    return (candidates.select("uid", u.alias("_u"))
-            .orderBy("_u", "uid").limit(n).select("uid"))
+    drawn = candidates.select("uid", uniform_draw(salt, F.col("uid")).alias("_u"))
+    in_range = F.floor(F.col("_u") * DRAW_RANGES)
+    counts = dict(drawn.groupBy(in_range).count().collect())
+    if sum(counts.values()) < n:
+        raise ValueError(f"only {sum(counts.values())} baseline candidates, fewer than {n}")
+    seen, last = 0, 0
+    for last in sorted(counts):
+        seen += counts[last]
+        if seen >= n:
+            break
+    return drawn.where(in_range <= last).orderBy("_u", "uid").limit(n).select("uid")

@@ -1,9 +1,8 @@
 """Cohort audiences: fan rows, counts, shares and models for cohorts of accounts.
 
 A cohort is a set of accounts tagged by a name (a field, or a list date).
-The jobs take every cohort they need through one plan with the cohort name
-as a grouping key, so the attribute tables are read and shuffled once
-however many cohorts are modelled.
+An account's fans, counts and shares do not depend on the list it is on, so
+the jobs work them out once per account and join the small result to the lists.
 """
 
 from __future__ import annotations
@@ -49,12 +48,18 @@ class RunParams:
     zodiac_dt: str = ZODIAC_DT
     fraction: float = DEFAULT_FRACTION
     min_fans: int = DEFAULT_MIN_FANS
+    # Table of the versioned cohort lists.
+    lists: str = "cohort_members"
 
     @property
     def start(self) -> str:
         return self.window_start or window_start(self.as_of, ACTIVITY_DAYS)
 
 
+# Long lists and every fan row, so that most tests rest on enough accounts.
+LONG_LISTS = RunParams(fraction=1.0, min_fans=20, lists="field_rosters")
+
+
 @dataclass
 class Audience:
     """Input tables of one folder and the vocabulary read from them."""
@@ -69,15 +74,19 @@ class Audience:
         self.vocab = Vocabulary.from_lines(self.tables.vocab_lines)
 
     # -- membership -------------------------------------------------------
+    @property
+    def member_lists(self) -> DataFrame:
+        """The versioned list table of this run: ``uid, field, dt``."""
+        return getattr(self.tables, self.params.lists)
+
     def newest_lists(self, fields: Sequence[str]) -> DataFrame:
         """``cohort, uid``: members of each field's newest list, one row per member."""
-        rows = latest_snapshot(self.tables.cohort_members, list(fields))
+        rows = latest_snapshot(self.member_lists, list(fields))
         return rows.select(F.col("field").alias(COHORT), "uid").distinct()
 
     def all_lists(self, field: str) -> DataFrame:
         """``cohort, uid``: members of every list version of ``field``, cohort = list date."""
-        cm = self.tables.cohort_members
-        return (cm.where(F.col("field") == field)
+        return (self.member_lists.where(F.col("field") == field)
                 .select(F.col("dt").alias(COHORT), "uid").distinct())
 
     # -- fan rows ---------------------------------------------------------
@@ -88,44 +97,57 @@ class Audience:
                               t.birth_decade, t.zodiac, t.daily_posts, p.as_of, p.start,
                               p.zodiac_dt, users=users)
 
-    def cohort_edges(self, members: DataFrame) -> DataFrame:
-        """``cohort, uid, fan_uid``: as-of edges of member accounts, per cohort."""
-        edges = (self.tables.follow_edges.where(F.col("dt") == self.params.as_of)
-                 .select("uid", "fan_uid"))
-        return edges.join(broadcast_if_small(members), "uid").select(COHORT, "uid", "fan_uid")
-
-    def fan_rows(self, members: DataFrame, sample: bool = False) -> DataFrame:
-        """``cohort, uid, fan_uid`` and the 13 raw attributes of each fan.
-
-        With ``sample`` only the edges kept by the repeatable draw.  The cohort
-        edges are written once to the checkpoint folder; their distinct fans
-        then restrict the attribute tables before those are joined, and the
-        edges meet the attributes in one join on the fan.
-        """
-        edges = self.cohort_edges(members)
-        if sample:
+    def edges(self) -> DataFrame:
+        """``uid, fan_uid``: every follow edge of the as-of date."""
+        return (self.tables.follow_edges.where(F.col("dt") == self.params.as_of)
+                .select("uid", "fan_uid"))
+
+    def account_edges(self, members: DataFrame) -> DataFrame:
+        """``uid, fan_uid``: as-of edges of the member accounts, each account's edges once
+        however many lists name it."""
+        accounts = members.select("uid").distinct()
+        return self.edges().join(broadcast_if_small(accounts), "uid").select("uid", "fan_uid")
+
+    def stored_edges(self, members: DataFrame, sample: bool = False) -> DataFrame:
+        """:meth:`account_edges`, with ``sample`` only those kept by the repeatable draw,
+        written once to the checkpoint folder."""
+        edges = self.account_edges(members)
+        if sample and self.params.fraction < 1:
             edges = sample_edges(edges, self.params.fraction)
         checkpoint_root(self.spark)
-        edges = edges.checkpoint(eager=True)
-        fans = edges.select(F.col("fan_uid").alias("uid"))
-        return enrich_edges(edges, self.attributes(fans), keys=[COHORT])
+        return edges.checkpoint(eager=True)
+
+    def enrich(self, edges: DataFrame) -> DataFrame:
+        """Fan rows of ``edges``; the attribute tables are first restricted to their fans."""
+        return enrich_edges(edges, self.attributes(edges.select(F.col("fan_uid").alias("uid"))))
+
+    def fan_rows(self, members: DataFrame, sample: bool = False) -> DataFrame:
+        """``uid, fan_uid`` and the 13 raw attributes of each fan of the member accounts."""
+        return self.enrich(self.stored_edges(members, sample))
 
     # -- counts -----------------------------------------------------------
-    def counts(self, rows: DataFrame, sample: bool = True, sampled: bool = False) -> DataFrame:
-        """Wide counts per ``cohort, uid`` of production features.
+    def counts(self, rows: DataFrame, sampled: bool = False) -> DataFrame:
+        """Wide counts per account of production features, sampled and size-filtered.
 
-        With ``sample``: edges kept by the repeatable draw (unless the rows are
-        already ``sampled``), then accounts with more than ``min_fans`` kept rows.
+        Rows are kept by the repeatable draw unless already ``sampled``; accounts
+        with more than ``min_fans`` kept rows stay.
         """
-        if sample and not sampled:
+        if not sampled and self.params.fraction < 1:
             rows = sample_edges(rows, self.params.fraction)
-        feats = standardize_features(rows, PRODUCTION, keys=(COHORT, "uid", "fan_uid"))
-        wide = wide_counts(feats, self.vocab, [COHORT, "uid"])
-        return keep_min_audience(wide, self.params.min_fans) if sample else wide
+        wide = wide_counts(standardize_features(rows, PRODUCTION), self.vocab, ["uid"])
+        return keep_min_audience(wide, self.params.min_fans)
+
+    def account_counts(self, members: DataFrame) -> DataFrame:
+        """Wide counts of the member accounts' sampled fan rows (see :meth:`counts`)."""
+        return self.counts(self.fan_rows(members, sample=True), sampled=True)
 
-    def cohort_counts(self, members: DataFrame, sample: bool = True) -> DataFrame:
-        """Wide counts per ``cohort, uid`` of the members' sampled fan rows (see :meth:`counts`)."""
-        return self.counts(self.fan_rows(members, sample=sample), sample, sampled=sample)
+    def member_shares(self, members: DataFrame) -> DataFrame:
+        """Production shares keyed ``cohort, uid``.
+
+        An account is enriched and counted once; its row of shares then joins
+        every list that names it.
+        """
+        return production_shares(self.account_counts(members), self.vocab).join(members, "uid")
 
     # -- models -----------------------------------------------------------
     def compare(self, shares: DataFrame, targets: Sequence[str], baseline: str,
@@ -144,25 +166,17 @@ class Audience:
                      baseline_field: str = BASELINE_FIELD) -> DataFrame:
         """Models of each field's newest list against the baseline field's newest list.
 
-        All cohorts, baseline included, go through one enrichment join and one
-        count aggregation; an account on several lists counts in each.
+        Accounts of all cohorts, baseline included, go through one enrichment
+        join and one count aggregation; an account on several lists counts in each.
         """
         members = self.newest_lists([*fields, baseline_field])
-        counts = self.cohort_counts(members)
-        shares = production_shares(counts, self.vocab, keys=(COHORT, "uid"))
-        return self.compare(shares, list(fields), baseline_field)
+        return self.compare(self.member_shares(members), list(fields), baseline_field)
 
     # -- exploratory rules --------------------------------------------------
-    def observed_share_table(self, rows: DataFrame, keys: Sequence[str],
-                             draw_keys: tuple[str, str] = ("uid", "fan_uid")) -> DataFrame:
-        """Exploratory shares ``s<ord>`` per ``keys`` from fan rows, no sampling."""
-        feats = standardize_features(rows, EXPLORATORY, keys=tuple(dict.fromkeys(
-            [*keys, *draw_keys])), draw_keys=draw_keys)
-        wide = wide_counts(feats, self.vocab, list(keys), observed=True)
-        return observed_shares(wide, self.vocab, keys=tuple(keys))
-
     def exploratory_model(self, target_field: str, baseline_field: str) -> DataFrame:
         """t and p of baseline minus target per value, under the exploratory rules."""
         members = self.newest_lists([target_field, baseline_field])
-        shares = self.observed_share_table(self.fan_rows(members), [COHORT, "uid"])
-        return self.compare(shares, [target_field], baseline_field, sign=-1).drop(COHORT)
+        feats = standardize_features(self.fan_rows(members), EXPLORATORY)
+        shares = observed_shares(wide_counts(feats, self.vocab, ["uid"], observed=True), self.vocab)
+        return self.compare(shares.join(members, "uid"), [target_field], baseline_field,
+                            sign=-1).drop(COHORT)

@@ -12,6 +12,16 @@ returns.  The jobs live in topical modules:
 
 from __future__ import annotations
 
+from fanlens.plans.campaign_jobs import (
+    FIELD_AUDIENCE_OVERLAP_SQL,
+    FIELD_AUDIENCE_SEGMENTS_SQL,
+    field_audience_overlap,
+    field_audience_segments,
+    field_run_on_built_baseline,
+    long_list_model,
+    lookalike_accounts,
+    model_from_count_records,
+)
 from fanlens.plans.model_jobs import (
     ACTIVE_DAYS_SQL,
     COHORT_EDGES_SQL,
@@ -90,76 +100,3 @@ from fanlens.plans.graph_jobs import (
     follower_count_quantiles,
     largest_audiences,
 )
-
-__all__ = [
-    "ACTIVE_DAYS_SQL",
-    "COHORT_EDGES_SQL",
-    "SAMPLE_EDGES_SQL",
-    "VALID_FAN_PROFILES_SQL",
-    "baseline_records",
-    "cohort_audience_summary",
-    "cohort_edges",
-    "enrich_field_fans",
-    "every_field_model",
-    "exploratory_comparison",
-    "field_cohort_model",
-    "field_model_with_publish",
-    "field_significance",
-    "list_backfill",
-    "list_drift",
-    "sampled_edges",
-    "top_significant_features",
-    "user_active_days",
-    "valid_fan_profiles",
-    "write_field_ttest_report",
-    "ACCOUNT_PROFILES_SQL",
-    "AUDIENCE_COUNTS_SQL",
-    "COHORT_MOMENTS_SQL",
-    "FEATURE_COUNTS_SQL",
-    "FEATURE_SHARES_SQL",
-    "IMPUTE_GENDER_SQL",
-    "READ_COUNT_RECORDS_SQL",
-    "RECORD_SHARE_ROWS_SQL",
-    "SHARE_VECTORS_SQL",
-    "VALIDATE_COUNT_RECORDS_SQL",
-    "account_profiles",
-    "count_job",
-    "count_record_check",
-    "count_records_table",
-    "exported_feature_counts",
-    "fan_rows_table",
-    "imputed_gender",
-    "production_features",
-    "record_cohort_moments",
-    "record_share_vectors",
-    "record_shares",
-    "share_report_table",
-    "ttest_report_table",
-    "vocabulary_table",
-    "EXPORT_NTH_SNAPSHOT_SQL",
-    "LATEST_SNAPSHOT_SQL",
-    "LIST_SNAPSHOTS_SQL",
-    "READ_DATASET_SQL",
-    "SCAN_SNAPSHOT_SQL",
-    "export_dataset",
-    "export_nth_list",
-    "latest_lists",
-    "list_list_snapshots",
-    "published_model_version",
-    "read_registered_dataset",
-    "scan_list_snapshot",
-    "AUDIENCE_SIZE_REPORT_SQL",
-    "DIMENSION_REPEAT_CHECK_SQL",
-    "DISTINCT_ACCOUNTS_SQL",
-    "FOLLOWER_HISTOGRAM_SQL",
-    "LARGEST_AUDIENCES_SQL",
-    "accounts_with_fans",
-    "approx_accounts_with_fans",
-    "approx_fans_per_account",
-    "attribute_repeat_check",
-    "audience_size_report",
-    "draw_baseline_accounts",
-    "follower_count_histogram",
-    "follower_count_quantiles",
-    "largest_audiences",
-]

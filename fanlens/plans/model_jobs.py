@@ -9,7 +9,7 @@ from fanlens.functions.sql import string_array
 from fanlens.operators.compare import MODEL_COLUMNS, significance, vocab_lookup
 from fanlens.operators.counting import long_counts
 from fanlens.operators.enrich import active_days, valid_profiles
-from fanlens.operators.sampling import sample_edges
+from fanlens.operators.sampling import edge_draw, sample_edges
 from fanlens.operators.shares import production_shares
 from fanlens.plans import reference_sql as ref
 from fanlens.plans.audience import (ALL_FIELDS, Audience, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
@@ -26,7 +26,7 @@ def cohort_edges(spark: SparkSession, base_dir: str, field: str = "car",
                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Edges at the as-of date whose account is on the field's newest list."""
     a = Audience(spark, base_dir, RunParams(as_of=as_of))
-    return a.cohort_edges(a.newest_lists([field])).select("uid", "fan_uid")
+    return a.account_edges(a.newest_lists([field]))
 
 
 def valid_fan_profiles(spark: SparkSession, base_dir: str,
@@ -53,7 +53,7 @@ def enrich_field_fans(spark: SparkSession, base_dir: str, field: str = "car",
                       params: RunParams | None = None, out_dir: str | None = None) -> DataFrame:
     """One field's fan rows, written as ``\\x01`` text and read back."""
     a = Audience(spark, base_dir, params or RunParams())
-    rows = a.fan_rows(a.newest_lists([field])).drop(COHORT)
+    rows = a.fan_rows(a.newest_lists([field]))
     path = output_path(spark, f"fan-rows-{field}", out_dir)
     sinks.write_fan_rows(rows, path)
     return parse_fan_rows(spark.read.text(path), line_col="value")
@@ -94,10 +94,20 @@ def every_field_model(spark: SparkSession, base_dir: str, fields=ALL_FIELDS,
             .select("field", *MODEL_COLUMNS))
 
 
+def record_model(a: Audience, target: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The comparison table of two sets of count record lines."""
+    sets = [read_count_records_wide(lines, a.vocab).withColumn(COHORT, F.lit(name))
+            for name, lines in (("target", target), ("baseline", baseline))]
+    shares = production_shares(sets[0].unionByName(sets[1]), a.vocab, keys=(COHORT, "uid"))
+    return a.compare(shares, ["target"], "baseline").drop(COHORT)
+
+
 def field_model_with_publish(spark: SparkSession, base_dir: str, field: str = "car",
                              publish_dt: str = "20251001", params: RunParams | None = None,
-                             out_dir: str | None = None, table: str | None = None) -> DataFrame:
-    """The one-field run against the prebuilt baseline count records.
+                             out_dir: str | None = None, table: str | None = None,
+                             baseline_path: str | None = None) -> DataFrame:
+    """The one-field run against stored baseline count records: those that
+    :func:`baseline_records` wrote to ``baseline_path``, else the prebuilt table.
 
     Writes the field's fan rows as text and its count records, writes the
     model as headerless CSV in vocabulary order, publishes it as partition
@@ -107,20 +117,18 @@ def field_model_with_publish(spark: SparkSession, base_dir: str, field: str = "c
     a = Audience(spark, base_dir, params or RunParams())
     rows = a.fan_rows(a.newest_lists([field]))
     fan_path = output_path(spark, f"fan-rows-{field}", out_dir)
-    sinks.write_fan_rows(rows.drop(COHORT), fan_path)
+    sinks.write_fan_rows(rows, fan_path)
     # The rest of the run reads the fan rows back from the written text.
     written = parse_fan_rows(spark.read.text(fan_path), line_col="value")
-    target = a.counts(written.withColumn(COHORT, F.lit(field)))
+    target = a.counts(written)
     rec_path = output_path(spark, f"count-records-{field}", out_dir)
     sinks.write_count_records(target, a.vocab, rec_path)
-    target = read_count_records_wide(spark.read.text(rec_path), a.vocab, line_col="value")
-    baseline = read_count_records_wide(a.tables.count_record_lines, a.vocab)
-    counts = target.withColumn(COHORT, F.lit("target")).unionByName(
-        baseline.withColumn(COHORT, F.lit("baseline")))
-    shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
+    baseline = (spark.read.text(baseline_path).withColumnRenamed("value", "line")
+                if baseline_path else a.tables.count_record_lines)
+    model = record_model(a, spark.read.text(rec_path).withColumnRenamed("value", "line"), baseline)
     # The model is 110 rows; materialise it once for both of its outputs.
     checkpoint_root(spark)
-    model = a.compare(shares, ["target"], "baseline").drop(COHORT).checkpoint(eager=True)
+    model = model.checkpoint(eager=True)
     sinks.write_model_csv(model, output_path(spark, f"model-csv-{field}", out_dir))
     table = table or output_path(spark, "published-models", out_dir)
     sinks.publish_model(model, table, field, publish_dt)
@@ -132,7 +140,7 @@ def baseline_records(spark: SparkSession, base_dir: str, baseline_field: str = B
                      params: RunParams | None = None, out_dir: str | None = None) -> DataFrame:
     """Count records of the baseline field's accounts, written for later field runs."""
     a = Audience(spark, base_dir, params or RunParams())
-    counts = a.cohort_counts(a.newest_lists([baseline_field])).drop(COHORT)
+    counts = a.account_counts(a.newest_lists([baseline_field]))
     path = output_path(spark, "baseline-count-records", out_dir)
     sinks.write_count_records(counts, a.vocab, path)
     wide = read_count_records_wide(spark.read.text(path), a.vocab, line_col="value")
@@ -160,19 +168,17 @@ def list_backfill(spark: SparkSession, base_dir: str, field: str = "car",
                   out_dir: str | None = None, table: str | None = None) -> DataFrame:
     """The field's model rebuilt for each of its list dates; one partition per date.
 
-    Every list version and the baseline go through one enrichment join and
-    one count aggregation, keyed by list date.
+    The accounts of every list version and of the baseline are enriched and
+    counted once.
     """
     a = Audience(spark, base_dir, params or RunParams())
-    dates = [r.dt for r in a.tables.cohort_members.where(F.col("field") == field)
+    dates = [r.dt for r in a.member_lists.where(F.col("field") == field)
              .select("dt").distinct().collect()]
     # List dates are yyyyMMdd text, so they never collide with this cohort name.
     base_name = "baseline"
     members = a.all_lists(field).unionByName(
         a.newest_lists([baseline_field]).withColumn(COHORT, F.lit(base_name)))
-    counts = a.cohort_counts(members)
-    shares = production_shares(counts, a.vocab, keys=(COHORT, "uid"))
-    model = a.compare(shares, sorted(dates), base_name).withColumnRenamed(COHORT, "list_dt")
+    model = a.compare(a.member_shares(members), sorted(dates), base_name).withColumnRenamed(COHORT, "list_dt")
     table = table or output_path(spark, f"backfill-{field}", out_dir)
     sinks.publish_partitions(model.withColumn("field", F.lit(field))
                              .withColumnRenamed("list_dt", "dt"), table)
@@ -223,25 +229,19 @@ def cohort_audience_summary(spark: SparkSession, base_dir: str,
     """Per field's newest list: members, members with fans, fan rows, surviving accounts."""
     p = params or RunParams()
     a = Audience(spark, base_dir, p)
-    lists = latest_snapshot(a.tables.cohort_members)
-    members = lists.select(F.col("field").alias(COHORT), "uid").distinct()
-    per_list = lists.groupBy("field").agg(F.max("dt").alias("list_dt"),
-                                          F.count_distinct("uid").alias("members"))
-    accounts = (a.tables.follow_edges.where(F.col("dt") == p.as_of)
-                .select("uid").distinct())
-    with_fans = (members.join(accounts, "uid", "left_semi").groupBy(COHORT)
-                 .agg(F.count(F.lit(1)).alias("members_with_fans")))
-    rows = a.fan_rows(members)
-    fan_rows = rows.groupBy(COHORT).agg(F.count(F.lit(1)).alias("fan_rows"))
-    kept = a.counts(rows).groupBy(COHORT).agg(F.count(F.lit(1)).alias("kept_accounts"))
-    out = (per_list.withColumnRenamed("field", COHORT)
-           .join(with_fans, COHORT, "left").join(fan_rows, COHORT, "left")
-           .join(kept, COHORT, "left"))
-    return out.select(
-        F.col(COHORT).alias("field"), "list_dt",
-        F.col("members").cast("bigint").alias("members"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("members_with_fans", "fan_rows", "kept_accounts")]).orderBy("field")
+    lists = latest_snapshot(a.member_lists)
+    members = lists.select(F.col("field").alias(COHORT), "dt", "uid").distinct()
+    edges = a.stored_edges(members)
+    with_fans = edges.select("uid").distinct().withColumn("has_fans", F.lit(1))
+    drawn = edge_draw(F.col("uid"), F.col("fan_uid")) < F.lit(float(p.fraction))
+    rows = a.enrich(edges).groupBy("uid").agg(F.count(F.lit(1)).alias("rows"),
+                                              F.count_if(drawn).alias("drawn"))
+    return (members.join(with_fans, "uid", "left").join(rows, "uid", "left")
+            .groupBy(F.col(COHORT).alias("field"), F.col("dt").alias("list_dt"))
+            .agg(F.count(F.lit(1)).alias("members"), F.count("has_fans").alias("members_with_fans"),
+                 F.coalesce(F.sum("rows"), F.lit(0)).alias("fan_rows"),
+                 F.count_if(F.col("drawn") > p.min_fans).alias("kept_accounts"))
+            .orderBy("field"))
 
 
 def write_field_ttest_report(spark: SparkSession, base_dir: str, path: str, field: str = "car",

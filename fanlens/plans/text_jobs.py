@@ -133,13 +133,12 @@ def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
                 draw_keys=("uid_text", "fan_text"))
     shares = observed_shares(wide_counts(feats, vocab, ["uid"], observed=True), vocab)
     labels = [f"{FEATURE_NAMES_ZH[v.feat_idx]}-{v.val_label}" for v in vocab.values]
-    profiles = share_rows(shares, vocab, ["uid"]).select(
+    # One wide row per account is kept for both the reports and the result.
+    checkpoint_root(spark)
+    profiles = share_rows(shares.checkpoint(eager=True), vocab, ["uid"]).select(
         "uid", F.col("ord").cast("int").alias("ord"),
         vocab_lookup(vocab, "feat").alias("feat"), vocab_lookup(vocab, "val").alias("val"),
         F.expr(f"element_at({string_array(labels)}, ord + 1)").alias("label"), "share")
-    # Written once to the checkpoint folder, then both the reports and the result read it.
-    checkpoint_root(spark)
-    profiles = profiles.checkpoint(eager=True)
     path = report_path or output_path(spark, "account-reports", out_dir)
     sinks.write_account_reports(profiles, path, per_account)
     return profiles

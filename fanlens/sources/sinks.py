@@ -53,7 +53,7 @@ def write_model_csv(model: DataFrame, path: str) -> None:
 
     A model has one row per vocabulary value, so it is written as one file.
     """
-    ordered = model.orderBy("ord").select(*MODEL_COLUMNS).coalesce(1)
+    ordered = model.repartition(1).sortWithinPartitions("ord").select(*MODEL_COLUMNS)
     write_lines(ordered.select(delimited_line(MODEL_COLUMNS, ",", "nan").alias("value")), path)
 
 
@@ -109,7 +109,8 @@ def ttest_report_lines(report: DataFrame) -> DataFrame:
 
 def write_ttest_report(report: DataFrame, path: str) -> None:
     """Write :func:`ttest_report_lines` as one ordered text file (one line per value)."""
-    lines = ttest_report_lines(report).orderBy("ord").select("value").coalesce(1)
+    lines = (ttest_report_lines(report).repartition(1)
+             .sortWithinPartitions("ord").select("value"))
     write_lines(lines, path)
 
 
@@ -123,17 +124,16 @@ def account_report_lines(profiles: DataFrame) -> DataFrame:
 def write_account_reports(profiles: DataFrame, path: str, per_account: bool = True) -> None:
     """Write each account's report lines in ``ord`` order.
 
-    ``per_account`` writes one folder ``uid=<uid>`` per account, for short
-    account lists.  Otherwise one dataset, each line prefixed by the
-    account and a tab, with an account's lines contiguous and ordered.
+    ``per_account`` writes one text folder ``uid=<uid>`` per account, for short
+    account lists.  Otherwise one Parquet dataset ``uid, ord, value`` whose
+    ``value`` is the report line.
     """
     lines = account_report_lines(profiles)
-    ordered = lines.repartition("uid").sortWithinPartitions("uid", "ord")
     if per_account:
+        ordered = lines.repartition("uid").sortWithinPartitions("uid", "ord")
         ordered.select("uid", "value").write.mode("overwrite").partitionBy("uid").text(path)
     else:
-        write_lines(ordered.select(F.concat(F.col("uid").cast("string"), F.lit("\t"),
-                                            F.col("value")).alias("value")), path)
+        lines.write.mode("overwrite").parquet(path)
 
 
 def write_id_list(ids: DataFrame, path: str, col: str = "uid") -> None:

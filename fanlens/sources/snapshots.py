@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.operators.sizing import broadcast_if_small
-from fanlens.sources.tables import table_path
+from fanlens.sources.tables import read_table
 
 
 class SnapshotOutOfRange(IndexError):
@@ -111,5 +111,5 @@ def read_dataset(spark: SparkSession, base_dir: str, kind: str, field: str, n: i
     reg = dict(DEFAULT_REGISTRY if registry is None else registry)
     if kind not in reg:
         raise KeyError(f"unknown dataset kind {kind!r}; known kinds: {', '.join(reg)}")
-    df = spark.read.parquet(table_path(base_dir, reg[kind]))
+    df = read_table(spark, base_dir, reg[kind])
     return nth_latest_snapshot(df, field, n)

@@ -27,7 +27,12 @@ TABLE_SCHEMAS: dict[str, str] = {
     "user_totals": "uid bigint, fans_num bigint",
     "fan_row_lines": "line string",
     "count_record_lines": "line string",
+    "field_rosters": "uid bigint, field string, dt string",
     "vocab_lines": "line string",
+    # Published models, partitioned by field and dt.
+    "fan_statistics": ("feat string, val string, cnt_wh double, cnt_cu double, mean_wh double, "
+                       "mean_cu double, var_wh double, var_cu double, t_val double, "
+                       "p_val double, diff double, extend string, field string, dt string"),
 }
 
 SCHEMAS: dict[str, list[str]] = {

@@ -152,19 +152,22 @@ def read_count_records_wide(lines: DataFrame, vocab: Vocabulary,
     """Dense counts per account from ``uid<>idx-val:cnt,...`` records.
 
     One row per account with ``c<ord>`` for every vocabulary value, 0 when the
-    record lacks the key.  Keys outside the vocabulary are ignored.  An
-    account on two lines or a key repeated within a line fails the job.
+    record lacks the key.  Keys outside the vocabulary are ignored.  A
+    line without an account, an account on two lines or a key repeated within a
+    line fails the job.
     """
     recs = _record_parts(lines, line_col).select(
         F.col("uid_text").try_cast("bigint").alias("uid"), "rest")
     grouped = recs.groupBy("uid").agg(F.count(F.lit(1)).alias("_lines"),
                                      F.any_value("rest").alias("rest"))
+    no_account = F.raise_error(F.lit("a count record does not start with an account number"))
     uid_txt = F.coalesce(F.col("uid").cast("string"), F.lit("NULL"))
     pairs = F.split(F.coalesce(F.col("rest"), F.lit("")), ",")
     keys = _pair_keys(pairs)
     checked = grouped.select(
         "uid",
-        F.when(F.col("_lines") > 1,
+        F.when(F.col("uid").isNull(), no_account)
+        .when(F.col("_lines") > 1,
                F.raise_error(F.concat(F.lit("account "), uid_txt,
                                       F.lit(" has more than one count record"))))
         .when(F.size(keys) != F.size(F.array_distinct(keys)),
@@ -239,14 +242,16 @@ def share_reports_to_table(lines: DataFrame, line_col: str = "value",
 
     Lines read ``<ord>--<text> ##<label>## <text> : <share>``; after trimming,
     lines that do not split into exactly two parts on ``": "`` are skipped.
-    The account comes from the file path: a ``uid=<n>`` folder of a
-    partitioned report, else the file's base name.
+    The account is the ``uid`` column if there is one.  Else it comes from the file
+    path: a ``uid=<n>`` folder of a partitioned report, or the file's base name.
     """
     parts = F.split(F.trim(F.col(line_col)), ": ", -1)
-    path = F.col(path_col)
-    from_dir = F.regexp_extract(path, "uid=(-?[0-9]+)(/|$)", 1)
-    from_name = F.regexp_extract(path, "([^/]+)$", 1)
-    uid = F.when(from_dir != F.lit(""), from_dir).otherwise(from_name).try_cast("bigint")
+    if "uid" in lines.columns:
+        uid = F.col("uid")
+    else:
+        from_dir = F.regexp_extract(path_col, "uid=(-?[0-9]+)(/|$)", 1)
+        from_name = F.regexp_extract(path_col, "([^/]+)$", 1)
+        uid = F.when(from_dir != F.lit(""), from_dir).otherwise(from_name).try_cast("bigint")
     return (lines.select(parts.alias("_p"), uid.alias("uid"))
             .where(F.size("_p") == 2)
             .select("uid",

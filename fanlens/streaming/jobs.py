@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fanlens.operators.counting import long_counts, wide_counts
-from fanlens.operators.enrich import MAIN_CHANNEL
+from fanlens.operators.enrich import active_days
 from fanlens.operators.features import PRODUCTION, standardize_features
 from fanlens.session import ensure_wide_codegen, run_folder
 from fanlens.sources.tables import TABLE_SCHEMAS, read_table
@@ -68,7 +68,7 @@ def _start(agg: DataFrame, table: str, checkpoint: str, name: str,
     use_rocksdb_state(agg.sparkSession)
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(batch_writer(table)).queryName(name))
+              .foreachBatch(batch_writer(table, ["uid"])).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -94,64 +94,18 @@ def read_audience_sizes(spark: SparkSession, table: str) -> DataFrame:
 
 # --- active days --------------------------------------------------------------
 
-def active_day_stream(posts: DataFrame, start: str, end: str,
-                      channel: tuple[str, str] = MAIN_CHANNEL) -> DataFrame:
-    """Per user and day in ``[start, end]`` on the main channel: any repost, any original post.
-
-    Late rows update their day whenever they land; re-delivered rows change
-    nothing.  The state holds at most one entry per user and window day.
-    """
-    kept = posts.where(F.col("dt").between(start, end)
-                       & (F.col("platform_code") == channel[0])
-                       & (F.col("app_class_code") == channel[1]))
-    return kept.groupBy("uid", "dt").agg(
-        F.max(F.coalesce(F.col("tran_cnt") > 0, F.lit(False)).cast("int")).alias("tran"),
-        F.max(F.coalesce(F.col("orig_cnt") > 0, F.lit(False)).cast("int")).alias("orig"))
-
-
-_DAY_SCHEMA = "uid bigint, dt string, tran int, orig int"
-_USER_SCHEMA = "uid bigint, tran_days bigint, orig_days bigint"
-
-
-def active_day_writer(days_table: str, users_table: str):
-    """``foreachBatch`` function keeping a per-day table and a per-user table.
-
-    Each batch's changed (user, day) rows go to ``days_table``; the users they
-    touch get their day counts recomputed from that table and written to
-    ``users_table``.  Both writes are keyed by the batch id, so a replayed
-    batch rewrites its own output.
-    """
-    write_days = batch_writer(days_table)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_days(batch, batch_id)
-        spark = batch.sparkSession
-        touched = batch.select("uid").distinct()
-        days = read_latest(spark, days_table, ["uid", "dt"], _DAY_SCHEMA)
-        per_user = (days.join(touched, "uid", "left_semi").groupBy("uid")
-                    .agg(F.sum("tran").cast("bigint").alias("tran_days"),
-                         F.sum("orig").cast("bigint").alias("orig_days")))
-        per_user.write.mode("overwrite").parquet(f"{users_table}/batch={batch_id}")
-    return write
-
-
 def start_active_days(posts: DataFrame, table: str, checkpoint: str, start: str, end: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the active-day stream; ``table`` gets ``days`` and ``users`` upsert tables."""
-    use_rocksdb_state(posts.sparkSession)
-    writer = (active_day_stream(posts, start, end).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(active_day_writer(f"{table}/days", f"{table}/users"))
-              .queryName("active_days"))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Start the active-day stream.
+
+    The state holds each user's days of the window, so late rows count whenever
+    they land and re-delivered rows change nothing.
+    """
+    return _start(active_days(posts, start, end), table, checkpoint, "active_days", available_now)
 
 
 def read_active_days(spark: SparkSession, table: str) -> DataFrame:
-    """``uid, tran_days, orig_days`` from the per-user upsert table."""
-    users = read_latest(spark, f"{table}/users", ["uid"], _USER_SCHEMA)
-    return users.where((F.col("tran_days") > 0) | (F.col("orig_days") > 0))
+    return read_latest(spark, table, ["uid"], "uid bigint, tran_days bigint, orig_days bigint")
 
 
 # --- feature counts -------------------------------------------------------------

@@ -23,7 +23,7 @@ def model_plan(spark):
 @pytest.fixture(scope="module")
 def edge_plan(spark):
     a = Audience(spark, folder("sf0.001"))
-    return formatted(sample_edges(a.cohort_edges(a.newest_lists(["car", "common"])), 0.1))
+    return formatted(sample_edges(a.account_edges(a.newest_lists(["car", "common"])), 0.1))
 
 
 def _scan(text: str, table: str) -> str:
@@ -45,7 +45,8 @@ def test_attribute_scans_are_pruned_and_filtered(model_plan):
 
 
 def test_attribute_tables_are_reduced_to_cohort_fans(model_plan):
-    assert model_plan.count("LeftSemi") >= 6
+    # A short list of fans reduces each of the six tables by a broadcast, before any shuffle.
+    assert model_plan.count("BroadcastHashJoin LeftSemi") >= 6
 
 
 def test_edge_scan_is_pruned_and_sampled_before_any_shuffle(edge_plan):

@@ -28,6 +28,8 @@ CASES = {
     "share_vectors": (jobs.record_share_vectors, jobs.SHARE_VECTORS_SQL),
     "cohort_moments": (jobs.record_cohort_moments, jobs.COHORT_MOMENTS_SQL),
     "cohort_edges": (jobs.cohort_edges, jobs.COHORT_EDGES_SQL),
+    "field_audience_overlap": (jobs.field_audience_overlap, jobs.FIELD_AUDIENCE_OVERLAP_SQL),
+    "field_audience_segments": (jobs.field_audience_segments, jobs.FIELD_AUDIENCE_SEGMENTS_SQL),
     "valid_fan_profiles": (jobs.valid_fan_profiles, jobs.VALID_FAN_PROFILES_SQL),
     "active_days": (jobs.user_active_days, jobs.ACTIVE_DAYS_SQL),
     "sample_edges": (jobs.sampled_edges, jobs.SAMPLE_EDGES_SQL),

@@ -17,6 +17,7 @@ from fanlens.sources.tables import read_table
 from fanlens.sources.text import parse_fan_rows
 from fanlens.sources.vocabulary import Vocabulary
 from fanlens.streaming import jobs as st
+from fanlens.streaming.upsert import batch_writer
 
 from .conftest import assert_same_rows, folder
 
@@ -83,3 +84,19 @@ def test_feature_counts_survive_restart(spark):
     quarantined = spark.read.parquet(os.path.join(work, "quarantine"))
     assert quarantined.count() == lines.where(
         F.size(F.split("line", "\\x01", -1)) != 15).count()
+
+
+def test_a_fresh_checkpoint_counts_anew_and_parts_carry_over(spark):
+    work = tempfile.mkdtemp(prefix="fanlens-stream-")
+    landing, table = os.path.join(work, "landing"), os.path.join(work, "table")
+    edges = spark.range(12).selectExpr("id % 2 AS uid", "id AS fan_uid", "'20250930' AS dt")
+    edges.repartition(6, "fan_uid").write.parquet(landing)
+    agg = st.audience_size_stream
+    for name, files in (("first", 1), ("second", 100)):
+        stream = st.file_stream(spark, landing, st.FOLLOW_EDGES_SCHEMA, max_files_per_trigger=files)
+        q = (agg(stream, "20250930").writeStream.outputMode("update")
+             .option("checkpointLocation", os.path.join(work, name))
+             .foreachBatch(batch_writer(table, ["uid"], part_batches=2))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert {r.uid: r.fan_rows for r in st.read_audience_sizes(spark, table).collect()} == {0: 6, 1: 6}
