@@ -32,6 +32,7 @@ JOBS = {
     "field_run_on_built_baseline": jobs.field_run_on_built_baseline,
     "model_from_count_records": jobs.model_from_count_records,
     "lookalike_accounts": jobs.lookalike_accounts,
+    "field_account_profiles": jobs.field_account_profiles,
     "field_audience_overlap": jobs.field_audience_overlap,
     "field_audience_segments": jobs.field_audience_segments,
     "enrich_fans": jobs.enrich_field_fans,

@@ -8,16 +8,18 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fanlens.functions.sql import quote
+from fanlens.operators.compare import vocab_lookup
 from fanlens.operators.counting import wide_counts
 from fanlens.operators.enrich import enrich_edges, valid_profiles
-from fanlens.operators.features import standardize_features
-from fanlens.operators.shares import production_shares
+from fanlens.operators.features import EXPLORATORY, standardize_features
+from fanlens.operators.shares import observed_shares, production_shares
 from fanlens.plans import reference_sql as ref
 from fanlens.plans.audience import (ALL_FIELDS, Audience, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
                                     LONG_LISTS, RunParams)
-from fanlens.plans.model_jobs import (baseline_records, field_cohort_model,
+from fanlens.plans.model_jobs import (baseline_records, enrich_field_fans, field_cohort_model,
                                       field_model_with_publish, record_model)
 from fanlens.plans.outputs import model_in_order, output_path
+from fanlens.plans.text_jobs import profile_label
 from fanlens.session import checkpoint_root
 from fanlens.sources import sinks
 from fanlens.sources.text import parse_fan_rows
@@ -60,6 +62,28 @@ def model_from_count_records(spark: SparkSession, base_dir: str,
     return model_in_order(model)
 
 
+def field_account_profiles(spark: SparkSession, base_dir: str, field: str = "car",
+                           params: RunParams = LONG_LISTS, out_dir: str | None = None) -> DataFrame:
+    """Counts and labelled shares of each listed account's audience, from the field's fan rows
+    as exported; also written as count records and report lines."""
+    rows = enrich_field_fans(spark, base_dir, field, params, out_dir)
+    vocab = Audience(spark, base_dir, params).vocab
+    counts = wide_counts(standardize_features(rows), vocab, ["uid"])
+    shares = observed_shares(wide_counts(standardize_features(rows, EXPLORATORY), vocab, ["uid"],
+                                         observed=True), vocab)
+    checkpoint_root(spark)
+    wide = counts.join(shares, "uid").checkpoint(eager=True)
+    sinks.write_count_records(wide, vocab, output_path(spark, f"profile-records-{field}", out_dir))
+    cells = ", ".join(f"named_struct('ord', {v.ord}, 'cnt', c{v.ord}, 'share', s{v.ord})"
+                      for v in vocab.values)
+    profiles = wide.selectExpr("uid", f"inline(array({cells}))").select(
+        "uid", "ord", vocab_lookup(vocab, "feat").alias("feat"),
+        vocab_lookup(vocab, "val").alias("val"), profile_label(vocab).alias("label"), "cnt", "share")
+    sinks.write_account_reports(profiles, output_path(spark, f"profile-reports-{field}", out_dir),
+                                per_account=False)
+    return profiles
+
+
 def lookalike_accounts(spark: SparkSession, base_dir: str, field: str = "car",
                        params: RunParams = LONG_LISTS) -> DataFrame:
     """Accounts outside a field's list, with how far their audience is from the listed ones'.
@@ -139,21 +163,22 @@ WHERE e.dt = '20250930' AND e.fan_uid IS NOT NULL"""
 
 
 FIELD_AUDIENCE_OVERLAP_SQL = f"""
-WITH fans AS ({_FIELD_FANS_SQL}), names AS (SELECT unnest({list(ALL_FIELDS)}) AS field)
-SELECT a.field AS field_a, b.field AS field_b,
-       (SELECT count(*) FROM fans WHERE field = a.field) AS fans_a,
-       (SELECT count(*) FROM fans WHERE field = b.field) AS fans_b,
-       (SELECT count(*) FROM fans x JOIN fans y ON x.uid = y.uid
-        WHERE x.field = a.field AND y.field = b.field) AS shared,
-       shared / nullif(fans_a + fans_b - shared, 0) AS overlap
-FROM names a JOIN names b ON a.field < b.field"""
+WITH fans AS ({_FIELD_FANS_SQL}), names AS (SELECT unnest({list(ALL_FIELDS)}) AS field),
+sizes AS (SELECT n.field, count(f.uid) AS fans FROM names n LEFT JOIN fans f ON f.field = n.field
+          GROUP BY n.field),
+common_fans AS (SELECT x.field AS a, y.field AS b, count(*) AS shared
+         FROM fans x JOIN fans y ON x.uid = y.uid AND x.field < y.field GROUP BY ALL)
+SELECT a.field AS field_a, b.field AS field_b, a.fans AS fans_a, b.fans AS fans_b,
+       coalesce(c.shared, 0) AS shared,
+       coalesce(c.shared, 0) / nullif(a.fans + b.fans - coalesce(c.shared, 0), 0) AS overlap
+FROM sizes a JOIN sizes b ON a.field < b.field LEFT JOIN common_fans c ON c.a = a.field AND c.b = b.field"""
 
 
 FIELD_AUDIENCE_SEGMENTS_SQL = f"""
-SELECT f.field, p.gender, d.age, p.prov_id, count(DISTINCT f.uid) AS fans,
-       fans / sum(fans) OVER (PARTITION BY f.field) AS share
-FROM ({_FIELD_FANS_SQL}) f
-JOIN user_profile p ON p.uid = f.uid AND p.dt = '20250930'
-     AND (p.user_status IS NULL OR p.user_status NOT IN ('7', '8'))
-LEFT JOIN birth_decade d ON d.uid = f.uid
-GROUP BY ALL"""
+SELECT *, fans / sum(fans) OVER (PARTITION BY field) AS share FROM (
+  SELECT f.field, p.gender, d.age, p.prov_id, count(DISTINCT f.uid) AS fans
+  FROM ({_FIELD_FANS_SQL}) f
+  JOIN user_profile p ON p.uid = f.uid AND p.dt = '20250930'
+       AND (p.user_status IS NULL OR p.user_status NOT IN ('7', '8'))
+  LEFT JOIN birth_decade d ON d.uid = f.uid
+  GROUP BY ALL)"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 from fanlens.plans.campaign_jobs import (
     FIELD_AUDIENCE_OVERLAP_SQL,
     FIELD_AUDIENCE_SEGMENTS_SQL,
+    field_account_profiles,
     field_audience_overlap,
     field_audience_segments,
     field_run_on_built_baseline,

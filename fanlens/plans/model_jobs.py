@@ -56,7 +56,7 @@ def enrich_field_fans(spark: SparkSession, base_dir: str, field: str = "car",
     rows = a.fan_rows(a.newest_lists([field]))
     path = output_path(spark, f"fan-rows-{field}", out_dir)
     sinks.write_fan_rows(rows, path)
-    return parse_fan_rows(spark.read.text(path), line_col="value")
+    return parse_fan_rows(spark.read.text(path), line_col="value", escaped=True)
 
 
 def field_cohort_model(spark: SparkSession, base_dir: str, field: str = "car",
@@ -119,7 +119,7 @@ def field_model_with_publish(spark: SparkSession, base_dir: str, field: str = "c
     fan_path = output_path(spark, f"fan-rows-{field}", out_dir)
     sinks.write_fan_rows(rows, fan_path)
     # The rest of the run reads the fan rows back from the written text.
-    written = parse_fan_rows(spark.read.text(fan_path), line_col="value")
+    written = parse_fan_rows(spark.read.text(fan_path), line_col="value", escaped=True)
     target = a.counts(written)
     rec_path = output_path(spark, f"count-records-{field}", out_dir)
     sinks.write_count_records(target, a.vocab, rec_path)

@@ -3,7 +3,7 @@ the report texts; counting, shares and audience reports of exported accounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fanlens.functions.bands import impute_gender_sql
 from fanlens.functions.draws import GENDER_SALT, uniform_draw_sql
@@ -123,6 +123,12 @@ def record_cohort_moments(spark: SparkSession, base_dir: str) -> DataFrame:
                                    "n", "mean", "var_pop", "var_samp")
 
 
+def profile_label(vocab: Vocabulary) -> Column:
+    """The report label ``<feature>-<value>`` of the value numbered ``ord``."""
+    labels = string_array(f"{FEATURE_NAMES_ZH[v.feat_idx]}-{v.val_label}" for v in vocab.values)
+    return F.expr(f"element_at({labels}, ord + 1)")
+
+
 def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                      per_account: bool = False, report_path: str | None = None) -> DataFrame:
     """Labelled audience make-up of every exported account, with report text per account."""
@@ -132,13 +138,12 @@ def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
     feats = standardize_features(a_rows, EXPLORATORY, keys=("uid", "uid_text", "fan_text"),
                 draw_keys=("uid_text", "fan_text"))
     shares = observed_shares(wide_counts(feats, vocab, ["uid"], observed=True), vocab)
-    labels = [f"{FEATURE_NAMES_ZH[v.feat_idx]}-{v.val_label}" for v in vocab.values]
     # One wide row per account is kept for both the reports and the result.
     checkpoint_root(spark)
     profiles = share_rows(shares.checkpoint(eager=True), vocab, ["uid"]).select(
         "uid", F.col("ord").cast("int").alias("ord"),
         vocab_lookup(vocab, "feat").alias("feat"), vocab_lookup(vocab, "val").alias("val"),
-        F.expr(f"element_at({string_array(labels)}, ord + 1)").alias("label"), "share")
+        profile_label(vocab).alias("label"), "share")
     path = report_path or output_path(spark, "account-reports", out_dir)
     sinks.write_account_reports(profiles, path, per_account)
     return profiles

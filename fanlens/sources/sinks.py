@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fanlens.operators.compare import MODEL_COLUMNS
 from fanlens.operators.counting import count_record_lines
-from fanlens.sources.text import FAN_ROW_NAMES, FAN_ROW_SEP, NULL_TEXT
+from fanlens.sources.text import (FAN_ROW_COLUMNS, FAN_ROW_NAMES, FAN_ROW_SEP, NULL_TEXT,
+                                  escape_text)
 from fanlens.sources.vocabulary import Vocabulary
 
 MODEL_SCHEMA = ("feat string, val string, cnt_wh double, cnt_cu double, mean_wh double, "
@@ -35,6 +36,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def write_fan_rows(rows: DataFrame, path: str, sep: str = FAN_ROW_SEP) -> None:
     """Fan rows as Hive text: 15 fields separated by ``\\x01``, NULL as ``\\N``."""
+    rows = rows.withColumns({name: escape_text(F.col(name)) for name, typ in FAN_ROW_COLUMNS
+                             if typ == "string"})
     write_lines(rows.select(delimited_line(FAN_ROW_NAMES, sep).alias("value")), path)
 
 

@@ -41,10 +41,33 @@ def split_fields(line: Column, sep: str) -> Column:
     return F.split(line, _literal_pattern(sep), -1)
 
 
-def _field(parts: Column, i: int, typ: str) -> Column:
+# Characters that would end a field or a line, and how exported text writes them.
+ESCAPES = {"\n": "\\n", "\r": "\\r", FAN_ROW_SEP: "\\1"}
+
+
+def escape_text(text: Column) -> Column:
+    """``text`` without separators or line ends; a backslash is doubled."""
+    out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, code in ESCAPES.items():
+        out = F.replace(out, F.lit(char), F.lit(code))
+    return out
+
+
+def unescape_text(text: Column) -> Column:
+    """The inverse of :func:`escape_text`."""
+    def plain(part: Column) -> Column:
+        for char, code in ESCAPES.items():
+            part = F.replace(part, F.lit(code), F.lit(char))
+        return part
+    parts = F.split(text, _literal_pattern("\\\\"), -1)
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(F.transform(parts, plain), "\\")
+                  ).otherwise(text)
+
+
+def _field(parts: Column, i: int, typ: str, escaped: bool = False) -> Column:
     raw = parts.getItem(i)
     if typ == "string":
-        return F.when(raw != F.lit(NULL_TEXT), raw)
+        return F.when(raw != F.lit(NULL_TEXT), unescape_text(raw) if escaped else raw)
     # Numeric fields: NULL unless the text is a decimal integer.
     return F.when(raw.rlike("^-?[0-9]+\\z"), raw.try_cast(typ))
 
@@ -111,17 +134,19 @@ def read_user_totals(spark, path: str) -> DataFrame:
 
 
 def parse_fan_rows(lines: DataFrame, sep: str = FAN_ROW_SEP, line_col: str = "line",
-                   keep_id_text: bool = False) -> DataFrame:
+                   keep_id_text: bool = False, escaped: bool = False) -> DataFrame:
     """Typed fan rows from lines of exactly 15 fields.
 
     ``\\N`` becomes NULL; other text is kept exactly.  With ``keep_id_text``
     the account and fan fields are also returned as written
-    (``uid_text``, ``fan_text``), for draws keyed on the text.
+    (``uid_text``, ``fan_text``), for draws keyed on the text.  ``escaped`` is for
+    lines written by this library, whose text went through :func:`escape_text`.
     """
     parts = F.col("_f")
     split = lines.select(split_fields(F.col(line_col), sep).alias("_f"))
     kept = split.where(F.size(parts) == len(FAN_ROW_COLUMNS))
-    cols = [_field(parts, i, typ).alias(name) for i, (name, typ) in enumerate(FAN_ROW_COLUMNS)]
+    cols = [_field(parts, i, typ, escaped).alias(name)
+            for i, (name, typ) in enumerate(FAN_ROW_COLUMNS)]
     if keep_id_text:
         cols += [parts.getItem(0).alias("uid_text"), parts.getItem(1).alias("fan_text")]
     return kept.select(*cols)

@@ -10,8 +10,12 @@ import pytest
 
 from fanlens.plans import jobs
 from fanlens.plans.audience import Audience, LONG_LISTS
+from fanlens.operators.counting import long_counts, wide_counts
+from fanlens.operators.features import standardize_features
 from fanlens.operators.shares import production_shares
-from fanlens.sources.text import read_count_records_wide, share_reports_to_table
+from fanlens.sources.sinks import write_fan_rows
+from fanlens.sources.text import (FAN_ROW_COLUMNS, parse_fan_rows, read_count_records_wide,
+                                  share_reports_to_table)
 
 from .conftest import assert_same_rows, folder, table_vocabulary
 
@@ -56,3 +60,25 @@ def test_a_record_without_an_account_fails(spark):
     lines = spark.createDataFrame([("0-1:1,0-2:2",)], "line string")
     with pytest.raises(Exception, match="account number"):
         read_count_records_wide(lines, table_vocabulary()).collect()
+
+
+def test_field_profiles_equal_the_counts_of_the_accounts(spark):
+    base = folder("sf0.001")
+    a = Audience(spark, base, LONG_LISTS)
+    rows = a.fan_rows(a.newest_lists(["car"]))
+    want = {(r.uid, r.feat, r.val): r.cnt for r in long_counts(
+        wide_counts(standardize_features(rows), a.vocab, ["uid"]), a.vocab).collect()}
+    got = jobs.field_account_profiles(spark, base).collect()
+    assert {(r.uid, r.feat, r.val): r.cnt for r in got} == want and len(got) == len(want)
+
+
+def test_exported_text_keeps_every_character(spark):
+    # Made-up attribute values with separators, line ends, backslashes and NULL's text.
+    texts = ["", None, "\\N", "a\x01b", "a\nb\r", "\\\n", "\\n", "\\\\1", "\\"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "uid long, gender string")
+    rows = rows.selectExpr(*[n if n in rows.columns else f"cast(NULL AS {t}) AS {n}"
+                             for n, t in FAN_ROW_COLUMNS])
+    path = os.path.join(tempfile.mkdtemp(prefix="fanlens-text-"), "rows")
+    write_fan_rows(rows, path)
+    back = parse_fan_rows(spark.read.text(path), line_col="value", escaped=True)
+    assert {r.uid: r.gender for r in back.collect()} == dict(enumerate(texts))
