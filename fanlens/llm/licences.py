@@ -32,14 +32,23 @@ def split_words(text: str) -> list[str]:
     return re.findall(r"[a-z0-9.]*[a-z0-9]", text.lower())
 
 
+def next_to(words: Column, size: int) -> Column:
+    """``size`` words in a row from each place; at the end of ``words``, those that are left."""
+    return F.transform(words, lambda word, at: F.concat_ws(
+        " ", word, *(F.get(words, at + k) for k in range(1, size))))
+
+
 def word_groups(words: Column) -> Column:
-    """One, two and three words in a row, for columns."""
-    def group(size):
-        return F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)),
-                           lambda at: F.array_join(F.slice(words, at, size), " "))
+    """One, two and three words in a row.  ``words`` is a column, not an expression.
+
+    An expression would be worked out anew for every word.
+    """
+    return F.concat(words, next_to(words, 2), next_to(words, 3))
+
 
-    return F.concat(*(F.when(F.size(words) >= size, group(size)).otherwise(
-        F.array().cast("array<string>")) for size in (1, 2, 3)))
+def word_pairs(words: Column) -> Column:
+    """The different pairs of neighbouring words; a single word stands for itself."""
+    return F.array_distinct(F.slice(next_to(words, 2), 1, F.greatest(F.lit(1), F.size(words) - 1)))
 
 
 def words_of(text: Column) -> Column:
@@ -60,7 +69,7 @@ def vocabulary() -> list[str]:
 def literal_rows(spark: SparkSession, rows: list[tuple[str, str]], names: tuple[str, str]) -> DataFrame:
     """A small table from constants."""
     structs = [F.struct(*(F.lit(v).alias(n) for v, n in zip(row, names))) for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
 def has_stem(text: Column) -> Column:
@@ -77,20 +86,21 @@ def has_stem(text: Column) -> Column:
 def stretches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``doc_id, first, last, passage``: neighbouring sentences or lines with words of licensing.
 
-    ``first`` and ``last`` number the sentences of the document from 0.
+    ``first`` and ``last`` number the sentences of the document from 0.  Sentences with such
+    words keep their number and a mark, all others shrink to a gap, and the text is cut at
+    the gaps, so the work grows with the length of a text however many notices it has.
     """
-    sentences = docs.where(has_stem(F.col(text))).select(F.col(key).alias("doc_id"), F.filter(
-        F.transform(F.split(text, r"\n|(?<=[.!?])\s+(?=\p{Lu})"),
-                    lambda s, at: F.struct(at.alias("at"), s.alias("sentence"))),
-        lambda s: has_stem(s["sentence"])).alias("found"))
-    # Sentences next to each other, gathered within the row of their document.
-    start = F.filter("found", lambda s: ~F.exists("found", lambda o: o["at"] == s["at"] - 1))["at"]
-    begins = sentences.withColumn("first", F.explode(start))
-    ends = F.array_min(F.filter("found", lambda s: (s["at"] >= F.col("first")) & ~F.exists(
-        "found", lambda o: o["at"] == s["at"] + 1))["at"])
-    inside = F.filter("found", lambda s: s["at"].between(F.col("first"), F.col("last")))
-    return begins.withColumn("last", ends).select(
-        "doc_id", "first", "last", F.array_join(inside["sentence"], " ").alias("passage"))
+    gap, number, end = "\x1d", "\x1f", "\x1e"
+    plain = F.translate(F.col(text), gap + number + end, "   ")
+    marked = F.transform(F.split(plain, r"\n|(?<=[.!?])\s+(?=\p{Lu})"), lambda sentence, at: F.when(
+        has_stem(sentence), F.concat(at.cast("string"), F.lit(number), sentence, F.lit(end))).otherwise(gap))
+    found = docs.where(has_stem(F.col(text))).select(
+        F.col(key).alias("doc_id"), F.explode(F.split(F.array_join(marked, ""), f"{gap}+")).alias("run"))
+    numbers = F.regexp_extract_all("run", F.lit(f"(?:^|{end})([0-9]+){number}"), 1)
+    return (found.where(F.col("run") != "").withColumn("numbers", numbers).select(
+        "doc_id", F.element_at("numbers", 1).cast("int").alias("first"),
+        F.element_at("numbers", -1).cast("int").alias("last"),
+        F.trim(F.regexp_replace("run", f"(?:^|{end})[0-9]+{number}|{end}$", " ")).alias("passage")))
 
 
 class LicenceClassifier:
@@ -101,17 +111,23 @@ class LicenceClassifier:
         self.counts, self.regression = counts, regression
         self.classes, self.temperature = classes, temperature
 
-    def probabilities(self, passages: DataFrame) -> DataFrame:
-        """``passages`` with ``chances``, the calibrated probability of each class."""
-        prepared = self.counts.transform(passages.withColumn("groups", word_groups(words_of(F.col("passage")))))
+    def guesses(self, passages: DataFrame) -> DataFrame:
+        """``passages`` with their ``words``, likeliest class ``guess`` and its ``probability``."""
+        prepared = passages.withColumn("words", words_of(F.col("passage")))
+        prepared = self.counts.transform(prepared.withColumn("groups", word_groups(F.col("words"))))
         scored = self.regression.transform(prepared).withColumn("raw", vector_to_array("rawPrediction"))
-        return scored.withColumn("chances", softmax(F.col("raw"), self.temperature)).drop(
-            "groups", "features", "rawPrediction", "probability", "prediction", "raw")
+        scored = scored.withColumn("place", F.array_position("raw", F.array_max("raw")).cast("int"))
+        return scored.select(*passages.columns, "words",
+                             F.element_at(F.lit(self.classes), F.col("place")).alias("guess"),
+                             F.exp(-surprise(F.col("raw"), F.col("place"), self.temperature))
+                             .alias("probability"))
 
 
-def softmax(raw: Column, temperature: float) -> Column:
-    powers = F.transform(raw, lambda x: F.exp((x - F.array_max(raw)) / temperature))
-    return F.transform(powers, lambda p: p / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+def surprise(raw: Column, place: Column, temperature: float) -> Column:
+    """Minus the logarithm of the softmax of ``raw / temperature`` at ``place``, from 1."""
+    total = F.aggregate(raw, F.lit(0.0), lambda so_far, x: so_far + F.exp((x - F.element_at(
+        raw, place)) / temperature))
+    return F.log(total)
 
 
 def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -> LicenceClassifier:
@@ -131,22 +147,22 @@ def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -
                 half = len(words) // 2
                 rows += [(family, " ".join(words[:half])), (family, " ".join(words[half:]))]
     given = literal_rows(spark, rows, ("family", "passage"))
-    ordinary = (docs.where(~has_stem(F.col(text))).limit(corpus_rows)
+    ordinary = (docs.where(F.col(text).isNotNull() & ~has_stem(F.col(text))).limit(corpus_rows)
                 .select(F.lit(UNKNOWN).alias("family"), F.substring_index(text, "\n", 1).alias("passage")))
     counts = CountVectorizerModel.from_vocabulary(vocabulary(), "groups", "features")
     counts.setBinary(True)
-    sample = counts.transform(given.union(ordinary).select(
-        F.array_position(F.lit(classes), F.col("family")).cast("double").alias("place"), "passage",
-        word_groups(words_of(F.col("passage"))).alias("groups"))).select(
-        (F.col("place") - 1).alias("label"), "features", "passage").checkpoint()
+    worded = given.union(ordinary).withColumn("words", words_of(F.col("passage")))
+    sample = counts.transform(worded.withColumn("groups", word_groups(F.col("words")))).select(
+        (F.array_position(F.lit(classes), F.col("family")) - 1).cast("double").alias("label"),
+        "features", "passage").checkpoint()
     learner = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=0.2, maxIter=80,
                                  standardization=False)
     kept = F.pmod(F.xxhash64("passage"), F.lit(3)) == 0
     trial = learner.fit(sample.where(~kept)).transform(sample.where(kept)).select(
         "label", vector_to_array("rawPrediction").alias("raw"))
     choices = [0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0]
-    losses = trial.agg(*(F.avg(-F.log(F.greatest(F.lit(1e-9), F.element_at(
-        softmax(F.col("raw"), t), (F.col("label") + 1).cast("int"))))) for t in choices)).first()
+    losses = trial.agg(*(F.avg(surprise(F.col("raw"), (F.col("label") + 1).cast("int"), t))
+                         for t in choices)).first()
     best = min(zip([1e9 if x is None else x for x in losses], choices))[1]
     return LicenceClassifier(counts, learner.fit(sample), classes, best)
 
@@ -159,19 +175,12 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     word pairs.  Documents without such words (NULL and empty ones too) give no row;
     repeated documents give theirs each.
     """
-    spark = docs.sparkSession
     model = train(docs, text)
-    scored = model.probabilities(stretches(docs, text, key))
-    pairs = lambda words: F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(
-        F.lit(1), F.size(words) - 1)), lambda at: F.array_join(F.slice(words, at, 2), " ")))
-    notices = literal_rows(spark, [(f, t) for f, texts in NOTICES.items() for t in texts],
-                           ("known", "notice")).select(
-        "known", pairs(words_of(F.col("notice"))).alias("own")).groupBy("known").agg(
-        F.collect_list("own").alias("notices"))
-    best = F.array_max("chances")
-    guess = F.element_at(F.lit(model.classes), F.array_position("chances", best).cast("int"))
-    found = (scored.withColumns({"guess": guess, "probability": best,
-                                 "pairs": pairs(words_of(F.col("passage")))})
+    notices = (literal_rows(docs.sparkSession, [(f, t) for f, texts in NOTICES.items() for t in texts],
+                            ("known", "notice"))
+               .withColumn("words", words_of(F.col("notice")))
+               .groupBy("known").agg(F.collect_list(word_pairs(F.col("words"))).alias("notices")))
+    found = (model.guesses(stretches(docs, text, key)).withColumn("pairs", word_pairs(F.col("words")))
              .join(F.broadcast(notices), F.col("guess") == F.col("known"), "left"))
     shares = F.transform("notices", lambda own: F.size(F.array_intersect("pairs", own))
                          / F.least(F.size("pairs"), F.size(own)))

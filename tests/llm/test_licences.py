@@ -34,6 +34,20 @@ def test_families_and_odd_rows(spark):
     assert find_licences(docs.limit(0)).count() == 0
 
 
+def test_many_notices_and_long_lines(spark):
+    """Texts made up of thousands of notices, and a notice within one very long line."""
+    apart = "\n".join(f"{CASES[1][0]}\nThe boats lay still." for _ in range(3000))
+    together = "\n".join([CASES[4][0]] * 3000)
+    line = "the boats lay still " * 20_000 + CASES[2][0]
+    docs = spark.createDataFrame([(1, apart), (2, together), (3, line)], "doc_id long, text string")
+    found = find_licences(docs).select("doc_id", "first", "last", "family").collect()
+    by_doc = {k: sorted((r[1], r[2], r[3]) for r in found if r.doc_id == k)
+              for k in (1, 2, 3)}
+    assert by_doc[1] == [(2 * k, 2 * k, "MIT") for k in range(3000)]
+    assert by_doc[2] == [(0, 2999, "CC BY-NC")]
+    assert by_doc[3] == [(0, 0, "Apache")]
+
+
 def test_notices_of_a_corpus(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
