@@ -51,6 +51,24 @@ def test_classes_equal_those_of_exact_similarities(spark, block_rows):
     assert got == classes(texts)
 
 
+def test_pairs_near_the_threshold(spark):
+    """Invented pairs of texts with similarities from 0.74 to 0.86."""
+    draw, texts = random.Random(11), {}
+    for pair in range(300):
+        words = [f"p{pair}w{draw.randrange(5000)}" for _ in range(400)]
+        texts[2 * pair] = " ".join(words)
+        for place in draw.sample(range(0, 400, 8), 6 + pair % 7):
+            words[place] = "changed"
+        texts[2 * pair + 1] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    near = [k for k in range(0, 600, 2) if similarity(texts[k], texts[k + 1]) >= 0.8]
+    linked = [k for k in range(0, 600, 2) if got[k + 1] == k]
+    assert 100 < len(near) < 250
+    # Some pairs share no band of their signatures: 0.3 % of those at the threshold.
+    assert set(linked) <= set(near) and len(linked) >= len(near) - 2
+
+
 def test_odd_rows(spark):
     long = " ".join(f"a{k % 977}" for k in range(100_000))
     rows = [(1, None, 0), (2, "", 0), (3, "!?", 0), (4, "Two words", 0), (5, "two  WORDS.", 1),
