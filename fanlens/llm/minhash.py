@@ -11,6 +11,7 @@ shingles.  The cost per text is its length plus k ln k, not their product.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -131,7 +132,8 @@ def order_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> list[np.ndarray
 def document_signatures(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per document: two hashes of its words in order, its signature in bytes, its bands.
 
-    Documents without words (NULL and empty texts too) have NULL hashes and no bands.
+    Texts without words have hashes of all their characters and no bands; NULL texts have
+    NULL hashes.
     """
     def sign(batches):
         for part, texts in text_slices(batches, size=2 << 20):
@@ -141,13 +143,18 @@ def document_signatures(docs: DataFrame, text: str = "text", key: str = "doc_id"
             signature = dart_signatures(elements, owners, n)
             sums = order_hashes(words, rows, n)
             empty = np.bincount(rows, minlength=n) == 0
+            for row in np.flatnonzero(empty):
+                whole = hashlib.blake2b(texts[row].encode("utf-8", "surrogatepass"), digest_size=16)
+                for total, value in zip(sums, np.frombuffer(whole.digest(), dtype=np.uint64)):
+                    total[row] = value
+            absent = part.column("text").is_null().to_numpy(zero_copy_only=False)
             bands = np.zeros((n, COORDINATES // BAND_ROWS), dtype=np.uint64)
             for row in range(BAND_ROWS):
                 bands = mix(bands * GOLD + signature[:, row::BAND_ROWS])
             bands += mix(np.arange(bands.shape[1], dtype=np.uint64))
             ends = np.append(0, np.cumsum(np.where(empty, 0, bands.shape[1]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                part.column(0), *(pa.array(x.view(np.int64), mask=empty) for x in sums),
+                part.column(0), *(pa.array(x.view(np.int64), mask=absent) for x in sums),
                 pa.array([row.tobytes() for row in (mix(signature) >> np.uint64(56)).astype(np.uint8)],
                          pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[~empty].ravel().view(np.int64)))],
@@ -353,7 +360,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text
     is ``similarity`` or more.  Signatures decide where their estimate is far from that
     value; near it the shingles themselves are compared.  Classes are connected components.  ``copies`` is the number of documents with the same words in
     the same order.  Only one document for each such word sequence is compared.
-    A document without words is a class of its own.  Rows with a NULL key are left out.
+    Documents without words are in one class if their texts are equal; one with a NULL text
+    is a class of its own.  Rows with a NULL key are left out.
 
     Texts that share a band of eight coordinates are compared in groups of at most
     ``block_rows``.  A larger bucket is dealt over several groups; afterwards only texts

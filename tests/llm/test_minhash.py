@@ -80,6 +80,13 @@ def test_odd_rows(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_without_words(spark):
+    rows = [(1, "* * *"), (2, "* * *"), (3, "***"), (4, ""), (5, ""), (6, None), (7, None), (8, "* * *")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.class_id, r.copies) for r in near_duplicate_classes(docs).collect())
+    assert got == [(1, 1, 3), (2, 1, 3), (3, 3, 1), (4, 4, 2), (5, 4, 2), (6, 6, 1), (7, 7, 1), (8, 1, 3)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 300)] + [(5, 299), (3, 3)]
     got = {r.node: r.component for r in
