@@ -1,6 +1,7 @@
 """Web archives (WARC) and the audit of their replicas by hash trees.
 
-Every record of an archive file is hashed.  The hashes of the records that begin in
+Every record is a gzip member of its own, so damage to stored bytes stays within it.
+The stored bytes of every record of an archive file are hashed.  The hashes of the records that begin in
 one range of offsets give the hash of that range, ranges give larger ranges, and
 those give the root of the file.  Two replicas are compared from the roots down;
 only below a difference are the next hashes looked at, down to the damaged records.
@@ -8,6 +9,7 @@ only below a difference are the next hashes looked at, down to the damaged recor
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -21,6 +23,8 @@ from fanlens.session import run_folder
 RECORDS_PER_FILE = 1024
 RANGE_BITS = (16, 22)  # ranges of 64 KiB in ranges of 4 MiB
 GAP = b"\r\n\r\n"
+MEMBER = b"\x1f\x8b\x08"
+EMPTY = gzip.compress(b"", mtime=0)  # stands between the records of a file
 LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
 NAME = re.compile(rb"\r\nWARC-Record-ID: *<?([^\r\n>]*)", re.IGNORECASE)
 RECORDS = "archive int, offset long, length long, record string, digest string"
@@ -39,22 +43,42 @@ def warc_record(key: Column, url: Column, body: Column, date: str) -> Column:
 
 def write_archives(pages: DataFrame, folder: str, files: int, key: str = "page_id",
                    url: str = "url", body: str = "html", date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write pages as gzipped WARC files, one in each of ``files`` subfolders.
+    """Write pages as WARC files of gzip members, one file in each of ``files`` subfolders.
 
     Pages with equal keys keep their own records.  A NULL body is written as an empty one;
     a NULL key as 0.
     """
+    def pack(batches):
+        for batch in batches:
+            packed = [gzip.compress(value.as_py().encode("utf-8", "surrogatepass") + GAP, 6, mtime=0)
+                      for value in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())],
+                                             names=["archive", "key", "value"])
+
     number = F.coalesce(F.col(key).cast("long"), F.lit(0))
     rows = pages.select(F.pmod(F.xxhash64(number), F.lit(files)).cast("int").alias("archive"),
                         number.alias("key"), warc_record(number, F.col(url), F.col(body), date)
-                        .alias("value"))
-    (rows.repartition("archive").sortWithinPartitions("archive", "key", "value")
-     .drop("key").write.partitionBy("archive").option("lineSep", GAP.decode())
-     .option("compression", "gzip").text(folder))
+                        .alias("value")).mapInArrow(pack, "archive int, key long, value binary")
+    write_members(rows.repartition("archive").sortWithinPartitions("archive", "key", "value")
+                  .drop("key"), folder)
+
+
+def write_members(rows: DataFrame, folder: str) -> None:
+    """Write ``archive, value``: stored bytes, each followed by an empty gzip member."""
+    (rows.select("archive", F.col("value").cast("string")).write.partitionBy("archive")
+     .option("encoding", "ISO-8859-1").option("lineSep", EMPTY.decode("latin-1")).text(folder))
 
 
 def parse_archive(data: bytes):
-    """Offset, length and name of each record; a damaged stretch counts as one record."""
+    """Offset, length and name of each record; a damaged stretch counts as one record.
+
+    ``data`` is a file of gzip members with a record each, or a plain WARC file.
+    """
+    packed, plain = data.find(MEMBER), data.find(b"WARC/1.")
+    yield from _members(data) if packed >= 0 and not 0 <= plain < packed else _plain_records(data)
+
+
+def _plain_records(data: bytes):
     begin = 0
     while begin < len(data):
         head = data.find(GAP, begin)
@@ -69,23 +93,53 @@ def parse_archive(data: bytes):
         begin = end
 
 
-def unpacked(data: bytes) -> bytes:
-    """A gzipped file's content, up to the place where its stream is damaged."""
-    stream, parts = zlib.decompressobj(31), []
+def _members(data: bytes):
+    begin = 0
+    while begin < len(data):
+        end, head = _unpack(data, begin)
+        if end:
+            # An empty member belongs to the record before it, also with a damaged byte.
+            after = data[end:end + len(EMPTY)]
+            end += len(after) if sum(x == y for x, y in zip(after, EMPTY)) > len(EMPTY) - 4 else 0
+        else:
+            end = data.find(MEMBER, begin + 1)
+            while end >= 0 and not _begins_record(data, end):
+                end = data.find(MEMBER, end + 1)
+            end = end if end >= 0 else len(data)
+        name = NAME.search(head.partition(GAP)[0])
+        yield begin, end - begin, name[1].decode("utf-8", "replace") if name else None
+        begin = end
+
+
+def _unpack(data: bytes, begin: int) -> tuple[int, bytes]:
+    """Where the gzip member at ``begin`` ends, 0 if it is damaged, and its first content."""
+    stream, head, at, size = zlib.decompressobj(31), b"", begin, 1 << 12
+    try:
+        while at < len(data) and not stream.eof:
+            content = stream.decompress(data[at:at + size])
+            head = head or content
+            at, size = at + size, 1 << 16
+    except zlib.error:
+        return 0, head
+    return min(at, len(data)) - len(stream.unused_data) if stream.eof else 0, head
+
+
+def _begins_record(data: bytes, at: int) -> bool:
     try:
-        for begin in range(0, len(data), 1 << 16):
-            parts.append(stream.decompress(data[begin:begin + (1 << 16)]))
+        return zlib.decompressobj(31).decompress(data[at:at + (1 << 12)], 7) == b"WARC/1."
     except zlib.error:
-        pass
-    return b"".join(parts)
+        return False
 
 
 def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive, offset, length, record, digest`` of all records of ``write_archives`` files."""
+    """``archive, offset, length, record, digest`` of all records of archive files.
+
+    Offsets, lengths and digests are those of the stored bytes.
+    """
     def read(batches):
         for batch in batches:
             for archive, content in zip(batch.column(0), batch.column(1)):
-                data = unpacked(content.as_py())
+                data = content.as_py()
                 rows = [(archive.as_py(), begin, size, name,
                          hashlib.sha256(memoryview(data)[begin:begin + size]).hexdigest())
                         for begin, size, name in parse_archive(data)]

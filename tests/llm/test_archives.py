@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import gzip
 
-from fanlens.llm.archives import (audit_archives, audit_replicas, parse_archive, record_hashes,
+from fanlens.llm.archives import (EMPTY, audit_archives, audit_replicas, parse_archive, record_hashes,
                                   write_archives)
 
 
@@ -23,25 +23,36 @@ def test_damage_is_located(spark, tmp_path):
 
     files = sorted(glob.glob(f"{second}/archive=*/part-*"))
     assert len(files) == 3
-    with gzip.open(files[0], "rb") as file:
+    with open(files[0], "rb") as file:
         data = bytearray(file.read())
+    assert gzip.decompress(data).count(b"WARC/1.1\r\n") == len(list(parse_archive(bytes(data))))
     records = list(parse_archive(bytes(data)))
     body, header, last = records[10], records[40], records[-1]
-    data[body[0] + body[1] - 6] ^= 1
-    data[header[0]] ^= 1  # no longer the start of a record
-    replica = str(tmp_path / "third")
-    write_archives(pages, replica, 3)
-    target = sorted(glob.glob(f"{replica}/archive=*/part-*"))[0]
-    with gzip.open(target, "wb") as file:
+    data[body[0] + body[1] // 2] ^= 1
+    data[header[0]] ^= 1  # no longer the start of a gzip member
+    with open(files[0], "wb") as file:
         file.write(data[:last[0]])
-    for crc in glob.glob(f"{replica}/archive=*/.part-*.crc"):
+    for crc in glob.glob(f"{second}/archive=*/.part-*.crc"):
         open(crc, "wb").close()  # Hadoop's own sums would refuse the read
-    found = {(r.offset, r.state) for r in audit_archives(spark, first, replica).collect()}
-    assert (body[0], "changed") in found and (last[0], "missing in second") in found
-    assert found <= {(body[0], "changed"), (last[0], "missing in second"),
-                     (records[39][0], "changed"), (header[0], "changed"),
-                     (header[0], "missing in second")}
-    assert len(found) >= 3
+    found = sorted((r.offset, r.record, r.state) for r in audit_archives(spark, first, second).collect())
+    assert found == [(body[0], body[2], "changed"), (header[0], header[2], "changed"),
+                     (last[0], last[2], "missing in second")]
+
+
+def test_any_damaged_byte_costs_one_record():
+    """Made-up records; every byte of the stored file is corrupted in turn."""
+    plain = [b"WARC/1.1\r\nWARC-Record-ID: <r%d>\r\nContent-Length: 5\r\n\r\nbody%d\r\n\r\n" % (k, k)
+             for k in range(4)]
+    assert [r[2] for r in parse_archive(b"".join(plain))] == ["r0", "r1", "r2", "r3"]
+    for between in (EMPTY, b""):
+        data = b"".join(gzip.compress(record) + between for record in plain)
+        sound = [r[:2] for r in parse_archive(data)]
+        assert len(sound) == 4
+        for at in range(len(data)):
+            for bit in (1, 128):
+                hurt = bytearray(data)
+                hurt[at] ^= bit
+                assert [r[:2] for r in parse_archive(bytes(hurt))] == sound, at
 
 
 def test_no_pages(spark, tmp_path):
