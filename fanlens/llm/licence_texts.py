@@ -4,6 +4,7 @@
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
+        "MIT License",
         "Licensed under the MIT License. See LICENSE in the project root for license information.",
         "This project is licensed under the terms of the MIT license.",
         "SPDX-License-Identifier: MIT",
@@ -16,6 +17,7 @@ NOTICES = {
     ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
         "except in compliance with the License.",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -31,6 +33,7 @@ NOTICES = {
         "of the License, or (at your option) any later version.",
         "You should have received a copy of the GNU General Public License along with this program.",
         "Released under the GNU GPL v2.",
+        "Released under GPLv3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "LGPL": [
@@ -47,6 +50,7 @@ NOTICES = {
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
+        "BSD License",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE "
         "file.",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -62,6 +66,7 @@ NOTICES = {
     ],
     "CC BY": [
         "Licensed under CC BY 4.0.",
+        "CC BY 4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "CC BY-SA": [
@@ -79,6 +84,7 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related rights to "
         "this work under a CC0 license.",
         "Licensed under CC0 1.0 Universal.",
+        "Dedicated to the public domain (CC0).",
         "This is free and unencumbered software released into the public domain without a license.",
     ],
 }

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from fanlens.llm.licence_texts import MENTIONS, NOTICES
 
-# Parts of words of licensing.  A sentence without any is no licence notice.
-STEMS = ("licen", "copyright", "warrant", "redistribut", "permission", "unencumbered")
+# Parts of words of licensing, and names of licences.  A sentence without any is no licence notice.
+STEMS = ("licen", "copyright", "warrant", "redistribut", "permission", "unencumbered",
+         "gpl", "cc by", "cc-by", "cc0", "creative commons", "public domain", "apache", "bsd", "mozilla",
+         "mpl-", "mpl 2", "spdx")
+CAPITAL_NAME = r"\bMIT\b"  # in small letters it is a word of other languages
 UNKNOWN = "unknown"
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.6
@@ -80,7 +83,7 @@ def has_stem(text: Column) -> Column:
             found = found | lower.contains(stem)
         return found
 
-    return F.coalesce(F.exists(F.array(F.lower(text)), any_stem), F.lit(False))
+    return F.coalesce(F.exists(F.array(F.lower(text)), any_stem) | text.rlike(CAPITAL_NAME), F.lit(False))
 
 
 def stretches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

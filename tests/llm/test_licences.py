@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from fanlens.llm.licence_texts import NOTICES
 from fanlens.llm.licences import find_licences
 
 # Invented documents around usual licence notices.
@@ -34,6 +35,14 @@ def test_families_and_odd_rows(spark):
     assert find_licences(docs.limit(0)).count() == 0
 
 
+def test_every_known_notice_is_found(spark):
+    rows = [(k, family, f"{PROSE}\n{text}\n{PROSE}") for k, (family, text) in enumerate(
+        (family, text) for family, texts in NOTICES.items() for text in texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, family string, text string")
+    found = {(r.doc_id, r.family) for r in find_licences(docs).collect()}
+    assert [row for row in rows if row[:2] not in found] == []
+
+
 def test_many_notices_and_long_lines(spark):
     """Texts made up of thousands of notices, and a notice within one very long line."""
     apart = "\n".join(f"{CASES[1][0]}\nThe boats lay still." for _ in range(3000))
