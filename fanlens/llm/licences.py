@@ -1,9 +1,9 @@
 """Which licences the documents of a corpus carry.
 
-Stretches of text that use words of licensing go through a multinomial logistic
+Sentences that use words of licensing or name a licence go through a multinomial logistic
 regression on counts of one to three words in a row.  Its classes are the licence
 families and *unknown*; a temperature fitted on rows it has not seen makes its
-probabilities honest.  A family is confirmed if most word pairs of the stretch also
+probabilities honest.  A family is confirmed if most word pairs of the sentence also
 stand in one of the family's known notices.  Everything runs on DataFrame functions
 and Spark's own learners.
 """
@@ -15,7 +15,7 @@ import re
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.llm.licence_texts import MENTIONS, NOTICES
@@ -87,10 +87,11 @@ def has_stem(text: Column) -> Column:
 
 
 def stretches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc_id, first, last, passage``: neighbouring sentences or lines with words of licensing.
+    """``doc_id, run, whole, first, last, passage``: sentences or lines with words of licensing.
 
-    ``first`` and ``last`` number the sentences of the document from 0.  Sentences with such
-    words keep their number and a mark, all others shrink to a gap, and the text is cut at
+    ``first`` and ``last`` number the sentences of the document from 0.  Neighbours have the
+    same ``run``, and a run of several sentences is also given as a ``whole``.  Sentences with
+    such words keep their number and a mark, all others shrink to a gap, and the text is cut at
     the gaps, so the work grows with the length of a text however many notices it has.
     """
     gap, number, end = "\x1d", "\x1f", "\x1e"
@@ -98,12 +99,48 @@ def stretches(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
     marked = F.transform(F.split(plain, r"\n|(?<=[.!?])\s+(?=\p{Lu})"), lambda sentence, at: F.when(
         has_stem(sentence), F.concat(at.cast("string"), F.lit(number), sentence, F.lit(end))).otherwise(gap))
     found = docs.where(has_stem(F.col(text))).select(
-        F.col(key).alias("doc_id"), F.explode(F.split(F.array_join(marked, ""), f"{gap}+")).alias("run"))
-    numbers = F.regexp_extract_all("run", F.lit(f"(?:^|{end})([0-9]+){number}"), 1)
-    return (found.where(F.col("run") != "").withColumn("numbers", numbers).select(
-        "doc_id", F.element_at("numbers", 1).cast("int").alias("first"),
-        F.element_at("numbers", -1).cast("int").alias("last"),
-        F.trim(F.regexp_replace("run", f"(?:^|{end})[0-9]+{number}|{end}$", " ")).alias("passage")))
+        F.col(key).alias("doc_id"), F.explode(F.split(F.array_join(marked, ""), f"{gap}+")).alias("marked"))
+    found = found.where(F.col("marked") != "").select(
+        "doc_id", F.monotonically_increasing_id().alias("run"),
+        F.split(F.regexp_replace("marked", f"{end}$", ""), end).alias("sentences"))
+
+    def place(sentence):
+        return F.substring_index(sentence, number, 1).cast("int")
+
+    def words(sentence):
+        return F.trim(F.substring_index(sentence, number, -1))
+
+    each = F.transform("sentences", lambda x: F.struct(
+        F.lit(False).alias("whole"), place(x).alias("first"), place(x).alias("last"),
+        words(x).alias("passage")))
+    whole = F.array(F.struct(
+        F.lit(True).alias("whole"), place(F.element_at("sentences", 1)).alias("first"),
+        place(F.element_at("sentences", -1)).alias("last"),
+        F.array_join(F.transform("sentences", words), " ").alias("passage")))
+    return found.select("doc_id", "run", F.inline(
+        F.when(F.size("sentences") > 1, F.concat(each, whole)).otherwise(each)))
+
+
+def merged(found: DataFrame) -> DataFrame:
+    """Join neighbouring sentences of one family.
+
+    A run without any sentence of a known family is taken as a whole if that has one, as
+    the lines of a wrapped notice may say too little by themselves.
+    """
+    run = Window.partitionBy("run")
+    known = F.col("family") != UNKNOWN
+    found = (found.withColumn("apart", F.max(known & ~F.col("whole")).over(run))
+             .withColumn("together", F.max(known & F.col("whole")).over(run))
+             .where(F.col("whole") == (~F.col("apart") & F.col("together"))))
+    ordered = run.orderBy("first")
+    found = (found.withColumn("new", F.coalesce(F.col("family") != F.lag("family").over(ordered), F.lit(True)))
+             .withColumn("part", F.sum(F.col("new").cast("int")).over(ordered)))
+    passages = F.array_sort(F.collect_list(F.struct("first", "passage")))
+    return found.groupBy("run", "part").agg(
+        F.first("doc_id").alias("doc_id"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.first("family").alias("family"), F.min("probability").alias("probability"),
+        F.min("similarity").alias("similarity"),
+        F.array_join(F.transform(passages, lambda x: x["passage"]), " ").alias("passage")).drop("run", "part")
 
 
 class LicenceClassifier:
@@ -173,9 +210,9 @@ def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -
 def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Licence notices: ``doc_id, first, last, family, probability, similarity, passage``.
 
-    One row for each stretch of sentences with words of licensing; its ``family`` is
-    *unknown* if the classifier is not sure, or if no notice of the family has most of its
-    word pairs.  Documents without such words (NULL and empty ones too) give no row;
+    One row for each stretch of sentences with words of licensing and the same family, which
+    is *unknown* if the classifier is not sure, or if no notice of the family has most of a
+    sentence's word pairs.  ``probability`` and ``similarity`` are those of the least sure sentence.  Documents without such words (NULL and empty ones too) give no row;
     repeated documents give theirs each.
     """
     model = train(docs, text)
@@ -189,8 +226,8 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
                          / F.least(F.size("pairs"), F.size(own)))
     found = found.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
     sure = (F.col("probability") >= LEAST_PROBABILITY) & (F.col("similarity") >= LEAST_SIMILARITY)
-    return found.select("doc_id", "first", "last", F.when(sure, F.col("guess")).otherwise(UNKNOWN)
-                        .alias("family"), "probability", "similarity", "passage")
+    return merged(found.select("run", "whole", "doc_id", "first", "last", F.when(sure, F.col("guess"))
+                               .otherwise(UNKNOWN).alias("family"), "probability", "similarity", "passage"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,17 @@ def test_every_known_notice_is_found(spark):
     assert [row for row in rows if row[:2] not in found] == []
 
 
+def test_neighbouring_notices_keep_their_families(spark):
+    """Invented lists of parts under different licences."""
+    docs = spark.createDataFrame([
+        (1, "a: MIT License\nb: Apache License 2.0\nc: BSD License"),
+        (2, "Released under the MIT License. Licensed under the Apache License, Version 2.0.")],
+        "doc_id long, text string")
+    found = sorted((r.doc_id, r.first, r.last, r.family) for r in find_licences(docs).collect())
+    assert found == [(1, 0, 0, "MIT"), (1, 1, 1, "Apache"), (1, 2, 2, "BSD"),
+                     (2, 0, 0, "MIT"), (2, 1, 1, "Apache")]
+
+
 def test_many_notices_and_long_lines(spark):
     """Texts made up of thousands of notices, and a notice within one very long line."""
     apart = "\n".join(f"{CASES[1][0]}\nThe boats lay still." for _ in range(3000))
