@@ -17,6 +17,7 @@ import functools
 import hashlib
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from fanlens.llm.batches import text_slices
 from fanlens.llm.textcodes import ragged
 from fanlens.session import run_folder
 
-BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 600_000
+BLOCK_BYTES = 2 << 20
+CACHED_WORDS = 250_000
+LEARNED_WORDS = 4096  # at once
 
 # White space before a blank, or a blank at either end: such texts are cut by CUT.
 LOOSE = re.compile(r"\s |^ | $")
@@ -126,19 +128,18 @@ class WordAligner:
         if len(self.index) > CACHED_WORDS:
             self.clear()
         parts = [words_of(t) if t else [] for t in texts]
-        new = set().union(*parts).difference(self.index)
-        if new:
-            self.learn(list(new))
+        new = list(set().union(*parts).difference(self.index))
+        for k in range(0, len(new), LEARNED_WORDS):
+            self.learn(new[k:k + LEARNED_WORDS])
         rows = [list(map(self.index.__getitem__, words)) for words in parts]
         counts = np.array([len(r) for r in rows])
-        flat = np.array([i for r in rows for i in r], dtype=np.int64)
+        flat = np.fromiter(chain.from_iterable(rows), dtype=np.int64, count=counts.sum())
         # A text that either tokenizer does not give back byte for byte has no tokens.
         bad = stretch_sums(~self.good[flat], counts) > 0
         flat = flat[~np.repeat(bad, counts)]
         counts[bad] = 0
-        groups = ["" if b else "".join(map(self.groups.__getitem__, r))[:-1] for r, b in zip(rows, bad)]
-        if digest:
-            groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
+        groups = ("" if b else "".join(map(self.groups.__getitem__, r))[:-1] for r, b in zip(rows, bad))
+        groups = [hashlib.sha256(g.encode()).hexdigest() if g and digest else g for g in groups]
 
         uses = np.bincount(flat, minlength=len(self.index))
         words = np.flatnonzero(uses)
@@ -164,15 +165,32 @@ def _aligner(definition: str, model: bytes) -> WordAligner:
     return WordAligner(definition, model)
 
 
-# A block of documents: for each, its key, tokens of both tokenizers, groups (as text or
-# digest) and number of words; its words by their place among the block's distinct words;
-# the links of each of those, by their place in ``same`` (ids linked to the id with the same
-# bytes) followed by ``pairs`` (other links, id_a * size of the second vocabulary + id_b).
-# A row without a key column closes a task: ``totals`` counts the links of kind ``same``.
-BLOCK = ("block long, n_a array<long>, n_b array<long>, n_groups array<long>, "
-         "groups array<string>, counts array<int>, words array<int>, word_links array<int>, "
-         "word_sizes array<int>, same array<int>, pairs array<long>, pair_counts array<long>, "
-         "totals array<long>")
+# A block of documents.  ``held`` is a compressed Arrow batch of what its documents need later:
+# for each, its key, tokens of both tokenizers, groups (as text or digest) and number of words;
+# the words by their place among the block's distinct ones; the links of each of those, by
+# their place in ``same`` (ids linked to the id with the same bytes) followed by ``pairs``, the
+# other links, as id_a * size of the second vocabulary + id_b.
+# A row without ``held`` closes a task: ``totals`` counts the links of kind ``same``.
+BLOCK = "block long, held binary, pairs array<long>, pair_counts array<long>, totals array<long>"
+HELD = ("groups", "n_a", "n_b", "n_groups", "counts", "words", "word_links", "word_sizes", "same")
+
+
+def _pack(keys: pa.Array, columns: dict) -> bytes:
+    """Arrays of any lengths as one row of lists, compressed."""
+    flat = [keys, *(pa.array(columns[name]) for name in HELD)]
+    lists = [pa.LargeListArray.from_arrays(pa.array([0, len(x)], pa.int64()), x) for x in flat]
+    row = pa.RecordBatch.from_arrays(lists, names=["keys", *HELD])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: bytes) -> tuple[pa.Array, pa.Array, dict[str, np.ndarray]]:
+    """Keys, groups and the other columns."""
+    with pa.ipc.open_stream(data) as file:
+        keys, groups, *others = (c[0].values for c in file.read_next_batch().columns)
+    return keys, groups, {name: c.to_numpy() for name, c in zip(HELD[1:], others)}
 
 
 def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, text: str = "text",
@@ -196,28 +214,32 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, text
     same, size_b = own.same, len(own.bytes_b)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    empty = spark.createDataFrame([], f"keys array<{kind}>, {BLOCK}")
-    schema = pa.schema([(f.name, _arrow(f.dataType.simpleString())) for f in empty.schema[1:]])
+    whole = pa.list_(pa.int64())
+    schema = pa.schema([("block", pa.int64()), ("held", pa.binary()), ("pairs", whole),
+                        ("pair_counts", whole), ("totals", whole)])
 
     def read(batches):
         aligner = _aligner(*files.value)
-        first = TaskContext.get().partitionId() << 32
-        totals, n, keys = np.zeros(len(aligner.same), dtype=np.int64), 0, None
+        block = TaskContext.get().partitionId() << 32
+        totals, used = np.zeros(len(aligner.same), dtype=np.int64), False
         for part, texts in text_slices(batches, size=BLOCK_BYTES):
             found = aligner.block(texts, digest)
-            keys = part.column(0)
-            totals[found["same"]] += found.pop("same_counts")
-            sums = found.pop("sizes")
+            totals[found["same"]] += found["same_counts"]
+            sums = found["sizes"]
             found |= {name: stretch_sums(sums[:, k], found["counts"])
                       for k, name in enumerate(("n_a", "n_b", "n_groups"))}
-            yield _row(keys, found | {"block": first + n}, schema)
-            n += 1
-        if n:
-            yield _row(keys[:0], {"totals": totals}, schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x], t) for x, t in zip(
+                    (block, _pack(part.column(0), found), found["pairs"], found["pair_counts"], None),
+                    schema.types)], schema=schema)
+            block, used = block + 1, True
+        if used:
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(
+                (None, None, None, None, totals), schema.types)], schema=schema)
 
     folder = run_folder(spark, "aligned-tokens")
-    rows.mapInArrow(read, empty.schema).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.schema(empty.schema).parquet(f"{folder}/blocks")
+    rows.mapInArrow(read, BLOCK).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks")
 
     # Pairs outside the array, once per block, then corpus-wide.
     pairs = blocks.where("block IS NOT NULL").selectExpr(
@@ -239,11 +261,10 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, text
         by_a, best = vectors.value
         for batch in batches:
             for k in range(len(batch)):
-                keys, groups, *columns = (batch.column(batch.schema.get_field_index(name))[k].values
-                                          for name in ("keys", "groups", *NUMBERS))
-                x = dict(zip(NUMBERS, (c.to_numpy() for c in columns)))
-                times = np.concatenate([by_a[x["same"]], x["links"]])
-                ids = np.concatenate([same[x["same"]], x["pairs"] % size_b])
+                keys, groups, x = _unpack(batch.column(0)[k].as_py())
+                pairs, links = (batch.column(c)[k].values.to_numpy() for c in (1, 2))
+                times = np.concatenate([by_a[x["same"]], links])
+                ids = np.concatenate([same[x["same"]], pairs % size_b])
                 totals = [stretch_sums(stretch_sums(v[x["word_links"]], x["word_sizes"])[x["words"]],
                                        x["counts"]) for v in (times == best[ids], times)]
                 links = stretch_sums(x["word_sizes"][x["words"]], x["counts"])
@@ -254,11 +275,12 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, text
 
     known = (pairs.join(counted, "pair").groupBy("block")
              .agg(F.array_sort(F.collect_list(F.struct("pair", "links"))).alias("known")))
-    whole = (blocks.where("block IS NOT NULL").join(known, "block", "left")
-             .withColumn("links", F.coalesce(F.col("known.links"), F.array().cast("array<long>"))))
-    result = whole.select("keys", "groups", *NUMBERS).mapInArrow(
-        finish, f"`{key}` {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
-                "count_sum long, groups string")
+    none = F.array().cast("array<long>")
+    result = (blocks.where("block IS NOT NULL").select("block", "held").join(known, "block", "left")
+              .select("held", F.coalesce("known.pair", none).alias("pairs"),
+                      F.coalesce("known.links", none).alias("links"))
+              .mapInArrow(finish, f"`{key}` {kind}, n_a long, n_b long, n_groups long, n_links long, "
+                                  "n_best long, count_sum long, groups string"))
     regular = spark.createDataFrame([(int(i), int(same[i]), int(by_a[i])) for i in used],
                                     "id_a int, id_b int, links long")
     return result, regular.unionByName(counted.select(
@@ -266,28 +288,6 @@ def align_tokenizers(docs: DataFrame, tokenizer_path: str, model_path: str, text
         (F.col("pair") % size_b).cast("int").alias("id_b"), "links"))
 
 
-NUMBERS = ("n_a", "n_b", "n_groups", "counts", "words", "word_links", "word_sizes", "same", "pairs",
-           "links")
-
-
-def _arrow(kind: str) -> pa.DataType:
-    plain = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    return pa.list_(plain[kind[6:-1]]) if kind.startswith("array<") else plain[kind]
-
-
-def _row(keys: pa.Array, values: dict, schema: pa.Schema) -> pa.RecordBatch:
-    """One row that holds ``keys`` and ``values``; what is missing is NULL."""
-    def one(field: pa.Field) -> pa.Array:
-        value = values.get(field.name)
-        if value is None or not pa.types.is_list(field.type):
-            return pa.array([value], field.type)
-        flat = pa.array(value, field.type.value_type)
-        return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
-
-    held = pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys)
-    return pa.RecordBatch.from_arrays([held, *map(one, schema)], names=["keys", *schema.names])
-
-
 def document_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two public vocabularies line up in each row of ``documents``.
 

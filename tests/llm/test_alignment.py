@@ -67,7 +67,7 @@ def made_texts() -> list[str | None]:
                     "same words here", "same words here", "k" * 5000]
 
 
-@pytest.mark.parametrize("block,cached", [(4 << 20, 600_000), (300, 50)])
+@pytest.mark.parametrize("block,cached", [(2 << 20, 250_000), (300, 50)])
 def test_alignment_equals_plain_computation(spark, monkeypatch, block, cached):
     monkeypatch.setattr(alignment, "BLOCK_BYTES", block)
     monkeypatch.setattr(alignment, "CACHED_WORDS", cached)
