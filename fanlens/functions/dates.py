@@ -16,3 +16,9 @@ def shift_days(day: str, days: int) -> str:
 def window_start(as_of: str, days: int = 30) -> str:
     """First day of the inclusive ``days``-day window that ends on ``as_of``."""
     return shift_days(as_of, -(days - 1))
+
+
+def days_between(first: str, last: str) -> int:
+    """Calendar days from ``first`` to ``last``."""
+    a, b = (_dt.datetime.strptime(day, DATE_FORMAT) for day in (first, last))
+    return (b - a).days

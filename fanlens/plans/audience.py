@@ -50,6 +50,9 @@ class RunParams:
     min_fans: int = DEFAULT_MIN_FANS
     # Table of the versioned cohort lists.
     lists: str = "cohort_members"
+    # Catalogue table of stored fan attributes (see Audience.store_attributes) for the same
+    # dates; without it they are joined from the attribute tables.
+    profiles: str | None = None
 
     @property
     def start(self) -> str:
@@ -93,10 +96,27 @@ class Audience:
     def attributes(self, users: DataFrame | None = None) -> DataFrame:
         """Attribute rows keyed by ``uid``, for every user or only for ``users``."""
         t, p = self.tables, self.params
+        if p.profiles:
+            return self.spark.table(p.profiles)
         return fan_attributes(t.user_profile, t.relation_counts, t.activity_level,
                               t.birth_decade, t.zodiac, t.daily_posts, p.as_of, p.start,
                               p.zodiac_dt, users=users)
 
+    def store_attributes(self, table: str, path: str) -> None:
+        """Store the attribute rows of every user as ``table``, bucketed by user, at ``path``.
+
+        Runs of any field that name the table in ``RunParams.profiles`` join it on the user
+        without reading or shuffling the attribute tables.  There are as many buckets as
+        shuffle partitions, so the other side of a join is dealt to match them.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (self.attributes().repartition(buckets, "uid").write.bucketBy(buckets, "uid").sortBy("uid")
+         .option("path", path).saveAsTable(table))
+
+    def users(self) -> DataFrame:
+        """One attribute row per user: rows of a user that agree in ``uid`` are copies."""
+        return self.attributes().dropDuplicates(["uid"])
+
     def edges(self) -> DataFrame:
         """``uid, fan_uid``: every follow edge of the as-of date."""
         return (self.tables.follow_edges.where(F.col("dt") == self.params.as_of)

@@ -13,6 +13,7 @@ from fanlens.operators.counting import wide_counts
 from fanlens.operators.enrich import enrich_edges, valid_profiles
 from fanlens.operators.features import EXPLORATORY, standardize_features
 from fanlens.operators.shares import observed_shares, production_shares
+from fanlens.operators.sizing import broadcast_if_small
 from fanlens.plans import reference_sql as ref
 from fanlens.plans.audience import (ALL_FIELDS, Audience, BASELINE_FIELD, COHORT, DEFAULT_AS_OF,
                                     LONG_LISTS, RunParams)
@@ -112,7 +113,7 @@ def fans_by_fields(a: Audience, fields=ALL_FIELDS) -> DataFrame:
     bit = " ".join(f"WHEN {quote(f)} THEN {1 << i}L" for i, f in enumerate(fields))
     members = (a.newest_lists(fields).groupBy("uid")
                .agg(F.expr(f"bit_or(CASE {COHORT} {bit} END) AS fields")))
-    return (a.account_edges(members).where(F.col("fan_uid").isNotNull()).join(members, "uid")
+    return (a.edges().where(F.col("fan_uid").isNotNull()).join(broadcast_if_small(members), "uid")
             .groupBy(F.col("fan_uid").alias("uid")).agg(F.bit_or("fields").alias("fields")))
 
 
