@@ -5,6 +5,7 @@ Examples::
     python -m fanlens list
     python -m fanlens cohort_model /data/tables --field car --show 110
     python -m fanlens all_field_models /data/tables --out /data/results/models
+    python -m fanlens export_dataset /data/tables --kind USER --field car --n 1 --path /data/lists/car
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import inspect
 import sys
 from dataclasses import replace
 
-from fanlens.plans import jobs
+from fanlens.plans import jobs, reach_jobs, trait_jobs
 from fanlens.plans.audience import RunParams
 from fanlens.streaming import jobs as streaming
 
@@ -35,6 +36,13 @@ JOBS = {
     "field_account_profiles": jobs.field_account_profiles,
     "field_audience_overlap": jobs.field_audience_overlap,
     "field_audience_segments": jobs.field_audience_segments,
+    "field_affinity": trait_jobs.field_affinity,
+    "audience_activity_trend": trait_jobs.audience_activity_trend,
+    "audience_turnover": trait_jobs.audience_turnover,
+    "robust_findings": trait_jobs.robust_findings,
+    "list_reach_history": reach_jobs.list_reach_history,
+    "campaign_plan": reach_jobs.campaign_plan,
+    "audience_panel": reach_jobs.audience_panel,
     "enrich_fans": jobs.enrich_field_fans,
     "cohort_edges": jobs.cohort_edges,
     "valid_fan_profiles": jobs.valid_fan_profiles,
@@ -58,6 +66,7 @@ JOBS = {
     "latest_snapshot": jobs.latest_lists,
     "export_nth_snapshot": jobs.export_nth_list,
     "read_dataset": jobs.read_registered_dataset,
+    "export_dataset": jobs.export_dataset,
     "baseline_sampler": jobs.draw_baseline_accounts,
     "audience_size_report": jobs.audience_size_report,
     "distinct_accounts": jobs.accounts_with_fans,
@@ -74,10 +83,11 @@ JOBS = {
 
 # Options passed to a job when its signature has a parameter of that name.
 OPTIONS = ("field", "baseline_field", "as_of", "start", "end", "n", "k", "kind", "alpha",
-           "publish_dt", "dt", "out_dir", "baseline_path")
+           "publish_dt", "dt", "out_dir", "baseline_path", "rows_path", "path", "table", "summaries", "first", "last",
+           "before")
 CASTS = {"n": int, "k": int, "alpha": float, "fraction": float, "min_fans": int}
 # Options that jobs over cohorts take as parameters of the run.
-RUN_OPTIONS = ("as_of", "fraction", "min_fans", "window_start")
+RUN_OPTIONS = ("as_of", "fraction", "min_fans", "window_start", "profiles")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -89,6 +99,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--fraction", type=float, help="share of edges sampled")
     parser.add_argument("--min-fans", type=int, help="audience minimum after sampling")
     parser.add_argument("--window-start", help="first day of the activity window")
+    parser.add_argument("--profiles", help="catalogue table of stored fan attributes")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     for name in OPTIONS:
@@ -105,7 +116,7 @@ def main(argv: list[str] | None = None) -> int:
     job = JOBS[args.job]
     params = inspect.signature(job).parameters
     kwargs, run = {}, {}
-    for name in (*OPTIONS, "fraction", "min_fans", "window_start"):
+    for name in (*OPTIONS, "fraction", "min_fans", "window_start", "profiles"):
         value = getattr(args, name)
         if value is None:
             continue

@@ -3,14 +3,19 @@ version, list versions, take the newest or the n-th newest, export as text."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fanlens.plans.outputs import output_path
-from fanlens.sources import sinks
+from fanlens.sources import catalog, sinks
 from fanlens.sources.snapshots import (latest_snapshot, list_snapshots, nth_latest_snapshot,
                                        read_dataset, scan_snapshot)
 from fanlens.sources.tables import Tables
 
+# Input table of each kind of dated list that is kept in the catalogue.
+LIST_KINDS = {"USER": "cohort_members", "TARGET": "field_rosters"}
+
 
 def scan_list_snapshot(spark: SparkSession, base_dir: str, field: str = "car",
                        dt: str = "20250929") -> DataFrame:
@@ -40,15 +45,32 @@ def export_nth_list(spark: SparkSession, base_dir: str, field: str = "car", n: i
                        parts.getItem(1).alias("field"), parts.getItem(2).alias("dt"))
 
 
-def export_dataset(spark: SparkSession, base_dir: str, kind: str, field: str, n: int,
-                   path: str) -> DataFrame:
-    """Export every column of the n-th newest version of a field in a registered kind as
-    tab-separated text, and return the exported rows."""
-    rows = read_dataset(spark, base_dir, kind, field, n)
-    sinks.write_tsv(rows, path)
+def export_dataset(spark: SparkSession, base_dir: str, kind: str = "USER", field: str = "car",
+                   n: int = 0, path: str | None = None, table: str | None = None) -> DataFrame:
+    """Export every column of the n-th newest version of a field as tab-separated text.
+
+    The rows come from the registered ``kind``, or from the catalogue table named ``table``.
+    Returns the exported rows.
+    """
+    rows = (catalog.catalog_version(spark, table, field, n) if table
+            else read_dataset(spark, base_dir, kind, field, n))
+    sinks.write_tsv(rows, path or output_path(spark, f"export-{n}", None))
     return rows
 
 
+def load_lists(spark: SparkSession, base_dir: str, tables: Mapping[str, str],
+               path: str | None = None) -> None:
+    """Keep the dated lists of each kind in the catalogue table that ``tables`` names for it.
+
+    Tables are created if absent, below ``path`` or in the warehouse; loading again replaces
+    each version by itself.
+    """
+    for kind, table in tables.items():
+        rows = getattr(Tables(spark, base_dir), LIST_KINDS[kind])
+        catalog.create_versioned_table(rows, table, path and f"{path}/{table}")
+        catalog.load_versions(rows, table)
+
+
 def read_registered_dataset(spark: SparkSession, base_dir: str, kind: str = "USER",
                             field: str = "car", n: int = 0) -> DataFrame:
     """The n-th newest version of a field in a registered dataset kind."""

@@ -74,18 +74,28 @@ def exported_feature_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return long_counts(wide_counts(feats, vocab, ["uid"]), vocab)
 
 
+def exported_lines(spark: SparkSession, base_dir: str, rows_path: str | None) -> tuple[DataFrame, bool]:
+    """Lines of exported fan rows, and whether their text is escaped.
+
+    They come from the text that an enrichment run wrote to ``rows_path``, else from the
+    table of exported lines.
+    """
+    if rows_path:
+        return spark.read.text(rows_path).withColumnRenamed("value", "line"), True
+    return Tables(spark, base_dir).fan_row_lines, False
+
+
 def count_job(spark: SparkSession, base_dir: str, fraction: float = 0.1, min_fans: int = 100,
-              out_dir: str | None = None) -> DataFrame:
+              out_dir: str | None = None, rows_path: str | None = None) -> DataFrame:
     """The count job: sample exported fan rows, keep large audiences, count per value.
 
     Writes one count record per surviving account and returns the dense
-    counts read back from those records.
+    counts read back from those records.  ``rows_path``: see :func:`exported_lines`.
     """
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    lines = t.fan_row_lines
+    vocab = Vocabulary.from_lines(Tables(spark, base_dir).vocab_lines)
+    lines, escaped = exported_lines(spark, base_dir, rows_path)
     sinks.write_tsv(rejected_fan_rows(lines), output_path(spark, "rejected-fan-rows", out_dir))
-    rows = parse_fan_rows(lines, keep_id_text=True)
+    rows = parse_fan_rows(lines, keep_id_text=True, escaped=escaped)
     rows = sample_edges(rows, fraction, account="uid_text", fan="fan_text")
     rows = rows.where(F.col("uid").isNotNull())
     wide = keep_min_audience(wide_counts(standardize_features(rows, PRODUCTION), vocab, ["uid"]),
@@ -130,11 +140,15 @@ def profile_label(vocab: Vocabulary) -> Column:
 
 
 def account_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                     per_account: bool = False, report_path: str | None = None) -> DataFrame:
-    """Labelled audience make-up of every exported account, with report text per account."""
-    t = Tables(spark, base_dir)
-    vocab = Vocabulary.from_lines(t.vocab_lines)
-    a_rows = parse_fan_rows(t.fan_row_lines, keep_id_text=True).where(F.col("uid").isNotNull())
+                     per_account: bool = False, report_path: str | None = None,
+                     rows_path: str | None = None) -> DataFrame:
+    """Labelled audience make-up of every exported account, with report text per account.
+
+    ``rows_path``: see :func:`exported_lines`.
+    """
+    vocab = Vocabulary.from_lines(Tables(spark, base_dir).vocab_lines)
+    lines, escaped = exported_lines(spark, base_dir, rows_path)
+    a_rows = parse_fan_rows(lines, keep_id_text=True, escaped=escaped).where(F.col("uid").isNotNull())
     feats = standardize_features(a_rows, EXPLORATORY, keys=("uid", "uid_text", "fan_text"),
                 draw_keys=("uid_text", "fan_text"))
     shares = observed_shares(wide_counts(feats, vocab, ["uid"], observed=True), vocab)
