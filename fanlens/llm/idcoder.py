@@ -31,8 +31,14 @@ LOWEST = np.uint64(1 << 44)  # a range below this is widened
 # ln(p / (1 - p)) of p / 4096 and its inverse, both in 1 / 256.
 STRETCH = np.array([round(256 * math.log((i + 0.5) / (4095.5 - i))) for i in range(4096)])
 SQUASH = np.array([round(65536 / (1 + math.exp(-x / 256))) for x in range(-2047, 2048)])
-LEVELS = np.array([2, 3] + [m << e for e in range(1, 24) for m in (2, 3)])  # order-0 counts
-MORE_SURE = np.array([*range(1, 16), 15], dtype=np.int8)
+SURE_BITS = 4  # of how often in a row a context was right
+MOST_SURE = (1 << SURE_BITS) - 1
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Order-0 counts by size: the levels begin at 1, 2, 3, 4, 6, 8, 12, ..., at most 31."""
+    half, power = np.frexp(counts.astype(np.float32))
+    return np.clip(2 * power - 3 + (half >= 0.75), 0, 31).astype(np.int32)
 
 
 class CorruptBlock(ValueError):
@@ -53,10 +59,9 @@ class _Model:
     def __init__(self, lanes: int, alphabet: int):
         self.one = np.zeros(lanes, dtype=np.int64)  # the id before, and the one before that
         self.two = np.zeros(lanes, dtype=np.int64)
-        self.next1 = np.zeros(alphabet, dtype=np.int64)
-        self.sure1 = np.zeros(alphabet, dtype=np.int64)
-        self.next2 = np.zeros(1 << PAIR_BITS, dtype=np.int32)
-        self.sure2 = np.zeros(1 << PAIR_BITS, dtype=np.int8)
+        # What followed a context last, and in the lowest bits how often in a row it did.
+        self.after1 = np.zeros(alphabet, dtype=np.int32)
+        self.after2 = np.zeros(1 << PAIR_BITS, dtype=np.int32)
         self.counts = np.ones(alphabet, dtype=np.int64)
         self.seen = [np.full((2, n), 4, dtype=np.int64) for n in self.SHAPE[1:]]
         self.hits = [np.ones((2, n), dtype=np.int64) for n in self.SHAPE[1:]]
@@ -77,7 +82,7 @@ class _Model:
         ends = np.cumsum(self.counts)
         scaled = (ends << TOTAL_BITS) // ends[-1]
         self.bounds = np.concatenate([[0], scaled]).astype(np.uint32)
-        self.level = np.minimum(31, np.searchsorted(LEVELS, self.counts, side="right"))
+        self.level = _levels(self.counts)
         self.inputs = []
         for k, (hits, seen) in enumerate(zip(self.hits, self.seen)):
             shape = [2, 1, 1, 1]
@@ -85,6 +90,7 @@ class _Model:
             self.inputs.append(STRETCH[(hits << 12) // seen].reshape(shape))
         total = sum(self.weights[:, k].reshape(2, 1, 1, 1) * x for k, x in enumerate(self.inputs))
         self.table = np.clip(SQUASH[np.clip(total >> 14, -2047, 2047) + 2047], 64, 65472).ravel()
+        self.chances = self.table.astype(np.uint64)
 
     def learn(self) -> None:
         """Fit the rates and the mixer's weights to the steps since the last time."""
@@ -108,18 +114,18 @@ class _Model:
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest next id of each lane, and its probability in 1 / 65536."""
         self.slot = (self.two * 0x2F0B4C47 + self.one * 0x9E3779B1 >> 7) & (1 << PAIR_BITS) - 1
-        self.second, self.conf2 = self.next2[self.slot], self.sure2[self.slot]
-        self.first, self.conf1 = self.next1[self.one], self.sure1[self.one]
-        self.guess = np.where(self.conf2 > 0, self.second, self.first)
-        state = (self.second == self.first) * 16 + self.conf2
-        self.state = (state * 16 + self.conf1) * 32 + self.level[self.guess]
-        return self.guess, self.table[self.state]
+        self.known2, self.known1 = self.after2.take(self.slot), self.after1.take(self.one)
+        second, first = self.known2 >> SURE_BITS, self.known1 >> SURE_BITS
+        conf2, conf1 = self.known2 & MOST_SURE, self.known1 & MOST_SURE
+        self.guess = np.where(conf2 > 0, second, first)
+        self.state = (((second == first) * np.int32(16) + conf2) * 16 + conf1) * 32 + self.level.take(self.guess)
+        return self.guess, self.chances.take(self.state)
 
     def update(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        self.sure1[self.one] = np.where(self.first == ids, MORE_SURE[self.conf1], 1)
-        self.next1[self.one] = ids
-        self.sure2[self.slot] = np.where(self.second == ids, MORE_SURE[self.conf2], 1)
-        self.next2[self.slot] = ids
+        fresh = (ids << SURE_BITS).astype(np.int32)
+        for after, at, known in ((self.after1, self.one, self.known1), (self.after2, self.slot, self.known2)):
+            more = np.minimum(known + 1, fresh | MOST_SURE)  # within the same id
+            after[at] = np.where((known ^ fresh) <= MOST_SURE, more, fresh | 1)
         self.two, self.one = self.one, ids
         self.recent.append(ids)
         self.states.append(self.state)
@@ -136,12 +142,18 @@ class _Ranges:
         self.low = np.zeros(lanes, dtype=np.uint64)
         self.width = np.full(lanes, 2**64 - 1, dtype=np.uint64)
 
-    def narrow(self, unit: np.ndarray, hit: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Take the part of a right or a wrong guess; gives the lanes of wrong ones."""
-        part = unit * chance.astype(np.uint64)
-        self.width = np.where(hit, part, self.width - part)
-        self.low += np.where(hit, np.uint64(0), part)
-        return np.flatnonzero(~hit)
+    def split(self, chance: np.ndarray) -> np.ndarray:
+        """The part of each interval that belongs to a right guess."""
+        return (self.width >> SHIFT) * chance
+
+    def narrow(self, part: np.ndarray, missed: np.ndarray) -> np.ndarray:
+        """Take the part of a right guess, or in the ``missed`` lanes the rest; gives the unit
+        of order-0 frequencies there."""
+        own = part[missed]
+        unit = (self.width[missed] - own) >> np.uint64(TOTAL_BITS)
+        self.low[missed] += own
+        self.width = part
+        return unit
 
     def narrow_to(self, lanes: np.ndarray, unit: np.ndarray, start: np.ndarray, end: np.ndarray):
         """Take the part of an id by its order-0 frequency."""
@@ -188,11 +200,9 @@ def encode_block(ids: np.ndarray) -> bytes:
     for now in table:
         guess, chance = model.predict()
         hit = now == guess
-        rest = ranges.narrow(ranges.width >> SHIFT, hit, chance)
-        if len(rest):
-            missed = now[rest]
-            ranges.narrow_to(rest, ranges.width[rest] >> np.uint64(TOTAL_BITS),
-                             model.bounds[missed], model.bounds[missed + 1])
+        rest = np.flatnonzero(~hit)
+        unit, missed = ranges.narrow(ranges.split(chance), rest), now[rest]
+        ranges.narrow_to(rest, unit, model.bounds[missed], model.bounds[missed + 1])
         ranges.shift(write)
         model.update(now, hit)
     last = (ranges.low + np.uint64(2**32 - 1)) >> np.uint64(32)  # two words that lie inside
@@ -234,16 +244,16 @@ def decode_block(data: bytes) -> np.ndarray:
     table = np.zeros((steps, lanes), dtype=np.int32)
     for step in range(steps):
         guess, chance = model.predict()
-        unit = ranges.width >> SHIFT
-        hit = code - ranges.low < unit * chance.astype(np.uint64)
-        rest = ranges.narrow(unit, hit, chance)
+        part, above = ranges.split(chance), code - ranges.low
+        hit = above < part
+        rest = np.flatnonzero(~hit)
+        value = above[rest] - part[rest]
+        unit = ranges.narrow(part, rest)
+        value = np.minimum(value // unit, (1 << TOTAL_BITS) - 1).astype(np.uint32)
+        missed = np.searchsorted(model.bounds, value, side="right") - 1
         now = guess.astype(np.int64)
-        if len(rest):
-            unit = ranges.width[rest] >> np.uint64(TOTAL_BITS)
-            value = np.minimum((code[rest] - ranges.low[rest]) // unit, (1 << TOTAL_BITS) - 1)
-            missed = np.searchsorted(model.bounds, value.astype(np.uint32), side="right") - 1
-            now[rest] = missed
-            ranges.narrow_to(rest, unit, model.bounds[missed], model.bounds[missed + 1])
+        now[rest] = missed
+        ranges.narrow_to(rest, unit, model.bounds[missed], model.bounds[missed + 1])
         ranges.shift(read)
         table[step] = now
         model.update(now, hit)
