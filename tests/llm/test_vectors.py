@@ -62,3 +62,12 @@ def test_approximate_search_finds_most_neighbours(spark, monkeypatch):
         total += len(best)
     assert right / total >= 0.9
     assert nearest_neighbours(table.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 2, 15, 21, 40])
+def test_small_tables_give_every_query_all_it_can_get(spark, n):
+    draw = np.random.default_rng(n)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(draw.normal(size=(n, 24)))],
+                                  "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("id") % 5 == 0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {k: min(20, n - 1) for k in range(0, n, 5) if n > 1}
