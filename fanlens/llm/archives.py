@@ -15,7 +15,7 @@ import re
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.session import run_folder
@@ -56,10 +56,12 @@ def write_archives(pages: DataFrame, folder: str, files: int, key: str = "page_i
                                              names=["archive", "key", "value"])
 
     number = F.coalesce(F.col(key).cast("long"), F.lit(0))
-    rows = pages.select(F.pmod(F.xxhash64(number), F.lit(files)).cast("int").alias("archive"),
+    # Pages with equal keys are dealt by what they hold, so they do not fill one file.
+    dealt = F.pmod(F.xxhash64(number, F.col(url), F.col(body)), F.lit(files)).cast("int")
+    rows = pages.select(dealt.alias("archive"),
                         number.alias("key"), warc_record(number, F.col(url), F.col(body), date)
                         .alias("value")).mapInArrow(pack, "archive int, key long, value binary")
-    write_members(rows.repartition("archive").sortWithinPartitions("archive", "key", "value")
+    write_members(rows.repartition(files, "archive").sortWithinPartitions("archive", "key", "value")
                   .drop("key"), folder)
 
 
@@ -150,7 +152,8 @@ def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
                     names=["archive", "offset", "length", "record", "digest"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select(F.col("archive").cast("int"), "content").mapInArrow(read, RECORDS)
+    archive = F.regexp_extract("path", r"archive=(\d+)/[^/]*$", 1).cast("int")
+    return files.select(archive.alias("archive"), "content").mapInArrow(read, RECORDS)
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:
@@ -189,12 +192,21 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
         differing = both.where(~F.col("one").eqNullSafe(F.col("two")))
         if depth < len(shifts) - 1:
             differing = differing.checkpoint()
-    names = first.union(second).groupBy("archive", F.col("offset").alias("node")).agg(
-        F.min("record").alias("record"))
+    # After a lost record, sound ones have moved: those that both replicas hold drop out.
+    held = [differing.where(F.col(side).isNotNull()).select(
+        "archive", "node", F.col(side).alias("digest"), F.row_number().over(
+            Window.partitionBy("archive", side).orderBy("node")).alias("copy")) for side in ("one", "two")]
+    same = ["archive", "digest", "copy"]
+    one, two = (a.join(b.select(*same), same, "left_anti").select("archive", "node", F.lit(True).alias(side))
+                for a, b, side in ((*held, "one"), (*held[::-1], "two")))
+    names = [x.select("archive", F.col("offset").alias("node"), F.col("record").alias(name))
+             for x, name in ((first, "name_one"), (second, "name_two"))]
     state = (F.when(F.col("one").isNull(), "missing in first")
              .when(F.col("two").isNull(), "missing in second").otherwise("changed"))
-    return differing.join(names, ["archive", "node"]).select(
-        "archive", F.col("node").alias("offset"), "record", state.alias("state"))
+    record = F.coalesce(F.when(F.col("one"), F.col("name_one")), F.when(F.col("two"), F.col("name_two")))
+    at = ["archive", "node"]
+    return one.join(two, at, "full").join(names[0], at, "left").join(names[1], at, "left").select(
+        "archive", F.col("node").alias("offset"), record.alias("record"), state.alias("state"))
 
 
 def audit_archives(spark: SparkSession, first: str, second: str) -> DataFrame:

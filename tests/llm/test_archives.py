@@ -39,6 +39,26 @@ def test_damage_is_located(spark, tmp_path):
                      (last[0], last[2], "missing in second")]
 
 
+def test_a_lost_record_is_the_only_one_reported(spark, tmp_path):
+    """Invented pages, many of them with one key; a record is cut out of the second replica."""
+    pages = spark.createDataFrame([(k if k < 300 else 7, f"http://example.com/{k}", f"<p>{k}</p>" * (k % 50))
+                                   for k in range(900)], "page_id long, url string, html string")
+    first, second = (str(tmp_path / name) for name in ("first", "second"))
+    for folder in (first, second):
+        write_archives(pages, folder, 3)
+    assert min(r["count"] for r in record_hashes(spark, first).groupBy("archive").count().collect()) > 200
+    path = sorted(glob.glob(f"{second}/archive=*/part-*"))[0]
+    with open(path, "rb") as file:
+        data = file.read()
+    begin, size, name = list(parse_archive(data))[20]
+    with open(path, "wb") as file:
+        file.write(data[:begin] + data[begin + size:])
+    for crc in glob.glob(f"{second}/archive=*/.part-*.crc"):
+        open(crc, "wb").close()
+    found = [(r.offset, r.record, r.state) for r in audit_archives(spark, first, second).collect()]
+    assert found == [(begin, name, "missing in second")]
+
+
 def test_any_damaged_byte_costs_one_record():
     """Made-up records; every byte of the stored file is corrupted in turn."""
     plain = [b"WARC/1.1\r\nWARC-Record-ID: <r%d>\r\nContent-Length: 5\r\n\r\nbody%d\r\n\r\n" % (k, k)
@@ -58,5 +78,6 @@ def test_any_damaged_byte_costs_one_record():
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(pages, str(tmp_path / "none"), 1)
+    assert audit_archives(spark, str(tmp_path / "none"), str(tmp_path / "none")).count() == 0
     rows = spark.createDataFrame([], "archive int, offset long, length long, record string, digest string")
     assert audit_replicas(rows, rows).count() == 0
