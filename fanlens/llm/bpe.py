@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.llm.batches import text_slices
-from fanlens.llm.textcodes import (HashIndex, chunks, codes_of, mix, piece_starts, prefix_hashes,
-                                   ragged, span_hashes)
+from fanlens.llm.textcodes import HashIndex, chunks, codes_of, mix, piece_starts, ragged, text_hashes
 
 CACHED_PIECES = 1 << 20
 
@@ -217,7 +216,7 @@ class PieceCache:
             codes = codes_of(joined)
             starts = piece_starts(codes, offsets)
             ends = np.append(starts[1:], len(codes))
-            own = span_hashes(prefix_hashes(codes), starts, ends)
+            own = text_hashes(codes, starts, ends)
             own[own == 0] = 1
             hashes.append(own)
             rows.append(owner[np.searchsorted(offsets, starts, side="right") - 1])

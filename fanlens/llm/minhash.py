@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from fanlens.llm.batches import text_slices
 from fanlens.llm.components import connected_components
-from fanlens.llm.textcodes import (chunks, codes_of, mix, prefix_hashes, ragged, span_hashes,
-                                   word_spans)
+from fanlens.llm.textcodes import chunks, codes_of, mix, ragged, text_hashes, word_spans
 from fanlens.session import run_folder
 
 COORDINATES, BAND_ROWS = 256, 8
@@ -40,7 +39,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for joined, offsets, owner in chunks([t.lower() for t in texts]):
         codes = codes_of(joined)
         starts, ends = word_spans(codes, offsets)
-        hashes.append(span_hashes(prefix_hashes(codes), starts, ends))
+        hashes.append(text_hashes(codes, starts, ends))
         rows.append(owner[np.searchsorted(offsets, starts, side="right") - 1])
     return np.concatenate(hashes), np.concatenate(rows)
 

@@ -8,6 +8,7 @@ one a 64-bit hash from prefix sums.  No Python object is made per word.
 from __future__ import annotations
 
 import functools
+import hashlib
 import unicodedata
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ WHITE_SPACE = [9, 10, 11, 12, 13, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 CHUNK_CHARS = 1 << 20
+LONG_SPAN = 32  # characters from which a stretch of text gets a cryptographic hash
 
 
 @functools.cache
@@ -75,6 +77,19 @@ def span_hashes(h: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mix((h[ends] - h[starts]) * down[starts])
 
 
+def text_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of ``codes[start:end]`` that tell different texts apart.
+
+    Some long texts have equal sums of powers modulo 2**64 whatever the base, so stretches
+    above ``LONG_SPAN`` characters, few in most texts, are hashed by BLAKE2.
+    """
+    hashes = span_hashes(prefix_hashes(codes), starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        digest = hashlib.blake2b(codes[starts[k]:ends[k]].tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def cut_points(text: str, size: int = CHUNK_CHARS) -> list[int]:
     """Where a long text may be cut without cutting a word or a tokenizer piece.
 

@@ -23,11 +23,18 @@ def library():
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def words_of_equal_sums() -> tuple[str, str]:
+    """Two made-up words of 1,024 letters whose sums of powers agree modulo 2**64 in any odd base."""
+    odd = [bin(k).count("1") % 2 for k in range(1024)]
+    return "".join("ab"[x] for x in odd), "".join("ba"[x] for x in odd)
+
+
 def odd_texts() -> list[str]:
     draw = random.Random(5)
     marks = "aab'stredvml  \n\t 　 é7٣!'’—😀ß中文\r"
     made = ["".join(draw.choice(marks) for _ in range(draw.randint(0, 60))) for _ in range(3000)]
-    return [*made, "", " " * 50, "a" * 50_000, "ab" * 20_000 + "x", "'s'S're we'll", "'", "\x00"]
+    return [*made, "", " " * 50, "a" * 50_000, "ab" * 20_000 + "x", "'s'S're we'll", "'", "\x00",
+            *words_of_equal_sums()]
 
 
 def test_ids_equal_those_of_the_library(library):

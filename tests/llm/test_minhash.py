@@ -87,6 +87,14 @@ def test_copies_without_words(spark):
     assert got == [(1, 1, 3), (2, 1, 3), (3, 3, 1), (4, 4, 2), (5, 4, 2), (6, 6, 1), (7, 7, 1), (8, 1, 3)]
 
 
+def test_long_words_of_equal_sums_are_no_copies(spark):
+    """Two made-up words whose sums of powers agree modulo 2**64 in any odd base."""
+    odd = [bin(k).count("1") % 2 for k in range(1024)]
+    docs = spark.createDataFrame([(1, "".join("ab"[x] for x in odd)), (2, "".join("ba"[x] for x in odd))],
+                                 "doc_id long, text string")
+    assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {1, 2}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 300)] + [(5, 299), (3, 3)]
     got = {r.node: r.component for r in
