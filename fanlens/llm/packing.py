@@ -23,6 +23,7 @@ from fanlens.session import run_folder
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 ATTENTION = 1 / 32768  # cost of a token for each other token of its sequence
 SHARD_PIECES = 2048
+COPIES_AT_ONCE = 1 << 16
 
 
 def sequence_cost(length: int) -> float:
@@ -68,20 +69,27 @@ def pack_documents(counts: DataFrame, lengths: tuple[int, ...] = LENGTHS, key: s
     empty documents (NULL counts too) take one place.  A document longer than the
     longest sequence is cut into full sequences and a rest.  Gives ``key``, ``piece``
     (from 0), ``begin`` and ``size`` of the piece in the document, ``sequence``,
-    ``offset`` in it, and its ``length``.  Repeated rows are packed each.
+    ``offset`` in it, and its ``length``.  Repeated rows are packed each, and rows with equal or
+    NULL keys spread over the shards like others.
     """
     lengths = tuple(sorted(lengths))
     longest = lengths[-1]
     total = F.greatest(F.coalesce(F.col(count), F.lit(0)), F.lit(0)) + 1
-    pieces = (counts.select(F.col(key).alias("doc"), total.cast("long").alias("total"))
-              .select("doc", "total", F.explode(F.sequence(
+    # Equal rows are counted and then numbered, so that each has a number to be dealt by.
+    rows = (counts.select(F.col(key).alias("doc"), total.cast("long").alias("total"))
+            .groupBy("doc", "total").agg(F.count("*").alias("copies"))
+            .select("*", F.explode(F.expr(f"sequence(1L, copies, {COPIES_AT_ONCE}L)")).alias("first"))
+            .select("doc", "total", F.explode(F.expr(
+                f"sequence(first, least(first + {COPIES_AT_ONCE - 1}L, copies))")).alias("copy")))
+    pieces = (rows.select("*", F.explode(F.sequence(
                   F.lit(0), F.floor((F.col("total") - 1) / longest))).alias("piece"))
-              .select("doc", F.col("piece").cast("int").alias("piece"),
+              .select("doc", "total", "copy", F.col("piece").cast("int").alias("piece"),
                       (F.col("piece") * longest).alias("begin"),
                       F.least(F.lit(longest), F.col("total") - F.col("piece") * longest)
                       .cast("long").alias("size")))
     shards = max(1, -(-pieces.count() // shard_pieces))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc", "piece", F.lit(3)), F.lit(shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(
+        "doc", "total", "copy", "piece"), F.lit(shards))).drop("total", "copy")
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("doc", "piece", "size")])

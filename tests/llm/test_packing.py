@@ -35,6 +35,15 @@ def test_every_token_has_one_place(spark):
     assert pack_documents(counts.limit(0)).count() == 0
 
 
+def test_rows_with_equal_keys_spread_over_shards(spark):
+    """Invented counts of rows without a key, half of them with equal counts."""
+    rows = [(None, 300 if k % 2 else k) for k in range(8000)]
+    placed = pack_documents(spark.createDataFrame(rows, "doc_id long, n_tokens long"), shard_pieces=500)
+    sizes = placed.selectExpr("sequence >> 32 AS shard").groupBy("shard").count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 700
+    assert sum(r["count"] for r in sizes) == len(rows)
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_cost_is_near_the_least_possible(seed):
     sizes = np.random.default_rng(seed).integers(1, 9, 6)
