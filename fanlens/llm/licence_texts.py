@@ -80,16 +80,47 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
         "License.",
     ],
+    "CC BY-ND": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+        "License.",
+    ],
+    "CC BY-NC-SA": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License.",
+    ],
+    "CC BY-NC-ND": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+        "International License.",
+    ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related rights to "
         "this work under a CC0 license.",
         "Licensed under CC0 1.0 Universal.",
         "Dedicated to the public domain (CC0).",
-        "This is free and unencumbered software released into the public domain without a license.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either "
+        "in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and "
+        "by any means.",
+        "Released under the Unlicense.",
+        "SPDX-License-Identifier: Unlicense",
     ],
 }
 
+# Sentences with words of licensing that name none of the families.
 MENTIONS = [
+    "Released under the WTFPL.",
+    "Licensed under the Eclipse Public License, version 2.0.",
+    "Licensed under the Artistic License 2.0.",
+    "Released under the zlib license.",
+    "This work is licensed under the Open Database License.",
+    "Licensed under the SIL Open Font License, version 1.1.",
+    "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: Zlib",
     "All rights reserved under copyright law.",
     "Copyright 2019 by the authors.",
     "He lost his driving licence after the accident.",

@@ -4,7 +4,7 @@ Sentences that use words of licensing or name a licence go through a multinomial
 regression on counts of one to three words in a row.  Its classes are the licence
 families and *unknown*; a temperature fitted on rows it has not seen makes its
 probabilities honest.  A family is confirmed if most word pairs of the sentence also
-stand in one of the family's known notices.  Everything runs on DataFrame functions
+stand in one of the family's known notices, and one of them in no other family's.  Everything runs on DataFrame functions
 and Spark's own learners.
 """
 
@@ -23,16 +23,20 @@ from fanlens.llm.licence_texts import MENTIONS, NOTICES
 # Parts of words of licensing, and names of licences.  A sentence without any is no licence notice.
 STEMS = ("licen", "copyright", "warrant", "redistribut", "permission", "unencumbered",
          "gpl", "cc by", "cc-by", "cc0", "creative commons", "public domain", "apache", "bsd", "mozilla",
-         "mpl-", "mpl 2", "spdx")
+         "mpl-", "mpl 2", "spdx", "released under", "distributed under", "wtfpl", "free to copy")
 CAPITAL_NAME = r"\bMIT\b"  # in small letters it is a word of other languages
+NUMBER = r"[0-9]+(?:[.][0-9]+)*"
+WORD = r"[a-z#.]*[a-z#]"
 UNKNOWN = "unknown"
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.6
 CORPUS_ROWS = 500
+SAMPLE_CHARS = 1000  # longest ordinary sentence that is learnt
 
 
 def split_words(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9.]*[a-z0-9]", text.lower())
+    """Words in small letters; any number is the same mark, as versions of a licence belong together."""
+    return re.findall(WORD, re.sub(NUMBER, "#", text.lower()))
 
 
 def next_to(words: Column, size: int) -> Column:
@@ -55,7 +59,8 @@ def word_pairs(words: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z0-9.]*[a-z0-9])"), 1)
+    """``split_words`` as an expression."""
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), NUMBER, "#"), F.lit(f"({WORD})"), 1)
 
 
 def vocabulary() -> list[str]:
@@ -171,9 +176,9 @@ def surprise(raw: Column, place: Column, temperature: float) -> Column:
 
 
 def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -> LicenceClassifier:
-    """Fit to the known notices and mentions, and to at most ``corpus_rows`` ordinary lines.
+    """Fit to the known notices and mentions, and to at most ``corpus_rows`` ordinary sentences.
 
-    The notices are learnt whole and in halves, as texts are often cut.  A third of the
+    These are the first sentences with the least hashes, so every run learns the same.  The notices are learnt whole and in halves, as texts are often cut.  A third of the
     rows is kept for the temperature.
     """
     spark = docs.sparkSession
@@ -187,8 +192,11 @@ def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -
                 half = len(words) // 2
                 rows += [(family, " ".join(words[:half])), (family, " ".join(words[half:]))]
     given = literal_rows(spark, rows, ("family", "passage"))
-    ordinary = (docs.where(F.col(text).isNotNull() & ~has_stem(F.col(text))).limit(corpus_rows)
-                .select(F.lit(UNKNOWN).alias("family"), F.substring_index(text, "\n", 1).alias("passage")))
+    first = F.substring_index(F.substring_index(text, "\n", 1), ". ", 1)
+    ordinary = (docs.where(F.col(text).isNotNull())
+                .select(F.lit(UNKNOWN).alias("family"), first.alias("passage"))
+                .where((F.length("passage") <= SAMPLE_CHARS) & ~has_stem(F.col("passage")))
+                .orderBy(F.xxhash64("passage"), "passage").limit(corpus_rows))
     counts = CountVectorizerModel.from_vocabulary(vocabulary(), "groups", "features")
     counts.setBinary(True)
     worded = given.union(ordinary).withColumn("words", words_of(F.col("passage")))
@@ -207,25 +215,35 @@ def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -
     return LicenceClassifier(counts, learner.fit(sample), classes, best)
 
 
+def notice_pairs(spark: SparkSession) -> DataFrame:
+    """``known, notices, own``: a family, the word pairs of each notice, and those of no other family."""
+    rows = literal_rows(spark, [(f, t) for f, texts in NOTICES.items() for t in texts], ("known", "notice"))
+    rows = (rows.withColumn("words", words_of(F.col("notice")))
+            .select("known", word_pairs(F.col("words")).alias("pairs")))
+    own = (rows.select("known", F.explode("pairs").alias("pair")).groupBy("pair")
+           .agg(F.collect_set("known").alias("families")).where(F.size("families") == 1)
+           .groupBy(F.get("families", F.lit(0)).alias("known")).agg(F.collect_list("pair").alias("own")))
+    return rows.groupBy("known").agg(F.collect_list("pairs").alias("notices")).join(own, "known")
+
+
 def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Licence notices: ``doc_id, first, last, family, probability, similarity, passage``.
 
     One row for each stretch of sentences with words of licensing and the same family, which
-    is *unknown* if the classifier is not sure, or if no notice of the family has most of a
-    sentence's word pairs.  ``probability`` and ``similarity`` are those of the least sure sentence.  Documents without such words (NULL and empty ones too) give no row;
-    repeated documents give theirs each.
+    is *unknown* if the classifier is not sure, or if the family's notices do not confirm it.
+    ``probability`` and ``similarity`` are those of the least sure sentence.  Documents
+    without such words (NULL and empty ones too) give no row; repeated documents give
+    theirs each.
     """
     model = train(docs, text)
-    notices = (literal_rows(docs.sparkSession, [(f, t) for f, texts in NOTICES.items() for t in texts],
-                            ("known", "notice"))
-               .withColumn("words", words_of(F.col("notice")))
-               .groupBy("known").agg(F.collect_list(word_pairs(F.col("words"))).alias("notices")))
-    found = (model.guesses(stretches(docs, text, key)).withColumn("pairs", word_pairs(F.col("words")))
-             .join(F.broadcast(notices), F.col("guess") == F.col("known"), "left"))
+    found = (model.guesses(stretches(docs, text, key))
+             .withColumn("pairs", word_pairs(F.col("words")))
+             .join(F.broadcast(notice_pairs(docs.sparkSession)), F.col("guess") == F.col("known"), "left"))
     shares = F.transform("notices", lambda own: F.size(F.array_intersect("pairs", own))
                          / F.least(F.size("pairs"), F.size(own)))
     found = found.withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
-    sure = (F.col("probability") >= LEAST_PROBABILITY) & (F.col("similarity") >= LEAST_SIMILARITY)
+    sure = ((F.col("probability") >= LEAST_PROBABILITY) & (F.col("similarity") >= LEAST_SIMILARITY)
+            & F.arrays_overlap("pairs", "own"))
     return merged(found.select("run", "whole", "doc_id", "first", "last", F.when(sure, F.col("guess"))
                                .otherwise(UNKNOWN).alias("family"), "probability", "similarity", "passage"))
 

@@ -43,6 +43,25 @@ def test_every_known_notice_is_found(spark):
     assert [row for row in rows if row[:2] not in found] == []
 
 
+def test_variants_and_unlisted_licences(spark):
+    """Notices with other words and versions than the learnt ones, and licences of no known family."""
+    cases = {
+        "This text is under CC BY-NC-SA 3.0.": "CC BY-NC-SA", "Licensed under CC BY-ND 3.0.": "CC BY-ND",
+        "Licensed under CC BY-NC-ND 2.0.": "CC BY-NC-ND", "Licensed under CC BY-NC 3.0.": "CC BY-NC",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 3.0 License.": "CC BY-ND",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Released under the WTFPL.": "unknown",
+        "Licensed under the Eclipse Public License, version 2.0.": "unknown",
+        "Licensed under the Common Public License, version 1.0.": "unknown",
+        "Licensed under the European Union Public Licence, version 1.2.": "unknown",
+        "Released under the Boost Software License 1.0.": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    for _ in range(2):
+        found = {r.doc_id: r.family for r in find_licences(docs).collect()}
+        assert {text: found.get(k) for k, text in enumerate(cases)} == cases
+
+
 def test_neighbouring_notices_keep_their_families(spark):
     """Invented lists of parts under different licences."""
     docs = spark.createDataFrame([
