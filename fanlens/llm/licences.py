@@ -196,7 +196,8 @@ def train(docs: DataFrame, text: str = "text", corpus_rows: int = CORPUS_ROWS) -
     ordinary = (docs.where(F.col(text).isNotNull())
                 .select(F.lit(UNKNOWN).alias("family"), first.alias("passage"))
                 .where((F.length("passage") <= SAMPLE_CHARS) & ~has_stem(F.col("passage")))
-                .orderBy(F.xxhash64("passage"), "passage").limit(corpus_rows))
+                .orderBy(F.xxhash64("passage"), "passage").limit(corpus_rows)
+                .checkpoint())  # else their words are worked out before the limit, for all documents
     counts = CountVectorizerModel.from_vocabulary(vocabulary(), "groups", "features")
     counts.setBinary(True)
     worded = given.union(ordinary).withColumn("words", words_of(F.col("passage")))
