@@ -144,9 +144,10 @@ def field_audience_segments(spark: SparkSession, base_dir: str, fields=ALL_FIELD
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct people of each field's audience by gender, birth decade and province."""
     a = Audience(spark, base_dir, RunParams(as_of=as_of))
+    # Profiles are as many as users, however small their compressed files are: never broadcast.
     people = (fans_by_fields(a, fields)
               .join(valid_profiles(a.tables.user_profile, as_of)
-                    .select("uid", "gender", "prov_id").distinct(), "uid")
+                    .select("uid", "gender", "prov_id").distinct().hint("merge"), "uid")
               .join(a.tables.birth_decade.distinct(), "uid", "left"))
     names = ", ".join(f"if(fields & {1 << i} > 0, {quote(f)}, NULL)" for i, f in enumerate(fields))
     segment = ["gender", "age", "prov_id"]

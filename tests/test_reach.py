@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from fanlens.plans import reach_jobs
+from fanlens.plans import jobs, reach_jobs
 from fanlens.plans.audience import ALL_FIELDS
 
 from .conftest import assert_same_rows, duck, folder
@@ -72,3 +72,9 @@ def test_panels(spark, data):
 def test_only_a_few_fans_of_an_account_reach_the_shuffle(spark):
     plan = reach_jobs.audience_panel(spark, folder("sf0.001"))._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("job,joined", [(reach_jobs.audience_panel, 3), (jobs.field_audience_segments, 1)])
+def test_profiles_are_not_broadcast_however_small_their_files_are(spark, job, joined):
+    plan = job(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == joined
