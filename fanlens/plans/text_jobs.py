@@ -178,10 +178,13 @@ def share_report_table(spark: SparkSession, report_path: str,
     """Per-account share report text back to rows, also written as CSV label,share per account."""
     lines = spark.read.text(report_path).select("value", F.col("_metadata.file_path")
                                                 .alias("file_path"))
-    table = share_reports_to_table(lines)
+    # Opening many small files is most of the work, so they are read once for both outputs.
+    checkpoint_root(spark)
+    table = share_reports_to_table(lines).checkpoint(eager=True)
     path = csv_out or run_folder(spark, "share-report-csv")
-    (table.select("uid", sinks.delimited_line(["label", "share"], ",").alias("value"))
-     .write.mode("overwrite").partitionBy("uid").text(path))
+    sinks.write_account_files(
+        table.select("uid", F.monotonically_increasing_id().alias("place"),
+                     sinks.delimited_line(["label", "share"], ",").alias("value")), path, "place", ".csv")
     return table
 
 

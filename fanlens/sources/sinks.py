@@ -8,6 +8,10 @@ replaces exactly its own partition.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +121,45 @@ def write_ttest_report(report: DataFrame, path: str) -> None:
     write_lines(lines, path)
 
 
+def _mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """The plain name of ``path`` if it lies on a mounted file system, else None."""
+    if not re.match("[a-z][a-z0-9+.-]*:", path):
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        return os.path.abspath(path) if default.startswith("file:") else None
+    return re.sub("^file:/+", "/", path) if path.startswith("file:") else None
+
+
+def write_account_files(lines: DataFrame, path: str, order: str, suffix: str = "") -> None:
+    """Write the ``value`` lines of each ``uid`` to a text file of its own, in order of ``order``.
+
+    On a mounted folder the files are ``<path>/<uid><suffix>``, written by the tasks themselves:
+    Hadoop starts several processes for each file that it creates there, and Spark lists a
+    folder per account in as many tasks.  Other file systems get one folder ``uid=<uid>`` each.
+    """
+    folder = _mounted_folder(lines.sparkSession, path)
+    if folder is None:
+        ordered = lines.repartition("uid").sortWithinPartitions("uid", order)
+        ordered.select("uid", "value").write.mode("overwrite").partitionBy("uid").text(path)
+        return
+    # Replaces an earlier output by an empty one.
+    write_lines(lines.select("value").limit(0), path)
+    texts = lines.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct(order, "value"))).alias("rows")).select(
+        F.coalesce(F.col("uid").cast("string"), F.lit("unknown")).alias("name"),
+        F.concat(F.array_join("rows.value", "\n"), F.lit("\n")).alias("text"))
+
+    def write(batches):
+        for batch in batches:
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                # Renamed when complete, so a repeated task never leaves half a file.
+                part = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
+                with open(part, "w", encoding="utf-8", newline="") as file:
+                    file.write(text)
+                os.replace(part, os.path.join(folder, name + suffix))
+            yield batch.select(["name"])
+
+    texts.mapInArrow(write, "name string").write.format("noop").mode("overwrite").save()
+
+
 def account_report_lines(profiles: DataFrame) -> DataFrame:
     """``uid, ord, value``: ``<ord>--粉丝中 ##<label>## 占比 : <share>`` plus an empty line."""
     line = F.format_string("%d--粉丝中 ##%s## 占比 : %.4f", F.col("ord"), F.col("label"),
@@ -127,14 +170,12 @@ def account_report_lines(profiles: DataFrame) -> DataFrame:
 def write_account_reports(profiles: DataFrame, path: str, per_account: bool = True) -> None:
     """Write each account's report lines in ``ord`` order.
 
-    ``per_account`` writes one text folder ``uid=<uid>`` per account, for short
-    account lists.  Otherwise one Parquet dataset ``uid, ord, value`` whose
-    ``value`` is the report line.
+    ``per_account`` writes one text file per account (see :func:`write_account_files`).
+    Otherwise one Parquet dataset ``uid, ord, value`` whose ``value`` is the report line.
     """
     lines = account_report_lines(profiles)
     if per_account:
-        ordered = lines.repartition("uid").sortWithinPartitions("uid", "ord")
-        ordered.select("uid", "value").write.mode("overwrite").partitionBy("uid").text(path)
+        write_account_files(lines, path, "ord")
     else:
         lines.write.mode("overwrite").parquet(path)
 

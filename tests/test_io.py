@@ -90,3 +90,19 @@ def test_id_list_and_export(spark):
     assert sorted(back) == sorted((str(r.uid), r.field, r.dt) for r in rows.collect())
     with pytest.raises(KeyError, match="unknown dataset kind"):
         jobs.export_dataset(spark, folder("odd"), "NOPE", "car", 0, out)
+
+
+def test_each_account_has_one_report_file_and_one_csv_file(spark):
+    out = tempfile.mkdtemp(prefix="fanlens-files-")
+    reports, csv = os.path.join(out, "reports"), os.path.join(out, "csv")
+    profiles = spark.createDataFrame([(u, o, f"label-{o}", o / 8) for o in (10, 2, 1) for u in (7, -8)],
+                                     "uid long, ord int, label string, share double")
+    for _ in range(2):
+        sinks.write_account_reports(profiles, reports)
+    table = jobs.share_report_table(spark, reports, csv)
+    assert_same_rows(table.collect(), profiles.select("uid", "label", "share").collect(), rel=1e-3)
+    for uid in ("7", "-8"):
+        with open(os.path.join(reports, uid), encoding="utf-8") as file:
+            assert [line.split("--")[0] for line in file.read().split("\n\n")] == ["1", "2", "10", ""]
+        with open(os.path.join(csv, f"{uid}.csv"), encoding="utf-8") as file:
+            assert file.read() == "label-1,0.125\nlabel-2,0.25\nlabel-10,1.25\n"
